@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch"
 # Label of the folder a full rebuild writes, distinct from stream batch labels.
@@ -89,6 +90,13 @@ class KeyedTable:
         return (rows.withColumn("_rank", F.row_number().over(w))
                 .where(F.col("_rank") == 1).drop("_rank"))
 
+    def stored_rows(self, spark: SparkSession) -> DataFrame | None:
+        """Every stored row with its batch label, or None before the first write."""
+        try:
+            return self._raw(spark)
+        except AnalysisException:
+            return None
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All live rows, one per key."""
         return self._resolve(self._raw(spark)).select(*self.visible)

@@ -16,6 +16,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_glob(folder: str, name: str) -> str:
+    """Path pattern a file stream source watches for table ``name``.
+
+    The file source needs a directory or a pattern; the pattern matches the
+    table whether it is landed as one file or as a folder of part files.
+    """
+    return f"{table_path(folder, name)}*"
+
+
 def read_log_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw log messages as the collector received them."""
     return spark.read.schema(schemas.LOG_UPLOADS).parquet(table_path(folder, "log_uploads"))
