@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import activity, logs
+from shopflow.session import job_folder
 from shopflow.sources.tables import read_log_uploads
 
 # Distinct messages and those that are exactly one JSON object.
@@ -113,3 +115,21 @@ def log_stamp(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = 10_000) -> DataFrame:
     """Messages arriving more than ``threshold_ms`` behind earlier ones."""
     return logs.late_arrivals(read_log_uploads(spark, folder), threshold_ms)
+
+
+def write_archive(rows: DataFrame, archive: str) -> None:
+    """Write stamped lines as text, one folder per ``log_date``.
+
+    Each day's folder is replaced as a whole (dynamic partition overwrite),
+    so writing the same messages again leaves the archive unchanged.
+    """
+    (rows.select(F.col("line").alias("value"), "log_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").text(archive))
+
+
+def log_archive(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Archive every stamped log as a JSON line in daily folders; return the rows written."""
+    rows = logs.collected_logs(read_log_uploads(spark, folder)).select(
+        "log_date", "upload_id", F.col("log_json").alias("line"))
+    write_archive(rows, archive or job_folder(spark, "log_archive"))
+    return rows
