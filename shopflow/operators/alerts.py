@@ -115,58 +115,112 @@ def alert_per_minute(alerts: DataFrame) -> DataFrame:
                        "a.uids", "a.item_ids", "a.events", "a.ts").select(*ALERT_COLUMNS)
 
 
-# -- bounded plan for full recomputation -----------------------------------
+# -- pane plans ---------------------------------------------------------------
+#
+# A pane is one slide (5 s) of one device.  Every window is the union of 60
+# consecutive panes, so per-pane partial profiles are computed once and then
+# merged per window, instead of copying each event into 60 windows.
+
+def _pane(rule: AlertRule) -> Column:
+    return F.floor(F.col("ts") / F.lit(rule.slide_ms)).cast("long")
+
+
+def _ends_of_pane(rule: AlertRule) -> Column:
+    """Ends of the windows holding a pane: pane end, then 59 more slides."""
+    slide, n = rule.slide_ms, rule.windows_per_event
+    first_end = (F.col("pane") + F.lit(1)) * F.lit(slide)
+    return F.explode(F.sequence(first_end, first_end + F.lit((n - 1) * slide), F.lit(slide).cast("long")))
+
+
+def pane_profiles(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Per device and pane: coupon accounts and items, actions, clicked."""
+    coupon = F.col("evid") == F.lit(rule.coupon_action)
+    action = F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))
+    return (events.where(F.col("mid").isNotNull()).groupBy("mid", _pane(rule).alias("pane")).agg(
+        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+        F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
+        # A set of (ts, seq, evid): redelivered copies share seq and collapse.
+        F.collect_set(action).alias("actions"),
+        F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked")))
+
+
+def _merge_panes(panes: DataFrame) -> DataFrame:
+    """Fold the pane profiles of each ``(mid, window_end)`` into a window profile."""
+    return panes.groupBy("mid", "window_end").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.transform(F.array_sort(F.flatten(F.collect_list("actions"))), lambda a: a["evid"]).alias("events"),
+        F.bool_or("clicked").alias("clicked"))
+
+
+def device_window_profile_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """``device_window_profile`` computed from pane profiles."""
+    if rule.window_ms % rule.slide_ms:
+        return device_window_profile(events, rule)
+    panes = pane_profiles(events, rule)
+    spread = panes.select("mid", "uids", "item_ids", "actions", "clicked", _ends_of_pane(rule).alias("window_end"))
+    return _merge_panes(spread).select("mid", "window_end", "uids", "item_ids", "events", "clicked")
+
 
 def alert_windows(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """``(mid, window_end)`` of every alerting window, from 5-second panes.
 
+    Only panes with a coupon claim or an item click can make or veto an
+    alert, so the others are dropped before spreading panes over windows.
     Per pane only the three smallest distinct coupon accounts are kept:
     the union of 60 such lists has at least three members exactly when the
     window's full account set does.  So no window ever merges more than
     ``60 * 3`` values, however many events a device sends.
     """
-    slide, n, k = rule.slide_ms, rule.windows_per_event, rule.min_accounts
+    k = rule.min_accounts
     coupon = F.col("evid") == F.lit(rule.coupon_action)
-    panes = (events.where(F.col("mid").isNotNull())
-             .groupBy("mid", F.floor(F.col("ts") / F.lit(slide)).alias("pane"))
+    click = F.col("evid") == F.lit(rule.click_action)
+    panes = (events.where(F.col("mid").isNotNull() & (coupon | click))
+             .groupBy("mid", _pane(rule).alias("pane"))
              .agg(F.slice(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))), 1, k).alias("accts"),
-                  F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked")))
-    first_end = (F.col("pane") + F.lit(1)) * F.lit(slide)
-    last_end = (F.col("pane") + F.lit(n)) * F.lit(slide)
-    spread = panes.select(
-        "mid", "accts", "clicked",
-        F.explode(F.sequence(first_end, last_end, F.lit(slide).cast("long"))).alias("window_end"))
+                  F.bool_or(click).alias("clicked")))
+    spread = panes.select("mid", "accts", "clicked", _ends_of_pane(rule).alias("window_end"))
     per_window = spread.groupBy("mid", "window_end").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("accts")))).alias("n_accts"),
         F.bool_or("clicked").alias("clicked"))
     return per_window.where((F.col("n_accts") >= F.lit(k)) & ~F.col("clicked")).select("mid", "window_end")
 
 
+def _profiles_of(windows: DataFrame, events: DataFrame, rule: AlertRule) -> DataFrame:
+    """Full profiles of the given ``(mid, window_end)`` windows only.
+
+    Each window is expanded to its 60 panes and equi-joined with the pane
+    profiles on ``(mid, pane)``; a busy device's work is spread over its
+    many panes rather than one key.
+    """
+    slide, n = rule.slide_ms, rule.windows_per_event
+    last_pane = (F.col("window_end") / F.lit(slide)).cast("long") - F.lit(1)
+    wanted = windows.select("mid", "window_end",
+                            F.explode(F.sequence(last_pane - F.lit(n - 1), last_pane)).alias("pane"))
+    joined = wanted.join(pane_profiles(events, rule), ["mid", "pane"])
+    return _merge_panes(joined)
+
+
+def coupon_alerts_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """``coupon_alerts`` computed by deciding first, then profiling alerts only."""
+    if rule.window_ms % rule.slide_ms:
+        return coupon_alerts(events, rule)
+    prof = _profiles_of(alert_windows(events, rule), events, rule)
+    return prof.select("mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
+
+
 def alert_backfill(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """All alerts, one per device and minute, equal to ``alert_per_minute``.
 
     1. alerting windows from bounded pane summaries (``alert_windows``);
     2. the latest alerting window per device and minute;
-    3. the events of just those windows, found by an equi-join on
-       ``(mid, pane)``, folded into uids, item ids and actions.
+    3. full profiles of just those windows.
     """
     if rule.window_ms % rule.slide_ms:
         return alert_per_minute(coupon_alerts(events, rule))
-    slide, n = rule.slide_ms, rule.windows_per_event
     minute = F.floor(F.col("window_end") / F.lit(60_000))
     kept = (alert_windows(events, rule).groupBy("mid", minute.alias("minute"))
             .agg(F.max("window_end").alias("window_end")))
-    last_pane = (F.col("window_end") / F.lit(slide)).cast("long") - F.lit(1)
-    kept_panes = kept.select(
-        "mid", "window_end",
-        F.explode(F.sequence(last_pane - F.lit(n - 1), last_pane)).alias("pane"))
-    ev = (events.where(F.col("mid").isNotNull())
-          .select("mid", "seq", "ts", "uid", "evid", "itemid",
-                  F.floor(F.col("ts") / F.lit(slide)).alias("pane")))
-    # The window is [end - window_ms, end); with window_ms a multiple of the
-    # slide, its panes hold exactly its events.
-    inside = kept_panes.join(ev, ["mid", "pane"])
-    uids, item_ids, actions, _clicked = _profile_aggs(rule)
-    prof = inside.groupBy("mid", "window_end").agg(uids, item_ids, actions)
+    prof = _profiles_of(kept, events, rule)
     return prof.select(alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid",
                        "uids", "item_ids", "events", F.col("window_end").alias("ts"))

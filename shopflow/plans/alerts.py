@@ -62,17 +62,17 @@ def device_window_profile(spark: SparkSession, folder: str) -> DataFrame:
     Redelivered copies are absorbed by the set aggregates, so the events
     are not deduplicated first.
     """
-    return alerts.device_window_profile(_events(spark, folder, dedup=False))
+    return alerts.device_window_profile_by_panes(_events(spark, folder, dedup=False))
 
 
 def coupon_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every alerting device window."""
-    return alerts.coupon_alerts(_events(spark, folder, dedup=False))
+    """Every alerting device window; profiles are built for alerting windows only."""
+    return alerts.coupon_alerts_by_panes(_events(spark, folder, dedup=False))
 
 
 def alert_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """The last alert per device and minute, computed window by window."""
-    return alerts.alert_per_minute(alerts.coupon_alerts(_events(spark, folder, dedup=False)))
+    """The last alert per device and minute, chosen among all alerting windows."""
+    return alerts.alert_per_minute(alerts.coupon_alerts_by_panes(_events(spark, folder, dedup=False)))
 
 
 def alert_rows(alert: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def alert_upsert(spark: SparkSession, folder: str, table_path: str | None = None
     same as one full write however the batches come.
     """
     table = alert_table(table_path or job_folder(spark, "alert_upsert"))
-    found = alerts.coupon_alerts(_events(spark, folder, dedup=False))
+    found = alerts.coupon_alerts_by_panes(_events(spark, folder, dedup=False))
     found = found.withColumn("alert_id", alerts.alert_id(F.col("mid"), F.col("ts")))
     middle = found.agg(((F.min("ts") + F.max("ts")) / 2).alias("m")).scalar()
     early, late = found.where(F.col("ts") < middle), found.where(F.col("ts") >= middle)

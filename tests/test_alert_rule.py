@@ -36,9 +36,13 @@ def events_of(spark, case):
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_alert_windows(spark, case):
-    found = alerts.coupon_alerts(events_of(spark, case))
+    ev = events_of(spark, case)
+    found = alerts.coupon_alerts(ev)
     ends = sorted((r.ts - T0) // 1000 for r in found.collect())
     assert ends == CASES[case][1]
+    assert sorted(map(tuple, alerts.coupon_alerts_by_panes(ev).collect())) == sorted(map(tuple, found.collect()))
+    by_panes = alerts.device_window_profile_by_panes(ev).collect()
+    assert sorted(map(tuple, by_panes)) == sorted(map(tuple, alerts.device_window_profile(ev).collect()))
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
