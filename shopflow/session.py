@@ -8,6 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# State store for the streaming jobs' windows and dedup keys: RocksDB keeps
+# state on local disk with bounded memory, where the default provider keeps
+# every version in the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shopflow", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
@@ -25,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -62,3 +69,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     resume after a stop are given their folder explicitly instead.
     """
     return f"{work_root(spark)}/shopflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Applies to queries started afterwards; a query keeps the provider it was
+    first started with, as recorded in its checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)

@@ -51,11 +51,28 @@ def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def windowed_profiles(events: DataFrame, delay: str, rule: alerts.AlertRule) -> DataFrame:
-    """Streaming device profiles per window, emitted once each window is final."""
+    """Streaming device profiles per window, emitted once each window is final.
+
+    Two chained stateful aggregations: events fold into 5-second panes, and
+    each final pane is placed (by its ``window_time``) in the 60 windows
+    holding it, where pane profiles merge.  State then grows with panes,
+    not with events times 60.
+    """
     timed = events.where(F.col("mid").isNotNull()).withColumn("event_time", alerts.event_time(F.col("ts")))
-    w = F.window("event_time", f"{rule.window_ms} milliseconds", f"{rule.slide_ms} milliseconds")
-    prof = (timed.withWatermark("event_time", delay).groupBy("mid", w.alias("window"))
-            .agg(*alerts._profile_aggs(rule)))
+    coupon = F.col("evid") == F.lit(rule.coupon_action)
+    action = F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))
+    panes = (timed.withWatermark("event_time", delay)
+             .groupBy("mid", F.window("event_time", f"{rule.slide_ms} milliseconds").alias("pane"))
+             .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+                  F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
+                  F.collect_set(action).alias("actions"),
+                  F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked")))
+    w = F.window(F.window_time(F.col("pane")), f"{rule.window_ms} milliseconds", f"{rule.slide_ms} milliseconds")
+    prof = panes.groupBy("mid", w.alias("window")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.transform(F.array_sort(F.flatten(F.collect_list("actions"))), lambda a: a["evid"]).alias("events"),
+        F.bool_or("clicked").alias("clicked"))
     return prof.select("mid", F.unix_millis(F.col("window.end")).alias("window_end"),
                        "uids", "item_ids", "events", "clicked")
 
