@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import changes, sales
 from shopflow.plans.changes import ORDER_DETAIL_CTE, users_cte
 from shopflow.plans.orders import orders_cte, stored_orders
-from shopflow.plans.tables import sale_detail_table
+from shopflow.plans.tables import SALE_DETAIL_VERSION, sale_detail_table
 from shopflow.session import job_folder
 from shopflow.sources.tables import read_base_province, read_binlog_entries, read_sku_info
 
@@ -79,7 +79,10 @@ def details(spark: SparkSession, folder: str) -> DataFrame:
 def sale_detail(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Write the sale-detail table (partitioned by dt) and read it back."""
     table = sale_detail_table(table_path or job_folder(spark, "sale_detail"))
-    table.write_backfill(details(spark, folder).withColumn("matched_at", F.lit(0).cast("long")))
+    rows = details(spark, folder)
+    for c in SALE_DETAIL_VERSION:
+        rows = rows.withColumn(c, F.lit(0).cast("long"))
+    table.write_backfill(rows)
     return table.read(spark)
 
 

@@ -36,10 +36,15 @@ def alert_table(path: str) -> KeyedTable:
                       ("ts",), keep_last=True, visible=tuple(ALERT_COLUMNS))
 
 
+# Change positions of the line, order and user a sale-detail row was matched
+# from; the row built from the newest of each ranks highest.
+SALE_DETAIL_VERSION = ("line_entry", "line_row", "order_entry", "order_row", "user_entry", "user_row")
+
+
 def sale_detail_table(path: str) -> KeyedTable:
-    """Sale-detail table: key order_detail_id, by dt; a later match wins."""
+    """Sale-detail table: key order_detail_id, by dt; the newest match wins."""
     types = {"user_age": T.IntegerType(), "sku_price": T.DecimalType(16, 2)}
     fields = [T.StructField(c, types.get(c, _S)) for c in SALE_DETAIL_COLUMNS]
-    fields.append(T.StructField("matched_at", _L))
+    fields += [T.StructField(c, _L) for c in SALE_DETAIL_VERSION]
     return KeyedTable(path, T.StructType(fields), ("order_detail_id",), "dt",
-                      ("matched_at",), keep_last=True, visible=tuple(SALE_DETAIL_COLUMNS))
+                      SALE_DETAIL_VERSION, keep_last=True, visible=tuple(SALE_DETAIL_COLUMNS))
