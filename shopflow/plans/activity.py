@@ -141,3 +141,19 @@ def active_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
     return activity.active_devices_approx(_startups_in(spark, folder))
 
 
+
+
+def dau_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Upsert startups in several batches, out of order, one twice, one empty.
+
+    Each batch is reduced to its earliest startup per device-day before
+    writing; the table keeps the earliest per key across batches, so the
+    result equals the full rebuild however the batches come.
+    """
+    table = dau_table(table_path or job_folder(spark, "dau_upsert"))
+    startups = _startups_in(spark, folder)
+    middle = startups.agg(((F.min("ts") + F.max("ts")) / 2).alias("m")).scalar()
+    early, late = startups.where(F.col("ts") < middle), startups.where(F.col("ts") >= middle)
+    for batch_id, batch in [(0, late), (1, early), (0, late), (2, startups.where(F.lit(False)))]:
+        table.write_batch(activity.dau_rows(batch), batch_id)
+    return table.read(spark)

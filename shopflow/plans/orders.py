@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import orders
 from shopflow.plans.changes import image_value, rows_cte
@@ -142,3 +143,18 @@ def order_amount_by_hour(spark: SparkSession, folder: str, day: str = DEFAULT_DA
 def order_amount_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Daily order count and amount."""
     return orders.order_amount_by_date(stored_orders(spark, folder))
+
+
+def order_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Upsert stored order rows in several batches, out of order, one twice, one empty.
+
+    The table keeps the largest (entry_id, row_index) per id across
+    batches, so the result equals the full rebuild however batches come.
+    """
+    table = order_table(table_path or job_folder(spark, "order_upsert"))
+    rows = orders.stored_orders(_decoded(spark, folder)).where(F.col("id").isNotNull())
+    middle = rows.agg(((F.min("entry_id") + F.max("entry_id")) / 2).alias("m")).scalar()
+    early, late = rows.where(F.col("entry_id") < middle), rows.where(F.col("entry_id") >= middle)
+    for batch_id, batch in [(0, late), (1, early), (0, late), (2, rows.where(F.lit(False)))]:
+        table.write_batch(batch, batch_id)
+    return table.read(spark)

@@ -15,6 +15,7 @@ CASES = [
     (activity.dau_first_per_device, activity.DAU_FIRST_PER_DEVICE_SQL, ()),
     (activity.dau_unseen_devices, activity.DAU_UNSEEN_DEVICES_SQL, ()),
     (activity.dau_backfill, activity.DAU_BACKFILL_SQL, ()),
+    (activity.dau_upsert, activity.DAU_BACKFILL_SQL, ()),
     (activity.dau_day_scan, activity.DAU_DAY_SCAN_SQL, ()),
     (activity.dau_total, activity.DAU_TOTAL_SQL, ()),
     (activity.dau_by_hour, activity.DAU_BY_HOUR_SQL, ()),
@@ -32,6 +33,7 @@ CASES = [
     (orders.order_mask_phone, orders.ORDER_MASK_PHONE_SQL, ()),
     (orders.order_rejects, orders.ORDER_REJECTS_SQL, ()),
     (orders.order_backfill, orders.ORDER_BACKFILL_SQL, ()),
+    (orders.order_upsert, orders.ORDER_BACKFILL_SQL, ()),
     (orders.order_day_scan, orders.ORDER_DAY_SCAN_SQL, ()),
     (orders.order_amount_total, orders.ORDER_AMOUNT_TOTAL_SQL, ()),
     (orders.order_amount_by_hour, orders.ORDER_AMOUNT_BY_HOUR_SQL, ()),
