@@ -127,7 +127,7 @@ def drain(spark: SparkSession, topics: str, table_path: str, watermark_ms: int |
     events, _ = decode_event_records(read_topic(spark, topics, EVENT_TOPIC))
     if watermark_ms is not None:
         events = events.where(F.col("ts") >= F.lit(watermark_ms - rule.window_ms))
-    found = alerts.coupon_alerts(events, rule)
+    found = alerts.coupon_alerts_by_panes(events, rule)
     if watermark_ms is not None:
         found = found.where(F.col("ts") >= F.lit(watermark_ms))
     alert_table(table_path).write_batch(alert_rows(alerts.alert_per_minute(found)), DRAIN_BATCH_ID)
