@@ -19,15 +19,18 @@ from shopflow.schemas import USER_FIELDS
 ROW_DATA = "ROWDATA"
 
 
-def select_entries(entries: DataFrame, database: str, table: str, operations: list[str]) -> DataFrame:
+def select_entries(entries: DataFrame, database: str, table: str, operations: list[str],
+                   dedup: bool = True) -> DataFrame:
     """Row-data entries of one database and table with one of ``operations``.
 
-    All comparisons are exact and case-sensitive; each ``entry_id`` once.
+    All comparisons are exact and case-sensitive.  With ``dedup`` each
+    ``entry_id`` is kept once; consumers that keep the latest change per
+    key pass ``dedup=False``, since a redelivered copy ties with itself.
     """
     picked = entries.where(
         (F.col("db_name") == F.lit(database)) & (F.col("table_name") == F.lit(table))
         & (F.col("entry_type") == F.lit(ROW_DATA)) & F.col("event_type").isin(*operations))
-    return picked.dropDuplicates(["entry_id"])
+    return picked.dropDuplicates(["entry_id"]) if dedup else picked
 
 
 def cdc_filter(entries: DataFrame, database: str = "shop", table: str = "order_info",
@@ -58,11 +61,13 @@ def cdc_flatten(selected: DataFrame) -> DataFrame:
 def relay_messages(entries: DataFrame, table: str, operations: list[str], id_name: str,
                    database: str = "shop") -> DataFrame:
     """Topic messages for one table's changes: key id and JSON after-image."""
-    rows = change_rows(select_entries(entries, database, table, operations))
-    return rows.select(
+    rows = change_rows(select_entries(entries, database, table, operations, dedup=False))
+    msgs = rows.select(
         "entry_id", "row_index", "event_type", "execute_ms",
         after_image_value(F.col("after"), "id").alias(id_name),
         image_to_json(F.col("after")).alias("message"))
+    # Copies of a redelivered entry are dropped once narrowed to messages.
+    return msgs.dropDuplicates(["entry_id", "row_index"])
 
 
 def cdc_order_relay(entries: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def cdc_user_relay(entries: DataFrame) -> DataFrame:
 
 def order_detail_flatten(entries: DataFrame) -> DataFrame:
     """Typed order lines; the latest change row wins per line id."""
-    rows = change_rows(select_entries(entries, "shop", "order_detail", ["INSERT"]))
+    rows = change_rows(select_entries(entries, "shop", "order_detail", ["INSERT"], dedup=False))
     a = F.col("after")
     lines = rows.select(
         "entry_id", "row_index",
@@ -104,7 +109,7 @@ def order_detail_flatten(entries: DataFrame) -> DataFrame:
 
 def user_changes(entries: DataFrame) -> DataFrame:
     """User change rows keyed by user id, with the operation that made them."""
-    rows = change_rows(select_entries(entries, "shop", "user_info", ["INSERT", "UPDATE", "DELETE"]))
+    rows = change_rows(select_entries(entries, "shop", "user_info", ["INSERT", "UPDATE", "DELETE"], dedup=False))
     image = F.when(F.col("event_type") == F.lit("DELETE"), F.col("before")).otherwise(F.col("after"))
     cols = [after_image_value(F.col("after"), f).alias(f) for f in USER_FIELDS if f != "id"]
     return rows.select("entry_id", "row_index", "event_type",

@@ -32,14 +32,17 @@ def _typed(get) -> list[Column]:
     return cols
 
 
-def order_decode(entries: DataFrame, database: str = "shop") -> DataFrame:
+def order_decode(entries: DataFrame, database: str = "shop", dedup: bool = True) -> DataFrame:
     """Typed orders straight from the change records' order inserts.
 
     Same rows as decoding the order topic's JSON messages, without
-    writing and re-reading the JSON.
+    writing and re-reading the JSON.  Copies of a redelivered entry are
+    dropped after narrowing to order fields; ``dedup=False`` keeps them for
+    consumers that keep the latest message per order id anyway.
     """
-    rows = change_rows(select_entries(entries, database, "order_info", ["INSERT"]))
-    return rows.select("entry_id", "row_index", *_typed(lambda f: after_image_value(F.col("after"), f)))
+    rows = change_rows(select_entries(entries, database, "order_info", ["INSERT"], dedup=False))
+    out = rows.select("entry_id", "row_index", *_typed(lambda f: after_image_value(F.col("after"), f)))
+    return out.dropDuplicates(["entry_id", "row_index"]) if dedup else out
 
 
 def order_decode_messages(messages: DataFrame) -> DataFrame:

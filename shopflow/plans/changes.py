@@ -108,7 +108,8 @@ def cdc_filter(spark: SparkSession, folder: str, database: str = "shop", table:
 def cdc_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON object per inserted order row."""
     entries = read_binlog_entries(spark, folder)
-    return changes.cdc_flatten(changes.select_entries(entries, "shop", "order_info", ["INSERT"]))
+    picked = changes.select_entries(entries, "shop", "order_info", ["INSERT"], dedup=False)
+    return changes.cdc_flatten(picked).dropDuplicates(["entry_id", "row_index"])
 
 
 def cdc_order_relay(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order table as computed from the change history (not written)."""
-    return orders.order_table(_decoded(spark, folder))
+    return orders.order_table(orders.order_decode(read_binlog_entries(spark, folder), dedup=False))
 
 
 def order_decode(spark: SparkSession, folder: str) -> DataFrame:
