@@ -1,14 +1,16 @@
 """Alert job: coupon-abuse alerts over sliding windows of the event topic.
 
 Events are windowed by event time (``ts``, the collector's receive time)
-with a watermark, and each device window is profiled in the state store.
-The output mode is append: a window is emitted once, when the watermark
-passes its end, so a click arriving late still vetoes it.  The watermark
-delay must exceed the latest an event can arrive (three hours here);
-events later than that are dropped and counted in the query progress
-(``numRowsDroppedByWatermark``, see ``dropped_late_rows``).  Each
-emitted batch is reduced to one alert per device and minute and upserted
-by ``alert_id``; the latest window end wins, across batches too.
+with a watermark.  The state store keeps only what decides the rule per
+device window (capped coupon accounts and a click flag); the output mode
+is append, so a window is emitted once, when the watermark passes its end,
+and a click arriving late still vetoes it.  The watermark delay must
+exceed the latest an event can arrive (three hours here); events later
+than that are dropped and counted in the query progress
+(``numRowsDroppedByWatermark``, see ``dropped_late_rows``).  Each emitted
+batch keeps the last alerting window per device and minute, profiles just
+those windows from the topic's events, and upserts them by ``alert_id``;
+the latest window end wins, across batches too.
 
 Append mode holds the last ``delay`` of windows until newer events move
 the watermark.  When a bounded replay has ended, ``drain`` judges those
@@ -50,39 +52,66 @@ def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, rejects
 
 
-def windowed_profiles(events: DataFrame, delay: str, rule: alerts.AlertRule) -> DataFrame:
-    """Streaming device profiles per window, emitted once each window is final.
+def final_window_verdicts(events: DataFrame, delay: str, rule: alerts.AlertRule) -> DataFrame:
+    """Per device window, once final: distinct coupon accounts (capped) and clicked.
 
-    Two chained stateful aggregations: events fold into 5-second panes, and
-    each final pane is placed (by its ``window_time``) in the 60 windows
-    holding it, where pane profiles merge.  State then grows with panes,
-    not with events times 60.
+    Two chained stateful aggregations keep only what the rule needs.  Events
+    that are neither coupon claims nor item clicks cannot make or veto an
+    alert and are left out.  Each 5-second pane keeps its three smallest
+    coupon accounts and a click flag; each final pane is placed (by its
+    ``window_time``) in the 60 windows holding it.  State per window is thus
+    at most 180 short strings, however busy the device.
     """
-    timed = events.where(F.col("mid").isNotNull()).withColumn("event_time", alerts.event_time(F.col("ts")))
+    k = rule.min_accounts
     coupon = F.col("evid") == F.lit(rule.coupon_action)
-    action = F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))
+    click = F.col("evid") == F.lit(rule.click_action)
+    timed = (events.where(F.col("mid").isNotNull() & (coupon | click))
+             .withColumn("event_time", alerts.event_time(F.col("ts"))))
     panes = (timed.withWatermark("event_time", delay)
              .groupBy("mid", F.window("event_time", f"{rule.slide_ms} milliseconds").alias("pane"))
-             .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                  F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                  F.collect_set(action).alias("actions"),
-                  F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked")))
+             .agg(F.slice(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))), 1, k).alias("accts"),
+                  F.bool_or(click).alias("clicked")))
     w = F.window(F.window_time(F.col("pane")), f"{rule.window_ms} milliseconds", f"{rule.slide_ms} milliseconds")
-    prof = panes.groupBy("mid", w.alias("window")).agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.transform(F.array_sort(F.flatten(F.collect_list("actions"))), lambda a: a["evid"]).alias("events"),
+    verdicts = panes.groupBy("mid", w.alias("window")).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("accts")))).alias("n_accts"),
         F.bool_or("clicked").alias("clicked"))
-    return prof.select("mid", F.unix_millis(F.col("window.end")).alias("window_end"),
-                       "uids", "item_ids", "events", "clicked")
+    return verdicts.select("mid", F.unix_millis(F.col("window.end")).alias("window_end"), "n_accts", "clicked")
 
 
-def alert_batch_writer(table: KeyedTable, rule: alerts.AlertRule):
-    """The ``foreachBatch`` function: rule, per-minute choice, keyed upsert."""
+def topic_events_between(spark: SparkSession, topics: str, start_ms, end_ms) -> DataFrame:
+    """Decoded events of the event topic received in ``[start_ms, end_ms)``.
+
+    The range is a plain predicate on the records' timestamp, which the
+    Parquet reader checks against row-group statistics.
+    """
+    recs = read_topic(spark, topics, EVENT_TOPIC).where(
+        (F.col("timestamp_ms") >= start_ms) & (F.col("timestamp_ms") < end_ms))
+    return decode_event_records(recs)[0]
+
+
+def alert_batch_writer(table: KeyedTable, topics: str, rule: alerts.AlertRule):
+    """The ``foreachBatch`` function: rule, per-minute choice, profiles, keyed upsert.
+
+    Only alerting windows are profiled, from the topic's events in the time
+    span those windows cover.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = alerts.alert_per_minute(alerts.apply_rule(batch, rule))
-        table.write_batch(alert_rows(found), batch_id)
+        alerting = batch.where((F.col("n_accts") >= F.lit(rule.min_accounts)) & ~F.col("clicked"))
+        minute = F.floor(F.col("window_end") / F.lit(60_000))
+        kept = (alerting.groupBy("mid", minute.alias("minute"))
+                .agg(F.max("window_end").alias("window_end"))).persist()
+        try:
+            span = kept.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
+            if span.lo is None:
+                return
+            events = topic_events_between(batch.sparkSession, topics, span.lo - rule.window_ms, span.hi)
+            prof = alerts._profiles_of(kept, events, rule)
+            found = prof.select(alerts.alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid",
+                                "uids", "item_ids", "events", F.col("window_end").alias("ts"))
+            table.write_batch(alert_rows(found), batch_id)
+        finally:
+            kept.unpersist()
 
     return write
 
@@ -95,8 +124,8 @@ def start_alert_stream(spark: SparkSession, topics: str, table_path: str, quaran
     records = subscribe(spark, topics, EVENT_TOPIC, max_files_per_trigger)
     events, rejects = decode_event_records(records)
     main = trigger.apply(
-        windowed_profiles(events, delay, rule).writeStream.outputMode("append")
-        .foreachBatch(alert_batch_writer(alert_table(table_path), rule))
+        final_window_verdicts(events, delay, rule).writeStream.outputMode("append")
+        .foreachBatch(alert_batch_writer(alert_table(table_path), topics, rule))
         .option("checkpointLocation", f"{checkpoint}/alerts")).start()
     bad = trigger.apply(
         rejects.writeStream.foreachBatch(lambda df, i: write_quarantine(df, quarantine, i))
