@@ -120,3 +120,11 @@ def user_dim_merge(entries: DataFrame) -> DataFrame:
     """Current users: the latest change per id decides; a delete removes."""
     latest = one_per_key(user_changes(entries), ["id"], ["entry_id", "row_index"], keep_last=True)
     return latest.where(F.col("event_type") != F.lit("DELETE")).select(*USER_FIELDS)
+
+
+def user_upserts(entries: DataFrame, buckets: int = 16) -> DataFrame:
+    """User change rows as the user table stores them, deletes as tombstones."""
+    rows = user_changes(entries)
+    return rows.select(*USER_FIELDS, "entry_id", "row_index",
+                       (F.col("event_type") == F.lit("DELETE")).alias("is_deleted"),
+                       F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("id_bucket"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import changes
+from shopflow.plans.tables import user_table
+from shopflow.session import job_folder
 from shopflow.sources.tables import read_binlog_entries
 
 
@@ -132,6 +134,8 @@ def order_detail_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return changes.order_detail_flatten(read_binlog_entries(spark, folder))
 
 
-def user_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Current user dimension."""
-    return changes.user_dim_merge(read_binlog_entries(spark, folder))
+def user_dim_merge(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Upsert every user change into the user table; return the current users."""
+    table = user_table(table_path or job_folder(spark, "user_table"))
+    table.write_backfill(changes.user_upserts(read_binlog_entries(spark, folder)))
+    return table.read(spark)

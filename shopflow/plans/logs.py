@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +104,11 @@ def log_route(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_route(read_log_uploads(spark, folder))
 
 
-def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that are not exactly one JSON object."""
-    return logs.log_rejects(read_log_uploads(spark, folder))
+def log_rejects(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Write messages that are not exactly one JSON object to quarantine; return them."""
+    path = f"{quarantine}/run={uuid.uuid4().hex[:12]}" if quarantine else job_folder(spark, "log_quarantine")
+    logs.log_rejects(read_log_uploads(spark, folder)).write.parquet(path)
+    return spark.read.schema("upload_id long, received_ms long, log_string string").parquet(path)
 
 
 def log_stamp(spark: SparkSession, folder: str) -> DataFrame:

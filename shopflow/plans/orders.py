@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,9 +111,11 @@ def order_mask_phone(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_mask_phone(_decoded(spark, folder)).select("entry_id", "row_index", "id", "consignee_tel")
 
 
-def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose create_time has no date and hour."""
-    return orders.order_rejects(_decoded(spark, folder))
+def order_rejects(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Write orders whose create_time has no date and hour to quarantine; return them."""
+    path = f"{quarantine}/run={uuid.uuid4().hex[:12]}" if quarantine else job_folder(spark, "order_quarantine")
+    orders.order_rejects(_decoded(spark, folder)).write.parquet(path)
+    return spark.read.schema("entry_id long, row_index int, id string, create_time string, reason string").parquet(path)
 
 
 def order_backfill(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from shopflow.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS, SALE_DETAIL_COLUMNS
+from shopflow.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS, SALE_DETAIL_COLUMNS, USER_FIELDS
 from shopflow.sources.keyed_table import KeyedTable
 
 _S, _L = T.StringType(), T.LongType()
@@ -48,3 +48,15 @@ def sale_detail_table(path: str) -> KeyedTable:
     fields += [T.StructField(c, _L) for c in SALE_DETAIL_VERSION]
     return KeyedTable(path, T.StructType(fields), ("order_detail_id",), "dt",
                       SALE_DETAIL_VERSION, keep_last=True, visible=tuple(SALE_DETAIL_COLUMNS))
+
+
+def user_table(path: str) -> KeyedTable:
+    """User dimension: key id, latest change wins, a delete is a tombstone.
+
+    Users have no date; rows are split into 16 folders by a hash of the id.
+    """
+    fields = [T.StructField(c, _S) for c in USER_FIELDS]
+    fields += [T.StructField("entry_id", _L), T.StructField("row_index", T.IntegerType()),
+               T.StructField("is_deleted", T.BooleanType()), T.StructField("id_bucket", T.IntegerType())]
+    return KeyedTable(path, T.StructType(fields), ("id",), "id_bucket", ("entry_id", "row_index"),
+                      keep_last=True, visible=tuple(USER_FIELDS), deleted="is_deleted")

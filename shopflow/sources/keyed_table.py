@@ -44,6 +44,8 @@ class KeyedTable:
     keep_last:  True keeps the largest ``order`` (latest wins), False the
                 smallest (earliest wins)
     visible:    columns returned to readers; hidden ones only rank rows
+    deleted:    optional boolean column; a key whose winning row has it set
+                is gone (a tombstone), so deletes are upserts too
     """
 
     path: str
@@ -53,6 +55,7 @@ class KeyedTable:
     order: tuple[str, ...]
     keep_last: bool
     visible: tuple[str, ...]
+    deleted: str | None = None
 
     # -- writing -----------------------------------------------------------
     def _stored(self, rows: DataFrame, label: str) -> DataFrame:
@@ -87,8 +90,10 @@ class KeyedTable:
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         w = Window.partitionBy(*self.key).orderBy(*self._rank())
-        return (rows.withColumn("_rank", F.row_number().over(w))
-                .where(F.col("_rank") == 1).drop("_rank"))
+        live = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+        if self.deleted:
+            live = live.where(~F.coalesce(F.col(self.deleted), F.lit(False)))
+        return live
 
     def stored_rows(self, spark: SparkSession) -> DataFrame | None:
         """Every stored row with its batch label, or None before the first write."""
