@@ -13,7 +13,7 @@ from shopflow.sources.tables import read_log_uploads
 
 DEFAULT_DAY = "2024-03-01"
 
-# DAU rows and stored orders side by side, for the report oracles.
+# DAU rows and stored orders side by side, for the report SQL.
 REPORT_CTE = DAU_CTE + orders_cte(",")
 
 REALTIME_TOTAL_SQL = REPORT_CTE + """

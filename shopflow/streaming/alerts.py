@@ -13,7 +13,7 @@ those windows from the topic's events, and upserts them by ``alert_id``;
 the latest window end wins, across batches too.
 
 Append mode holds the last ``delay`` of windows until newer events move
-the watermark.  When a bounded replay has ended, ``drain`` judges those
+the watermark.  When a bounded replay has ended, ``drain`` decides those
 remaining windows in one batch over the topic's events.
 """
 
@@ -52,7 +52,7 @@ def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, rejects
 
 
-def final_window_verdicts(events: DataFrame, delay: str, rule: alerts.AlertRule) -> DataFrame:
+def final_window_decisions(events: DataFrame, delay: str, rule: alerts.AlertRule) -> DataFrame:
     """Per device window, once final: distinct coupon accounts (capped) and clicked.
 
     Two chained stateful aggregations keep only what the rule needs.  Events
@@ -72,10 +72,10 @@ def final_window_verdicts(events: DataFrame, delay: str, rule: alerts.AlertRule)
              .agg(F.slice(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))), 1, k).alias("accts"),
                   F.bool_or(click).alias("clicked")))
     w = F.window(F.window_time(F.col("pane")), f"{rule.window_ms} milliseconds", f"{rule.slide_ms} milliseconds")
-    verdicts = panes.groupBy("mid", w.alias("window")).agg(
+    decisions = panes.groupBy("mid", w.alias("window")).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("accts")))).alias("n_accts"),
         F.bool_or("clicked").alias("clicked"))
-    return verdicts.select("mid", F.unix_millis(F.col("window.end")).alias("window_end"), "n_accts", "clicked")
+    return decisions.select("mid", F.unix_millis(F.col("window.end")).alias("window_end"), "n_accts", "clicked")
 
 
 def topic_events_between(spark: SparkSession, topics: str, start_ms, end_ms) -> DataFrame:
@@ -124,7 +124,7 @@ def start_alert_stream(spark: SparkSession, topics: str, table_path: str, quaran
     records = subscribe(spark, topics, EVENT_TOPIC, max_files_per_trigger)
     events, rejects = decode_event_records(records)
     main = trigger.apply(
-        final_window_verdicts(events, delay, rule).writeStream.outputMode("append")
+        final_window_decisions(events, delay, rule).writeStream.outputMode("append")
         .foreachBatch(alert_batch_writer(alert_table(table_path), topics, rule))
         .option("checkpointLocation", f"{checkpoint}/alerts")).start()
     bad = trigger.apply(
@@ -146,7 +146,7 @@ def final_watermark_ms(query: StreamingQuery) -> int | None:
 
 def drain(spark: SparkSession, topics: str, table_path: str, watermark_ms: int | None,
           rule: alerts.AlertRule = alerts.DEFAULT_RULE) -> None:
-    """Judge, once input has ended, the windows the stream still holds open.
+    """Decide, once input has ended, the windows the stream still holds open.
 
     Windows ending before the watermark were already emitted and are final.
     The rest (from the watermark on, so none is missed at the boundary;

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from shopflow.plans import logs as plans
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 SIMPLE = [
     ("startup_decode", plans.startup_decode, plans.STARTUP_DECODE_SQL),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from shopflow.plans import activity, alerts, changes, orders, reports, sales
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (activity.dau_first_per_device, activity.DAU_FIRST_PER_DEVICE_SQL, ()),
