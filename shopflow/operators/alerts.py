@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.schemas import ALERT_COLUMNS
@@ -224,3 +224,27 @@ def alert_backfill(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFra
     prof = _profiles_of(kept, events, rule)
     return prof.select(alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid",
                        "uids", "item_ids", "events", F.col("window_end").alias("ts"))
+
+
+def alert_incidents(alert: DataFrame, gap_minutes: int = 1) -> DataFrame:
+    """Merge each device's alert minutes into incidents.
+
+    Alerts whose minutes are at most ``gap_minutes`` apart belong to one
+    incident: its first and last minute, the number of alert minutes and
+    the union of accounts and items.  The per-device ordering holds at most
+    one row per device and minute, so a device's rows are bounded by the
+    minutes of the span, whatever its traffic.
+    """
+    minute = F.floor(F.col("ts") / F.lit(60_000)).cast("long")
+    by_device = Window.partitionBy("mid").orderBy("minute")
+    rows = alert.select("mid", "uids", "item_ids", minute.alias("minute"))
+    starts = F.when(F.col("minute") - F.lag("minute").over(by_device) <= F.lit(gap_minutes), 0).otherwise(1)
+    numbered = rows.withColumn("incident", F.sum(starts).over(by_device))
+    grouped = numbered.groupBy("mid", "incident").agg(
+        F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"),
+        F.count(F.lit(1)).alias("alert_minutes"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+    return grouped.select(
+        F.concat("mid", F.lit("_"), F.col("first_minute").cast("string")).alias("incident_id"), "mid",
+        "first_minute", "last_minute", "alert_minutes", "uids", "item_ids")

@@ -46,6 +46,22 @@ ALERT_PER_MINUTE_SQL = WINDOWS_CTE + "SELECT * FROM per_minute"
 
 ALERT_BACKFILL_SQL = ALERT_PER_MINUTE_SQL
 
+ALERT_INCIDENTS_SQL = WINDOWS_CTE + """,
+lagged AS (
+  SELECT mid, uids, item_ids, ts // 60000 AS minute,
+         lag(ts // 60000) OVER (PARTITION BY mid ORDER BY ts) AS prev_minute
+  FROM per_minute),
+numbered AS (
+  SELECT *, sum(CASE WHEN minute - prev_minute <= 1 THEN 0 ELSE 1 END)
+              OVER (PARTITION BY mid ORDER BY minute) AS incident
+  FROM lagged)
+SELECT mid || '_' || CAST(min(minute) AS VARCHAR) AS incident_id, mid,
+       min(minute) AS first_minute, max(minute) AS last_minute, count(*) AS alert_minutes,
+       list_sort(list_distinct(flatten(list(uids)))) AS uids,
+       list_sort(list_distinct(flatten(list(item_ids)))) AS item_ids
+FROM numbered GROUP BY mid, incident
+"""
+
 
 def _events(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
     return logs.event_decode(read_log_uploads(spark, folder), dedup=dedup)
@@ -104,3 +120,9 @@ def alert_upsert(spark: SparkSession, folder: str, table_path: str | None = None
     for batch_id, batch in enumerate(batches):
         table.write_batch(alert_rows(alerts.alert_per_minute(batch)), batch_id if batch_id != 2 else 0)
     return table.read(spark)
+
+
+def alert_incidents(spark: SparkSession, folder: str, gap_minutes: int = 1) -> DataFrame:
+    """Coupon-abuse incidents: runs of a device's alert minutes."""
+    found = alerts.alert_backfill(_events(spark, folder, dedup=False))
+    return alerts.alert_incidents(found, gap_minutes)

@@ -72,3 +72,17 @@ def test_every_event_lies_in_sixty_windows(spark):
     assert set(counts.values()) == {60}
     first = win.where("seq = 1").agg({"window_end": "min"}).first()[0]
     assert first == T0 + 5000
+
+
+def test_incidents_merge_consecutive_minutes(spark):
+    # Alert minutes made up for the test: 10, 11, 12 then 20 for one device.
+    rows = [("m", ["1", "2", "3"], ["7"], (10 * 60 + 55) * 1000),
+            ("m", ["2", "4", "5"], ["8"], (11 * 60 + 55) * 1000),
+            ("m", ["1", "2", "3"], ["7"], (12 * 60 + 30) * 1000),
+            ("m", ["6", "7", "8"], [], (20 * 60) * 1000),
+            ("n", ["1", "2", "3"], [], (10 * 60) * 1000)]
+    df = spark.createDataFrame(rows, "mid string, uids array<string>, item_ids array<string>, ts long")
+    got = sorted(tuple(r) for r in alerts.alert_incidents(df).collect())
+    assert got == [("m_10", "m", 10, 12, 3, ["1", "2", "3", "4", "5"], ["7", "8"]),
+                   ("m_20", "m", 20, 20, 1, ["6", "7", "8"], []),
+                   ("n_10", "n", 10, 10, 1, ["1", "2", "3"], [])]

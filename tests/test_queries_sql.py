@@ -44,6 +44,7 @@ CASES = [
     (alerts.alert_per_minute, alerts.ALERT_PER_MINUTE_SQL, ()),
     (alerts.alert_backfill, alerts.ALERT_BACKFILL_SQL, ()),
     (alerts.alert_upsert, alerts.ALERT_BACKFILL_SQL, ()),
+    (alerts.alert_incidents, alerts.ALERT_INCIDENTS_SQL, ()),
     (reports.realtime_total, reports.REALTIME_TOTAL_SQL, ()),
     (reports.realtime_hour, reports.REALTIME_HOUR_SQL, ()),
     (reports.realtime_hour_filled, reports.REALTIME_HOUR_FILLED_SQL, ()),
