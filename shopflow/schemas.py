@@ -26,15 +26,6 @@ BINLOG_ENTRIES = T.StructType([
         T.StructField("before", _IMAGE), T.StructField("after", _IMAGE)]))),
 ])
 
-# A topic record, the offline form of a message-queue record: the message
-# text, the key it was published under and its position in the source.
-TOPIC_RECORD = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("timestamp_ms", T.LongType()),
-    T.StructField("value", T.StringType()),
-])
-
 STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid"]
 

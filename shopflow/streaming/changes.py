@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.changes import relay_messages
+from shopflow.functions import image_to_json
+from shopflow.operators.changes import ROW_DATA
 from shopflow.sources.topics import publish, topic_records
 from shopflow.streaming.common import Trigger
 
@@ -33,16 +34,17 @@ DEFAULT_LATENESS = "1 hour"
 
 
 def relay_records(entries: DataFrame, database: str = "shop") -> DataFrame:
-    """Topic records for every relayed change row."""
-    parts = []
-    for topic, table, ops in RELAYS:
-        msgs = relay_messages(entries, table, ops, "key", database)
-        parts.append(topic_records(msgs, F.lit(topic), F.col("entry_id"), F.col("message"),
-                                   F.col("execute_ms"), F.col("row_index")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Topic records for every relayed change row, in one pass over the entries."""
+    topic = None
+    for name, table, ops in RELAYS:
+        hit = (F.col("table_name") == F.lit(table)) & F.col("event_type").isin(*ops)
+        topic = F.when(hit, F.lit(name)) if topic is None else topic.when(hit, F.lit(name))
+    picked = (entries.where((F.col("db_name") == F.lit(database)) & (F.col("entry_type") == F.lit(ROW_DATA)))
+              .withColumn("topic", topic).where(F.col("topic").isNotNull()))
+    rows = picked.select("topic", "entry_id", "execute_ms",
+                         F.posexplode("row_changes").alias("pos", "change"))
+    return topic_records(rows, F.col("topic"), F.col("entry_id"), image_to_json(F.col("change.after")),
+                         F.col("execute_ms"), F.col("pos") + 1)
 
 
 def start_change_relay(entries: DataFrame, topics: str, checkpoint: str, trigger: Trigger = Trigger(),
