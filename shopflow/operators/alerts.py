@@ -165,24 +165,32 @@ def device_window_profile_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_
 def alert_windows(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """``(mid, window_end)`` of every alerting window, from 5-second panes.
 
-    Only panes with a coupon claim or an item click can make or veto an
-    alert, so the others are dropped before spreading panes over windows.
-    Per pane only the three smallest distinct coupon accounts are kept:
-    the union of 60 such lists has at least three members exactly when the
-    window's full account set does.  So no window ever merges more than
-    ``60 * 3`` values, however many events a device sends.
+    Only coupon claims and item clicks can make or veto an alert, so other
+    events are dropped first.  Per pane only the three smallest distinct
+    coupon accounts are kept (a top-3 per pane that Spark limits on the map
+    side before the shuffle): the union over a window's 60 panes has at
+    least three members exactly when the window's full account set does.
+    Each kept account, and one marker row per clicked pane, is then placed
+    in the 60 windows of its pane, and two hash aggregations count distinct
+    accounts and clicks per window.  No window ever sees more than
+    ``60 * 3`` account rows, however many events a device sends.
     """
     k = rule.min_accounts
     coupon = F.col("evid") == F.lit(rule.coupon_action)
     click = F.col("evid") == F.lit(rule.click_action)
-    panes = (events.where(F.col("mid").isNotNull() & (coupon | click))
-             .groupBy("mid", _pane(rule).alias("pane"))
-             .agg(F.slice(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))), 1, k).alias("accts"),
-                  F.bool_or(click).alias("clicked")))
-    spread = panes.select("mid", "accts", "clicked", _ends_of_pane(rule).alias("window_end"))
-    per_window = spread.groupBy("mid", "window_end").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("accts")))).alias("n_accts"),
-        F.bool_or("clicked").alias("clicked"))
+    base = (events.where(F.col("mid").isNotNull() & (coupon | click))
+            .select("mid", _pane(rule).alias("pane"), F.when(coupon, F.col("uid")).alias("acct"),
+                    click.alias("click")))
+    accts = base.where(F.col("acct").isNotNull()).select("mid", "pane", "acct").distinct()
+    smallest = Window.partitionBy("mid", "pane").orderBy("acct")
+    top = (accts.withColumn("_r", F.row_number().over(smallest)).where(F.col("_r") <= F.lit(k))
+           .select("mid", "pane", "acct", F.lit(False).alias("click")))
+    clicks = (base.where(F.col("click")).select("mid", "pane").distinct()
+              .select("mid", "pane", F.lit(None).cast("string").alias("acct"), F.lit(True).alias("click")))
+    spread = top.unionByName(clicks).select("mid", "acct", "click", _ends_of_pane(rule).alias("window_end"))
+    per_window = (spread.groupBy("mid", "window_end", "acct").agg(F.bool_or("click").alias("click"))
+                  .groupBy("mid", "window_end")
+                  .agg(F.count("acct").alias("n_accts"), F.bool_or("click").alias("clicked")))
     return per_window.where((F.col("n_accts") >= F.lit(k)) & ~F.col("clicked")).select("mid", "window_end")
 
 
