@@ -61,10 +61,17 @@ FROM hourly
 """
 
 
-def _dau(spark: SparkSession, folder: str, end_day: str) -> DataFrame:
-    """DAU rows up to the end of ``end_day``; later history cannot change them."""
+def _dau(spark: SparkSession, folder: str, end_day: str, start_day: str | None = None) -> DataFrame:
+    """DAU rows of the days from ``start_day`` (or the beginning) to ``end_day``.
+
+    Later history cannot change them, and hourly series need no earlier
+    days; the bounds are receive-time predicates the Parquet reader prunes.
+    """
     _, end = day_bounds_ms(end_day)
     up = read_log_uploads(spark, folder).where(F.col("received_ms") < F.lit(end))
+    if start_day is not None:
+        start, _ = day_bounds_ms(start_day)
+        up = up.where(F.col("received_ms") >= F.lit(start))
     return activity.dau_rows(activity.startup_day_hour(logs.startup_decode(up, dedup=False)))
 
 
@@ -77,22 +84,24 @@ def realtime_total(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) ->
 def realtime_hour(spark: SparkSession, folder: str, metric: str = "dau", day: str = DEFAULT_DAY) -> DataFrame:
     """Hourly series of ``metric`` for ``day`` and the day before."""
     reports.parse_day(day)
-    return reports.realtime_hour(_dau(spark, folder, day), stored_orders(spark, folder), metric, day)
+    dau = _dau(spark, folder, day, reports.previous_day(day))
+    return reports.realtime_hour(dau, stored_orders(spark, folder), metric, day)
 
 
 def realtime_hour_map(spark: SparkSession, folder: str, metric: str = "order_amount",
                       day: str = DEFAULT_DAY) -> DataFrame:
     """Sparse hour maps of ``metric`` for ``day`` and the day before."""
     reports.parse_day(day)
-    return reports.realtime_hour_map(_dau(spark, folder, day), stored_orders(spark, folder), metric, day)
+    dau = _dau(spark, folder, day, reports.previous_day(day))
+    return reports.realtime_hour_map(dau, stored_orders(spark, folder), metric, day)
 
 
 def realtime_hour_filled(spark: SparkSession, folder: str, metric: str = "dau",
                          day: str = DEFAULT_DAY) -> DataFrame:
     """24 hourly rows of ``metric`` for ``day`` and the day before."""
     reports.parse_day(day)
-    return reports.realtime_hour_filled(spark, _dau(spark, folder, day), stored_orders(spark, folder),
-                                        metric, day)
+    dau = _dau(spark, folder, day, reports.previous_day(day))
+    return reports.realtime_hour_filled(spark, dau, stored_orders(spark, folder), metric, day)
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
