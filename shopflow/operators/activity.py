@@ -93,3 +93,12 @@ def active_devices_approx(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct devices over all startups."""
     return (startups.where(F.col("mid").isNotNull())
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_approx")))
+
+
+def dau_by_channel(dau: DataFrame) -> DataFrame:
+    """Daily active devices per date, channel, app version and os.
+
+    Each device-day counts once, under the channel, version and os of its
+    first startup that day.  A null value is its own group.
+    """
+    return dau.groupBy("log_date", "ch", "vs", "os").agg(F.count(F.lit(1)).alias("dau"))

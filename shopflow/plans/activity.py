@@ -51,6 +51,10 @@ LEFT JOIN (SELECT first_date, count(*) AS new_mid FROM firsts GROUP BY first_dat
   ON d.log_date = f.first_date
 """
 
+DAU_BY_CHANNEL_SQL = DAU_CTE + """
+SELECT log_date, ch, vs, os, count(*) AS dau FROM dau GROUP BY log_date, ch, vs, os
+"""
+
 DAU_UNSEEN_DEVICES_SQL = STARTUPS_CTE + """,
 seen AS (SELECT DISTINCT log_date, mid FROM sdh WHERE log_hour < '12' AND mid IS NOT NULL)
 SELECT b.seq, b.mid, b.uid, b.log_date, b.log_hour, b.ts
@@ -157,3 +161,8 @@ def dau_upsert(spark: SparkSession, folder: str, table_path: str | None = None)
     for batch_id, batch in [(0, late), (1, early), (0, late), (2, startups.where(F.lit(False)))]:
         table.write_batch(activity.dau_rows(batch), batch_id)
     return table.read(spark)
+
+
+def dau_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily active devices per channel, app version and os, for release monitoring."""
+    return activity.dau_by_channel(activity.dau_rows(_startups_in(spark, folder)))
