@@ -102,3 +102,25 @@ def dau_by_channel(dau: DataFrame) -> DataFrame:
     first startup that day.  A null value is its own group.
     """
     return dau.groupBy("log_date", "ch", "vs", "os").agg(F.count(F.lit(1)).alias("dau"))
+
+
+def dau_retention(dau: DataFrame, days: int = 7) -> DataFrame:
+    """Share of each day's new devices active again 1..``days`` days later.
+
+    A device's cohort is its first date in the table.  The DAU table holds
+    one row per device and day, so the join of rows with first dates is on
+    ``mid`` with at most one row per device per day on either side.
+    """
+    firsts = first_dates(dau)
+    cohort = firsts.groupBy(F.col("first_date").alias("cohort_date")).agg(F.count(F.lit(1)).alias("new_mid"))
+    offset = F.datediff(F.to_date("log_date"), F.to_date("first_date"))
+    back = (dau.select("mid", "log_date").join(firsts, "mid")
+            .where((offset >= F.lit(1)) & (offset <= F.lit(days)))
+            .groupBy(F.col("first_date").alias("cohort_date"), offset.alias("day_offset"))
+            .agg(F.count(F.lit(1)).alias("returned")))
+    offsets = cohort.select("cohort_date", "new_mid",
+                            F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_offset"))
+    out = offsets.join(back, ["cohort_date", "day_offset"], "left")
+    return out.select("cohort_date", F.col("day_offset").cast("int").alias("day_offset"), "new_mid",
+                      F.coalesce("returned", F.lit(0)).cast("long").alias("returned"),
+                      (F.coalesce("returned", F.lit(0)) / F.col("new_mid")).alias("share"))

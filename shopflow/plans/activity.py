@@ -55,6 +55,22 @@ DAU_BY_CHANNEL_SQL = DAU_CTE + """
 SELECT log_date, ch, vs, os, count(*) AS dau FROM dau GROUP BY log_date, ch, vs, os
 """
 
+DAU_RETENTION_SQL = DAU_CTE + """,
+firsts AS (SELECT mid, min(log_date) AS first_date FROM dau GROUP BY mid),
+cohorts AS (SELECT first_date AS cohort_date, count(*) AS new_mid FROM firsts GROUP BY first_date),
+back AS (
+  SELECT f.first_date AS cohort_date,
+         CAST(date_diff('day', CAST(f.first_date AS DATE), CAST(d.log_date AS DATE)) AS INTEGER) AS day_offset,
+         count(*) AS returned
+  FROM dau d JOIN firsts f ON d.mid = f.mid
+  WHERE date_diff('day', CAST(f.first_date AS DATE), CAST(d.log_date AS DATE)) BETWEEN 1 AND 7
+  GROUP BY ALL)
+SELECT c.cohort_date, CAST(o.range AS INTEGER) AS day_offset, c.new_mid,
+       coalesce(b.returned, 0) AS returned, coalesce(b.returned, 0) / c.new_mid AS share
+FROM cohorts c CROSS JOIN range(1, 8) o
+LEFT JOIN back b ON b.cohort_date = c.cohort_date AND b.day_offset = o.range
+"""
+
 DAU_UNSEEN_DEVICES_SQL = STARTUPS_CTE + """,
 seen AS (SELECT DISTINCT log_date, mid FROM sdh WHERE log_hour < '12' AND mid IS NOT NULL)
 SELECT b.seq, b.mid, b.uid, b.log_date, b.log_hour, b.ts
@@ -166,3 +182,8 @@ def dau_upsert(spark: SparkSession, folder: str, table_path: str | None = None)
 def dau_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily active devices per channel, app version and os, for release monitoring."""
     return activity.dau_by_channel(activity.dau_rows(_startups_in(spark, folder)))
+
+
+def dau_retention(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Share of each day's new devices that start the app again in the next ``days`` days."""
+    return activity.dau_retention(activity.dau_rows(_startups_in(spark, folder)), days)

@@ -22,6 +22,7 @@ CASES = [
     (activity.new_devices, activity.NEW_DEVICES_SQL, ()),
     (activity.dau_by_date, activity.DAU_BY_DATE_SQL, ()),
     (activity.dau_by_channel, activity.DAU_BY_CHANNEL_SQL, ()),
+    (activity.dau_retention, activity.DAU_RETENTION_SQL, ()),
     (changes.cdc_filter, changes.CDC_FILTER_SQL, ()),
     (changes.cdc_flatten, changes.CDC_FLATTEN_SQL, ("row_json",)),
     (changes.cdc_order_relay, changes.CDC_ORDER_RELAY_SQL, ("message",)),
