@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions import after_image_value, has_date_and_hour, mask_phone, text_date, text_hour
+from shopflow.functions.time import local_date_hour
 from shopflow.operators.changes import change_rows, select_entries
 from shopflow.operators.common import one_per_key
 from shopflow.schemas import AMOUNT_TYPE, ORDER_COLUMNS, ORDER_FIELDS
@@ -105,3 +106,23 @@ def order_amount_by_date(orders: DataFrame) -> DataFrame:
     return orders.groupBy("create_date").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").cast("double").alias("order_amount"))
+
+
+def order_status_flow(entries: DataFrame, database: str = "shop", tz: str = "UTC") -> DataFrame:
+    """Per commit day: orders whose status changed, by (from, to) status.
+
+    Read from ``order_info`` updates, whose before and after images carry
+    the old and new ``order_status``; updates that keep the status are not
+    transitions.  Each order counts once per day and transition, and a
+    redelivered entry adds nothing.
+    """
+    rows = change_rows(select_entries(entries, database, "order_info", ["UPDATE"], dedup=False))
+    day, _ = local_date_hour(F.col("execute_ms"), tz)
+    moves = rows.select(
+        day.alias("change_date"),
+        after_image_value(F.col("after"), "id").alias("id"),
+        after_image_value(F.col("before"), "order_status").alias("from_status"),
+        after_image_value(F.col("after"), "order_status").alias("to_status"),
+    ).where(F.col("id").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return (moves.groupBy("change_date", "from_status", "to_status")
+            .agg(F.countDistinct("id").alias("orders")))

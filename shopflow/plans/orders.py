@@ -86,6 +86,18 @@ FROM stored GROUP BY create_date
 """
 
 
+ORDER_STATUS_FLOW_SQL = rows_cte("order_info", "'UPDATE'", "ue", "ur") + f"""
+SELECT strftime(make_timestamp(e.execute_ms * 1000), '%Y-%m-%d') AS change_date,
+       {image_value('ur.ch.before', 'order_status')} AS from_status,
+       {image_value('ur.ch.after', 'order_status')} AS to_status,
+       count(DISTINCT {image_value('ur.ch.after', 'id')}) AS orders
+FROM ur JOIN (SELECT DISTINCT entry_id, execute_ms FROM ue) e ON ur.entry_id = e.entry_id
+WHERE {image_value('ur.ch.after', 'id')} IS NOT NULL
+  AND {image_value('ur.ch.before', 'order_status')} IS DISTINCT FROM {image_value('ur.ch.after', 'order_status')}
+GROUP BY ALL
+"""
+
+
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_decode(read_binlog_entries(spark, folder))
 
@@ -162,3 +174,8 @@ def order_upsert(spark: SparkSession, folder: str, table_path: str | None = None
     for batch_id, batch in [(0, late), (1, early), (0, late), (2, rows.where(F.lit(False)))]:
         table.write_batch(batch, batch_id)
     return table.read(spark)
+
+
+def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders moving between statuses per commit day."""
+    return orders.order_status_flow(read_binlog_entries(spark, folder))

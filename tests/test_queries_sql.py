@@ -40,6 +40,7 @@ CASES = [
     (orders.order_amount_total, orders.ORDER_AMOUNT_TOTAL_SQL, ()),
     (orders.order_amount_by_hour, orders.ORDER_AMOUNT_BY_HOUR_SQL, ()),
     (orders.order_amount_by_date, orders.ORDER_AMOUNT_BY_DATE_SQL, ()),
+    (orders.order_status_flow, orders.ORDER_STATUS_FLOW_SQL, ()),
     (alerts.event_sliding_window, alerts.EVENT_SLIDING_WINDOW_SQL, ()),
     (alerts.device_window_profile, alerts.DEVICE_WINDOW_PROFILE_SQL, ()),
     (alerts.coupon_alerts, alerts.COUPON_ALERTS_SQL, ()),
