@@ -110,13 +110,19 @@ def _day_vector(values: Column) -> Column:
         F.element_at(values, F.lpad(h.cast("string"), 2, "0")), F.lit(0.0)))
 
 
-def dashboard_snapshot(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
-    """One row: the three totals and both 24-hour series of both metrics."""
+def dashboard_snapshot(dau: DataFrame, orders: DataFrame, day: str,
+                       dau_recent: DataFrame | None = None) -> DataFrame:
+    """One row: the three totals and both 24-hour series of both metrics.
+
+    ``dau_recent`` may hold just the DAU rows of ``day`` and the day before,
+    which is all the hourly series read; totals need the history in ``dau``.
+    """
+    recent = dau if dau_recent is None else dau_recent
     totals = realtime_total(dau, orders, day).groupBy().agg(
         *[F.max(F.when(F.col("id") == F.lit(key), F.col("value"))).alias(key) for _, key, _ in TOTAL_ROWS])
-    dmap = realtime_hour_map(dau, orders, "dau", day).select(
+    dmap = realtime_hour_map(recent, orders, "dau", day).select(
         _day_vector(F.col("today")).alias("dau_today"), _day_vector(F.col("yesterday")).alias("dau_yesterday"))
-    amap = realtime_hour_map(dau, orders, "order_amount", day).select(
+    amap = realtime_hour_map(recent, orders, "order_amount", day).select(
         _day_vector(F.col("today")).alias("amount_today"),
         _day_vector(F.col("yesterday")).alias("amount_yesterday"))
     # Each part is one row; one scalar subquery per part places them side by side.

@@ -107,4 +107,5 @@ def realtime_hour_filled(spark: SparkSession, folder: str, metric: str = "dau",
 def dashboard_snapshot(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """The dashboard's refresh: totals and both series of both metrics."""
     reports.parse_day(day)
-    return reports.dashboard_snapshot(_dau(spark, folder, day), stored_orders(spark, folder), day)
+    recent = _dau(spark, folder, day, reports.previous_day(day))
+    return reports.dashboard_snapshot(_dau(spark, folder, day), stored_orders(spark, folder), day, recent)
