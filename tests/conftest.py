@@ -18,12 +18,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    scratch = tempfile.mkdtemp(prefix="shopflow-tests-")
-    extra = {"spark.driver.memory": "8g"}
+    extra = {"spark.driver.memory": "8g", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="shopflow-tests-")}
     session = build_session("local[4]", shuffle_partitions=8, app_name="shopflow-tests", extra=extra)
-    # Tests name their own shared folder only where the cluster names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
