@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.llm import simhash
+from shopflow.llm import quality, simhash, suffixes
 from shopflow.llm.tables import table
 
 
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that read like trusted text of their language, with their rates and limits."""
+    return quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels")).where("kept")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, its text without passages of 50 words or more that occurred before."""
+    return suffixes.without_repeats(table(spark, folder, "documents"), words=50)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, bits=3)
