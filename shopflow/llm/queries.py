@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.llm import quality, simhash, suffixes
+from shopflow.llm import packing, quality, simhash, suffixes, surrogates
 from shopflow.llm.tables import table
 
+# Names the setting that holds the key of the surrogates; without it each run draws its own.
+SURROGATE_KEY = "spark.shopflow.surrogateKey"
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder of public tokenizers that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    return (spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)).encode()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of at most 4096 tokens."""
+    return packing.packed_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=1, capacity=4096)
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, its text with surrogates for personal data and secrets."""
+    return surrogates.without_personal_data(table(spark, folder, "documents"), surrogate_key(spark))
+
 
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that read like trusted text of their language, with their rates and limits."""

@@ -1,7 +1,12 @@
-"""Intermediate tables in the shared folder, and readers of the corpus tables."""
+"""Intermediate tables in the shared folder, and ways to read texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +31,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` and ``text`` (null text as empty), whatever else ``docs`` holds."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
+def text_blocks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes of ``text``; a longer text makes one of its own."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        done = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, done + size)))
+        yield batch.slice(at, stop - at)
+        at = stop
