@@ -25,7 +25,7 @@ SLACK = 8
 FAN_IN = 8
 PIECES = 500_000
 # Bytes of text encoded at once; a longer document counts as one.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "final"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
 import numpy as np
@@ -11,9 +12,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MARK = "\0"
-# A space or line break after a character that is surely no white space: every
-# word-splitting tokenizer starts a new word there.
-BREAK = r"([^\s\v\x1c-\x1f\x85\pZ])([ \n])"
+WHITE = r"\s\v\x1c-\x1f\x85\pZ"
+# Words encoded at once, and words remembered by a process.
+WORDS_AT_ONCE = 10_000
+REMEMBERED = 300_000
 
 
 @cache
@@ -26,20 +28,52 @@ def tokenizer(path: str) -> Tokenizer:
 
 
 def words_of(texts: pa.Array) -> pa.ListArray:
-    """Each text cut before the white space after a word; the parts join to the text."""
-    marked = pc.replace_substring_regex(texts, BREAK, rf"\1{MARK}\2")
+    """Each text cut at every space or line break after a word; the parts join to the text.
+
+    Word-splitting tokenizers start a new word there.  Where white space
+    follows white space they may not, so texts with such runs are cut with a
+    slower pattern that leaves the runs whole.
+    """
+    runs = pc.match_substring_regex(texts, f"[{WHITE}][ \n]")
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", f"{MARK} "), "\n", f"{MARK}\n")
+    if pc.any(runs).as_py():
+        slow = pc.replace_substring_regex(pc.if_else(runs, texts, ""), f"([^{WHITE}])([ \n])", rf"\1{MARK}\2")
+        marked = pc.if_else(runs, slow, marked)
     if pc.any(pc.match_substring(texts, MARK)).as_py():
         return pa.array([[t] if MARK in t else m.split(MARK) for t, m in zip(texts.to_pylist(), marked.to_pylist(), strict=True)])
     return pc.split_pattern(marked, MARK)
 
 
+@cache
+def _memory(path: str) -> dict[str, bytes]:
+    """Ids of words that this process has met repeatedly."""
+    return {}
+
+
+def _encoded(words: pa.DictionaryArray, path: str) -> list[bytes]:
+    """The ids of each word in the dictionary, as unsigned 32-bit integers."""
+    known = _memory(path)
+    texts = words.dictionary.to_pylist()
+    coded = [known.get(text) for text in texts]
+    new = [i for i, ids in enumerate(coded) if ids is None]
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        some = new[at:at + WORDS_AT_ONCE]
+        for i, word in zip(some, tokenizer(path).encode_batch_fast([texts[i] for i in some], add_special_tokens=False), strict=True):
+            coded[i] = array("I", word.ids).tobytes()
+    often = np.bincount(words.indices.to_numpy(), minlength=len(texts))
+    for i in new:
+        if often[i] > 1 and len(known) < REMEMBERED:
+            known[texts[i]] = coded[i]
+    return coded
+
+
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` in a row (unsigned 32-bit), and where each text's end."""
     words = words_of(texts)
     parts = words.flatten().dictionary_encode()
-    coded = [word.ids for word in tokenizer(path).encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)]
-    ends = np.cumsum([0, *map(len, coded)])
-    ids = np.fromiter((i for word in coded for i in word), np.uint32, ends[-1])
+    coded = _encoded(parts, path)
+    ends = np.cumsum([0, *map(len, coded)]) // 4
+    ids = np.frombuffer(b"".join(coded), np.uint32)
     taken = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)).take(parts.indices)
     offsets = taken.offsets.to_numpy()
     return taken.flatten().to_numpy(), offsets[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()] - offsets[0]
