@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -45,33 +46,40 @@ def words_of(texts: pa.Array) -> pa.ListArray:
 
 
 @cache
-def _memory(path: str) -> dict[str, bytes]:
+def _memory(coder: object) -> dict[str, bytes]:
     """Ids of words that this process has met repeatedly."""
     return {}
 
 
-def _encoded(words: pa.DictionaryArray, path: str) -> list[bytes]:
+def library_ids(path: str, texts: list[str]) -> Iterator[bytes]:
+    """The ids that the tokenizer in a file gives to each text."""
+    for at in range(0, len(texts), WORDS_AT_ONCE):
+        for word in tokenizer(path).encode_batch_fast(texts[at:at + WORDS_AT_ONCE], add_special_tokens=False):
+            yield array("I", word.ids).tobytes()
+
+
+def _encoded(words: pa.DictionaryArray, coder: Callable, path: str) -> list[bytes]:
     """The ids of each word in the dictionary, as unsigned 32-bit integers."""
-    known = _memory(path)
+    known = _memory((coder, path))
     texts = words.dictionary.to_pylist()
     coded = [known.get(text) for text in texts]
     new = [i for i, ids in enumerate(coded) if ids is None]
-    for at in range(0, len(new), WORDS_AT_ONCE):
-        some = new[at:at + WORDS_AT_ONCE]
-        for i, word in zip(some, tokenizer(path).encode_batch_fast([texts[i] for i in some], add_special_tokens=False), strict=True):
-            coded[i] = array("I", word.ids).tobytes()
     often = np.bincount(words.indices.to_numpy(), minlength=len(texts))
-    for i in new:
+    for i, ids in zip(new, coder(path, [texts[i] for i in new]), strict=True):
+        coded[i] = ids
         if often[i] > 1 and len(known) < REMEMBERED:
-            known[texts[i]] = coded[i]
+            known[texts[i]] = ids
     return coded
 
 
-def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of ``texts`` in a row (unsigned 32-bit), and where each text's end."""
+def encode(texts: pa.Array, path: str, coder: Callable = library_ids) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts`` in a row (unsigned 32-bit), and where each text's end.
+
+    ``coder`` gives the ids of a list of words by the tokenizer file ``path``.
+    """
     words = words_of(texts)
     parts = words.flatten().dictionary_encode()
-    coded = _encoded(parts, path)
+    coded = _encoded(parts, coder, path)
     ends = np.cumsum([0, *map(len, coded)]) // 4
     ids = np.frombuffer(b"".join(coded), np.uint32)
     taken = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)).take(parts.indices)
