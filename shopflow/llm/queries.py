@@ -6,9 +6,11 @@ import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopflow.llm import packing, quality, simhash, suffixes, surrogates
+from shopflow.llm import codes, context_tree, merges, packing, postings, quality, simhash, suffixes, surrogates, token_files
 from shopflow.llm.tables import table
+from shopflow.session import job_folder
 
 # Names the setting that holds the key of the surrogates; without it each run draws its own.
 SURROGATE_KEY = "spark.shopflow.surrogateKey"
@@ -28,21 +30,49 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=1, capacity=4096)
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids as token files, and describe what they read back."""
+    files = job_folder(spark, "tokens")
+    token_files.write_tokens(table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end=0)
+    return token_files.read_tokens(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, its text with surrogates for personal data and secrets."""
     return surrogates.without_personal_data(table(spark, folder, "documents"), surrogate_key(spark))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a context-tree model of nine in ten of them."""
+    return context_tree.scores(table(spark, folder, "documents"))
+
+
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that read like trusted text of their language, with their rates and limits."""
     return quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels")).where("kept")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return postings.nearest(table(spark, folder, "embeddings"), every=20, count=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.93 or more."""
+    return codes.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, its text without passages of 50 words or more that occurred before."""
     return suffixes.without_repeats(table(spark, folder, "documents"), words=50)
 
 
+def round_trip_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by merge replay, decode it again, and give hashes of both."""
+    return merges.round_trip(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, bits=3)
