@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from shopflow.llm.tables import text_blocks, texts_of
 from shopflow.llm.tokens import encode, tokenizer
 
-# Documents the dictionary is trained on, the ids taken of each, and its size.
+# Documents the dictionary is trained on, the characters taken of each, and its size.
 SAMPLES = 2_000
-SAMPLE_IDS = 2_000
+SAMPLE_CHARACTERS = 4_000
 DICTIONARY_BYTES = 64 << 10
 # Text in one row of blocks; a longer document has a row of its own.
 BLOCK_BYTES = 12 << 20
@@ -52,11 +52,11 @@ def train_dictionary(docs: DataFrame, path: str, end: int) -> bytes:
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, BLOCK_BYTES):
-                ids = [raw[:SAMPLE_IDS * _width(path)] for raw in _serialized(block, path, end)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(_serialized(block, path, end), pa.binary())], ["ids"])
 
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLES).select(F.col("doc_id").alias("chosen"))
-    some = texts_of(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"), "left_semi")
+    some = texts_of(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"), "left_semi").select(
+        "doc_id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
     samples = [bytes(row.ids) for row in some.mapInArrow(sampled, "ids binary").limit(SAMPLES).collect()]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 8), samples).as_bytes()
@@ -72,7 +72,7 @@ def write_tokens(docs: DataFrame, folder: str, path: str, end: int) -> None:
     spark.createDataFrame([(name, bytearray(shared))], "dictionary string, bytes binary").coalesce(1).write.parquet(f"{folder}/dictionary")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared) if shared else None,
+        coder = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(shared) if shared else None,
                                          write_content_size=True, write_checksum=False)
         number, width = 0, _width(path)
         for batch in batches:
