@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from shopflow.functions.json import (
+    allow_repeated_keys,
     is_json_object, json_text_field, parse_object, stamp_object, after_image_value,
     image_to_json,
 )

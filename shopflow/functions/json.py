@@ -2,30 +2,36 @@
 
 Each message is parsed once into a VARIANT with ``try_parse_json``; the
 fields are then read from the variant.  ``try_parse_json`` is strict: it
-rejects truncated text, single quotes, NaN and duplicate keys and yields
-NULL instead of failing the task, so undecodable messages become rejects
-rather than job failures.
+rejects truncated text, single quotes and NaN and yields NULL instead of
+failing the task, so undecodable messages become rejects rather than job
+failures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The four white-space characters JSON allows around a value.
-JSON_WHITESPACE = " \t\r\n"
+# Stands behind a message while it is parsed, to tell where the message ended.
+END_MARK = "end of message"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse, the last value counting, as JSON permits."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
 
-    The parser ignores text after the first value, so the trimmed text must
-    also end with the closing brace of that object.
+    The parser ignores text after the first value, so the message is parsed as
+    the first item of an array whose second is a mark: any text after the
+    object breaks the array or comes before the mark.
     """
-    v = F.try_parse_json(text)
-    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    is_obj = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(v.isNotNull() & is_obj, v)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    alone = F.try_variant_get(pair, "$[1]", "string") == F.lit(END_MARK)
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def is_json_object(text: Column) -> Column:

@@ -109,7 +109,8 @@ def dau_retention(dau: DataFrame, days: int = 7) -> DataFrame:
 
     A device's cohort is its first date in the table.  The DAU table holds
     one row per device and day, so the join of rows with first dates is on
-    ``mid`` with at most one row per device per day on either side.
+    ``mid`` with at most one row per device per day on either side.  Days
+    after the last one in the table have no rows: nothing is known of them.
     """
     firsts = first_dates(dau)
     cohort = firsts.groupBy(F.col("first_date").alias("cohort_date")).agg(F.count(F.lit(1)).alias("new_mid"))
@@ -120,6 +121,9 @@ def dau_retention(dau: DataFrame, days: int = 7) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("returned")))
     offsets = cohort.select("cohort_date", "new_mid",
                             F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_offset"))
+    last = dau.agg(F.max(F.to_date("log_date")).alias("last_date"))
+    offsets = (offsets.crossJoin(F.broadcast(last))
+               .where(F.date_add(F.to_date("cohort_date"), F.col("day_offset")) <= F.col("last_date")).drop("last_date"))
     out = offsets.join(back, ["cohort_date", "day_offset"], "left")
     return out.select("cohort_date", F.col("day_offset").cast("int").alias("day_offset"), "new_mid",
                       F.coalesce("returned", F.lit(0)).cast("long").alias("returned"),

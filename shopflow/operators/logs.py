@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions import json_text_field, parse_object, stamp_object
+from shopflow.functions import allow_repeated_keys, json_text_field, parse_object, stamp_object
 from shopflow.functions.time import local_date_hour
 from shopflow.schemas import EVENT_FIELDS, STARTUP_FIELDS
 
@@ -22,6 +22,7 @@ EVENT_TOPIC = "event"
 
 def with_parsed(uploads: DataFrame) -> DataFrame:
     """Add ``obj``: the message as a VARIANT object, NULL when undecodable."""
+    allow_repeated_keys(uploads.sparkSession)
     return uploads.withColumn("obj", parse_object(F.col("log_string")))
 
 

@@ -29,7 +29,9 @@ HOURLY_METRICS = ("dau", "order_amount")
 def parse_day(day: str) -> dt.date:
     """The date ``yyyy-MM-dd``; raises ``ValueError`` when it does not parse."""
     try:
-        return dt.date.fromisoformat(day)
+        if len(day) != len("yyyy-MM-dd"):  # other ISO forms match no stored date
+            raise ValueError(day)
+        return dt.datetime.strptime(day, "%Y-%m-%d").date()
     except (TypeError, ValueError) as exc:
         raise ValueError(f"not a yyyy-MM-dd date: {day!r}") from exc
 

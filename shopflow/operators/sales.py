@@ -22,9 +22,9 @@ GENDERS = ["M", "F"]
 
 
 def full_years(birthday: Column, on: Column) -> Column:
-    """Whole years from ``birthday`` to ``on``; NULL when birthday isn't yyyy-MM-dd."""
+    """Whole years from ``birthday`` to ``on``; NULL when either isn't yyyy-MM-dd."""
     b = F.when(birthday.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(birthday, "yyyy-MM-dd"))
-    d = F.to_date(on)
+    d = F.try_to_date(on, "yyyy-MM-dd")
     before_anniversary = (F.month(d) < F.month(b)) | ((F.month(d) == F.month(b)) & (F.dayofmonth(d) < F.dayofmonth(b)))
     return (F.year(d) - F.year(b) - F.when(before_anniversary, 1).otherwise(0)).cast("int")
 

@@ -69,6 +69,7 @@ SELECT c.cohort_date, CAST(o.range AS INTEGER) AS day_offset, c.new_mid,
        coalesce(b.returned, 0) AS returned, coalesce(b.returned, 0) / c.new_mid AS share
 FROM cohorts c CROSS JOIN range(1, 8) o
 LEFT JOIN back b ON b.cohort_date = c.cohort_date AND b.day_offset = o.range
+WHERE CAST(c.cohort_date AS DATE) + CAST(o.range AS INTEGER) <= (SELECT max(CAST(log_date AS DATE)) FROM dau)
 """
 
 DAU_UNSEEN_DEVICES_SQL = STARTUPS_CTE + """,

@@ -122,13 +122,14 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = 10_000)
 
 
 def write_archive(rows: DataFrame, archive: str) -> None:
-    """Write stamped lines as text, one folder per ``log_date``.
+    """Write stamped lines as text, one folder per ``log_date`` with one per batch in it.
 
-    Each day's folder is replaced as a whole (dynamic partition overwrite),
-    so writing the same messages again leaves the archive unchanged.
+    The batch folder is named for the messages in it, so another batch of the
+    same day adds to the archive, and the same one again changes nothing.
     """
-    (rows.select(F.col("line").alias("value"), "log_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").text(archive))
+    count, ids = rows.agg(F.count("*"), F.sum(F.xxhash64("upload_id").cast("decimal(38,0)"))).first()
+    (rows.select(F.col("line").alias("value"), "log_date", F.lit(f"{count}-{ids}").alias("batch")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch").text(archive))
 
 
 def log_archive(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:

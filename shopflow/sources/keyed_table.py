@@ -11,6 +11,10 @@ one row per key, chosen by the table's order columns.  This makes writes
   batch arrived first;
 * prunable: the date partition stays the top folder, so a one-day read
   only lists and scans that day.
+
+A full rebuild starts a new generation of the table: its label and those of
+later batches begin with the generation's number, and readers ignore the
+rows of earlier generations.
 """
 
 from __future__ import annotations
@@ -23,8 +27,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch"
-# Label of the folder a full rebuild writes, distinct from stream batch labels.
-BACKFILL_LABEL = "backfill"
 
 
 def batch_label(batch_id: int) -> str:
@@ -57,6 +59,19 @@ class KeyedTable:
     visible: tuple[str, ...]
     deleted: str | None = None
 
+    # -- generations -------------------------------------------------------
+    def _generation(self, spark: SparkSession) -> int:
+        """How many full rebuilds the table has had."""
+        try:
+            label = self._all(spark).agg(F.max(BATCH_COLUMN)).first()[0]
+        except AnalysisException:  # nothing written yet
+            return 0
+        return int(label.split("-")[0]) if label else 0
+
+    def label(self, spark: SparkSession, batch_id: int) -> str:
+        """Folder label of a micro-batch in the table's present generation."""
+        return f"{self._generation(spark):06d}-{batch_label(batch_id)}"
+
     # -- writing -----------------------------------------------------------
     def _stored(self, rows: DataFrame, label: str) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields
@@ -73,18 +88,21 @@ class KeyedTable:
         """Upsert one micro-batch; returns False when the batch was empty."""
         if rows.isEmpty():
             return False
-        self._write(rows, batch_label(batch_id))
+        self._write(rows, self.label(rows.sparkSession, batch_id))
         return True
 
     def write_backfill(self, rows: DataFrame) -> None:
-        """Write the rows of a full rebuild under the backfill label."""
-        self._write(rows, BACKFILL_LABEL)
+        """Replace what readers see by the rows of a full rebuild."""
+        self._write(rows, f"{self._generation(rows.sparkSession) + 1:06d}-{batch_label(0)}")
 
     # -- reading -----------------------------------------------------------
-    def _raw(self, spark: SparkSession) -> DataFrame:
+    def _all(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
         return spark.read.schema(full).parquet(self.path)
 
+    def _raw(self, spark: SparkSession) -> DataFrame:
+        return self._all(spark).where(F.col(BATCH_COLUMN) >= F.lit(f"{self._generation(spark):06d}"))
+
     def _rank(self) -> list[Column]:
         return [F.col(c).desc() if self.keep_last else F.col(c).asc() for c in self.order]
 

@@ -26,17 +26,19 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("row_index", T.IntegerType()),
     T.StructField("timestamp_ms", T.LongType()),
     T.StructField("value", T.StringType()),
+    T.StructField("event_type", T.StringType()),
     T.StructField(TOPIC_COLUMN, T.StringType()),
 ])
 
 
-def topic_records(df: DataFrame, topic, offset, value, timestamp_ms, row_index=None) -> DataFrame:
+def topic_records(df: DataFrame, topic, offset, value, timestamp_ms, row_index=None, event_type=None) -> DataFrame:
     """Shape rows as topic records."""
     return df.select(
         offset.cast("long").alias("offset"),
         (row_index if row_index is not None else F.lit(0)).cast("int").alias("row_index"),
         timestamp_ms.cast("long").alias("timestamp_ms"),
         value.cast("string").alias("value"),
+        (event_type if event_type is not None else F.lit(None)).cast("string").alias("event_type"),
         topic.alias(TOPIC_COLUMN))
 
 

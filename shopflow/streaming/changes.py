@@ -1,7 +1,7 @@
 """Change-capture relay: shop changes to the order, order-detail and user topics.
 
 Reads binlog entries as a stream, drops redelivered entries (same
-``entry_id``, remembered for ``lateness`` of commit time), keeps order
+``entry_id``, however late they come), keeps order
 inserts, order-line inserts and user inserts/updates of the shop
 database, and publishes one JSON message per changed row through a file
 sink.  The checkpoint records the last committed input files, so a
@@ -30,8 +30,6 @@ RELAYS = [
     (USER_TOPIC, "user_info", ["INSERT", "UPDATE"]),
 ]
 
-DEFAULT_LATENESS = "1 hour"
-
 
 def relay_records(entries: DataFrame, database: str = "shop") -> DataFrame:
     """Topic records for every relayed change row, in one pass over the entries."""
@@ -42,15 +40,16 @@ def relay_records(entries: DataFrame, database: str = "shop") -> DataFrame:
     picked = (entries.where((F.col("db_name") == F.lit(database)) & (F.col("entry_type") == F.lit(ROW_DATA)))
               .withColumn("topic", topic).where(F.col("topic").isNotNull()))
     rows = picked.select("topic", "entry_id", "execute_ms",
-                         F.posexplode("row_changes").alias("pos", "change"))
+                         "event_type", F.posexplode("row_changes").alias("pos", "change"))
     return topic_records(rows, F.col("topic"), F.col("entry_id"), image_to_json(F.col("change.after")),
-                         F.col("execute_ms"), F.col("pos") + 1)
+                         F.col("execute_ms"), F.col("pos") + 1, F.col("event_type"))
+
 
+def start_change_relay(entries: DataFrame, topics: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Start the relay over a stream of binlog entries.
 
-def start_change_relay(entries: DataFrame, topics: str, checkpoint: str, trigger: Trigger = Trigger(),
-                       lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Start the relay over a stream of binlog entries."""
-    timed = entries.withColumn("committed_at", F.timestamp_millis(F.col("execute_ms")))
-    unique = (timed.withWatermark("committed_at", lateness)
-              .dropDuplicatesWithinWatermark(["entry_id"]).drop("committed_at"))
-    return trigger.apply(publish(relay_records(unique), topics, checkpoint)).start()
+    The ids of relayed entries are remembered for good, on disk in the state
+    store, so that a late entry is never lost and a late copy never repeated.
+    """
+    relayed = relay_records(entries).dropDuplicates(["offset", "row_index"])
+    return trigger.apply(publish(relayed, topics, checkpoint)).start()
