@@ -12,7 +12,6 @@ Two plans compute the alerts:
 
 * ``coupon_alerts``/``alert_per_minute`` follow the rule literally: place
   every event in its 60 windows and build the full profile per window.
-  This is the plan a streaming job keeps in its state store.
 * ``alert_backfill`` first decides which windows alert from 5-second
   panes holding at most three accounts each, keeps the last alerting
   window per device and minute, and only then gathers the events of
@@ -217,17 +216,23 @@ def coupon_alerts_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) ->
     return prof.select("mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
 
 
-def alert_backfill(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def alert_backfill(events: DataFrame, rule: AlertRule = DEFAULT_RULE, after_ms: int | None = None,
+                   until_ms: int | None = None) -> DataFrame:
     """All alerts, one per device and minute, equal to ``alert_per_minute``.
 
-    1. alerting windows from bounded pane summaries (``alert_windows``);
+    1. alerting windows from bounded pane summaries (``alert_windows``), of
+       those ending after ``after_ms`` and up to ``until_ms`` where given;
     2. the latest alerting window per device and minute;
     3. full profiles of just those windows.
     """
+    def in_range(end: str) -> Column:
+        later = F.lit(True) if after_ms is None else F.col(end) > F.lit(after_ms)
+        return later if until_ms is None else later & (F.col(end) <= F.lit(until_ms))
+
     if rule.window_ms % rule.slide_ms:
-        return alert_per_minute(coupon_alerts(events, rule))
+        return alert_per_minute(coupon_alerts(events, rule).where(in_range("ts")))
     minute = F.floor(F.col("window_end") / F.lit(60_000))
-    kept = (alert_windows(events, rule).groupBy("mid", minute.alias("minute"))
+    kept = (alert_windows(events, rule).where(in_range("window_end")).groupBy("mid", minute.alias("minute"))
             .agg(F.max("window_end").alias("window_end")))
     prof = _profiles_of(kept, events, rule)
     return prof.select(alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid",

@@ -1,25 +1,25 @@
 """Alert job: coupon-abuse alerts over sliding windows of the event topic.
 
-Events are windowed by event time (``ts``, the collector's receive time)
-with a watermark.  The state store keeps only what decides the rule per
-device window (capped coupon accounts and a click flag); the output mode
-is append, so a window is emitted once, when the watermark passes its end,
-and a click arriving late still vetoes it.  The watermark delay must
-exceed the latest an event can arrive (three hours here); events later
-than that are dropped and counted in the query progress
-(``numRowsDroppedByWatermark``, see ``dropped_late_rows``).  Each emitted
-batch keeps the last alerting window per device and minute, profiles just
-those windows from the topic's events, and upserts them by ``alert_id``;
-the latest window end wins, across batches too.
-
-Append mode holds the last ``delay`` of windows until newer events move
-the watermark.  When a bounded replay has ended, ``drain`` decides those
-remaining windows in one batch over the topic's events.
+The job reads the event topic as a stream.  Each micro-batch moves the
+watermark to its latest event time less ``delay``, and the windows the
+watermark has passed are judged from the topic's own events.  The collector
+publishes each of its batches whole, so all that arrived with or before the
+micro-batch counts, however the topic's files are split into micro-batches,
+and a click arriving late still vetoes an alert.  ``delay`` must exceed the
+latest an event can arrive (three hours here).  Judged windows are final;
+events that came after that are counted, one row per micro-batch, in a small
+progress table.  It also keeps the watermark, so the job holds no other state.
+
+Per device and minute the last alerting window is kept, profiled and
+upserted by ``alert_id``; the latest window end wins, across batches too.
+
+The last ``delay`` of windows stays open until newer events move the
+watermark.  When a bounded replay has ended, ``drain`` judges them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +31,23 @@ from shopflow.operators.logs import EVENT_TOPIC, keep_where, with_parsed
 from shopflow.plans.alerts import alert_rows
 from shopflow.plans.tables import alert_table
 from shopflow.schemas import EVENT_FIELDS
-from shopflow.sources.keyed_table import KeyedTable
+from shopflow.sources.keyed_table import KeyedTable, batch_label
 from shopflow.sources.topics import read_topic, subscribe
 from shopflow.streaming.common import Trigger, write_quarantine
 
-DEFAULT_DELAY = "3 hours 30 minutes"
+DEFAULT_DELAY_MS = 210 * 60_000
 DRAIN_BATCH_ID = 10**11
+PROGRESS = "batch_id long, watermark_ms long, last_offset long, late_events long"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What a micro-batch left: windows judged up to where, last event seen, events too late."""
+
+    batch_id: int = -1
+    watermark_ms: int = 0
+    last_offset: int = -1
+    late_events: int = 0
 
 
 def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,111 +63,82 @@ def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, rejects
 
 
-def final_window_decisions(events: DataFrame, delay: str, rule: alerts.AlertRule) -> DataFrame:
-    """Per device window, once final: distinct coupon accounts (capped) and clicked.
+def write_progress(spark: SparkSession, folder: str, progress: Progress) -> None:
+    """Record a micro-batch's progress; a replay rewrites it."""
+    row = (progress.batch_id, progress.watermark_ms, progress.last_offset, progress.late_events)
+    (spark.createDataFrame([row], PROGRESS).coalesce(1).write.mode("overwrite")
+     .parquet(f"{folder}/batch={batch_label(progress.batch_id)}"))
+
+
+def read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Progress per micro-batch, with the number of events that came too late."""
+    return spark.read.schema(PROGRESS).parquet(folder).select("batch_id", "watermark_ms", "last_offset", "late_events")
 
-    Two chained stateful aggregations keep only what the rule needs.  Events
-    that are neither coupon claims nor item clicks cannot make or veto an
-    alert and are left out.  Each 5-second pane keeps its three smallest
-    coupon accounts and a click flag; each final pane is placed (by its
-    ``window_time``) in the 60 windows holding it.  State per window is thus
-    at most 180 short strings, however busy the device.
-    """
-    k = rule.min_accounts
-    coupon = F.col("evid") == F.lit(rule.coupon_action)
-    click = F.col("evid") == F.lit(rule.click_action)
-    timed = (events.where(F.col("mid").isNotNull() & (coupon | click))
-             .withColumn("event_time", alerts.event_time(F.col("ts"))))
-    panes = (timed.withWatermark("event_time", delay)
-             .groupBy("mid", F.window("event_time", f"{rule.slide_ms} milliseconds").alias("pane"))
-             .agg(F.slice(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))), 1, k).alias("accts"),
-                  F.bool_or(click).alias("clicked")))
-    w = F.window(F.window_time(F.col("pane")), f"{rule.window_ms} milliseconds", f"{rule.slide_ms} milliseconds")
-    decisions = panes.groupBy("mid", w.alias("window")).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("accts")))).alias("n_accts"),
-        F.bool_or("clicked").alias("clicked"))
-    return decisions.select("mid", F.unix_millis(F.col("window.end")).alias("window_end"), "n_accts", "clicked")
-
-
-def topic_events_between(spark: SparkSession, topics: str, start_ms, end_ms) -> DataFrame:
-    """Decoded events of the event topic received in ``[start_ms, end_ms)``.
-
-    The range is a plain predicate on the records' timestamp, which the
-    Parquet reader checks against row-group statistics.
-    """
-    recs = read_topic(spark, topics, EVENT_TOPIC).where(
-        (F.col("timestamp_ms") >= start_ms) & (F.col("timestamp_ms") < end_ms))
-    return decode_event_records(recs)[0]
 
+def progress_after(spark: SparkSession, folder: str, batch_id: int) -> Progress:
+    """The progress that micro-batch ``batch_id`` left; none before the first."""
+    if batch_id < 0:
+        return Progress()
+    return Progress(*spark.read.schema(PROGRESS).parquet(f"{folder}/batch={batch_label(batch_id)}").first())
 
-def alert_batch_writer(table: KeyedTable, topics: str, rule: alerts.AlertRule):
-    """The ``foreachBatch`` function: rule, per-minute choice, profiles, keyed upsert.
 
-    Only alerting windows are profiled, from the topic's events in the time
-    span those windows cover.
+def judge(records: DataFrame, table: KeyedTable, batch_id: int, after_ms: int, until_ms: int | None,
+          rule: alerts.AlertRule) -> None:
+    """Upsert the alerts of windows ending after ``after_ms`` and up to ``until_ms``.
+
+    The range of events is a plain predicate on the records' timestamp, which
+    the Parquet reader checks against row-group statistics.
     """
+    records = records.where(F.col("timestamp_ms") >= F.lit(after_ms - rule.window_ms))
+    if until_ms is not None:
+        records = records.where(F.col("timestamp_ms") < F.lit(until_ms))
+    events = decode_event_records(records)[0].persist()
+    found = alert_rows(alerts.alert_backfill(events, rule, after_ms, until_ms)).persist()
+    try:
+        table.write_batch(found, batch_id)
+    finally:
+        found.unpersist()
+        events.unpersist()
+
+
+def alert_batch_writer(table: KeyedTable, topics: str, progress: str, delay_ms: int, rule: alerts.AlertRule):
+    """The ``foreachBatch`` function: move the watermark, judge what it passed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        alerting = batch.where((F.col("n_accts") >= F.lit(rule.min_accounts)) & ~F.col("clicked"))
-        minute = F.floor(F.col("window_end") / F.lit(60_000))
-        kept = (alerting.groupBy("mid", minute.alias("minute"))
-                .agg(F.max("window_end").alias("window_end"))).persist()
-        try:
-            span = kept.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
-            if span.lo is None:
-                return
-            events = topic_events_between(batch.sparkSession, topics, span.lo - rule.window_ms, span.hi)
-            prof = alerts._profiles_of(kept, events, rule)
-            found = prof.select(alerts.alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid",
-                                "uids", "item_ids", "events", F.col("window_end").alias("ts"))
-            table.write_batch(alert_rows(found), batch_id)
-        finally:
-            kept.unpersist()
+        spark = batch.sparkSession
+        before = progress_after(spark, progress, batch_id - 1)
+        latest = batch.agg(F.max("timestamp_ms")).first()[0] or 0
+        mark = max(before.watermark_ms, (latest - delay_ms) // rule.slide_ms * rule.slide_ms)
+        records = read_topic(spark, topics, EVENT_TOPIC)
+        new = records.where(F.col("offset") > F.lit(before.last_offset)).agg(
+            F.max("offset").alias("last"), F.count_if(F.col("timestamp_ms") < F.lit(before.watermark_ms)).alias("late")).first()
+        if mark > before.watermark_ms:
+            judge(records, table, batch_id, before.watermark_ms, mark, rule)
+        last = before.last_offset if new.last is None else new.last
+        write_progress(spark, progress, Progress(batch_id, mark, last, new.late))
 
     return write
 
 
-def start_alert_stream(spark: SparkSession, topics: str, table_path: str, quarantine: str, checkpoint: str,
-                       trigger: Trigger = Trigger(), delay: str = DEFAULT_DELAY,
+def start_alert_stream(spark: SparkSession, topics: str, table_path: str, quarantine: str, progress: str,
+                       checkpoint: str, trigger: Trigger = Trigger(), delay_ms: int = DEFAULT_DELAY_MS,
                        rule: alerts.AlertRule = alerts.DEFAULT_RULE,
                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the alert job and its quarantine over the event topic."""
     records = subscribe(spark, topics, EVENT_TOPIC, max_files_per_trigger)
-    events, rejects = decode_event_records(records)
     main = trigger.apply(
-        final_window_decisions(events, delay, rule).writeStream.outputMode("append")
-        .foreachBatch(alert_batch_writer(alert_table(table_path), topics, rule))
+        records.writeStream
+        .foreachBatch(alert_batch_writer(alert_table(table_path), topics, progress, delay_ms, rule))
         .option("checkpointLocation", f"{checkpoint}/alerts")).start()
     bad = trigger.apply(
-        rejects.writeStream.foreachBatch(lambda df, i: write_quarantine(df, quarantine, i))
+        decode_event_records(records)[1].writeStream
+        .foreachBatch(lambda df, i: write_quarantine(df, quarantine, i))
         .option("checkpointLocation", f"{checkpoint}/quarantine")).start()
     return [main, bad]
 
 
-def final_watermark_ms(query: StreamingQuery) -> int | None:
-    """The query's event-time watermark after its last batch, epoch milliseconds."""
-    last = query.lastProgress
-    if not last:
-        return None
-    mark = (last.get("eventTime", {}) if isinstance(last, dict) else last.eventTime).get("watermark")
-    if not mark:
-        return None
-    return int(dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
-
-
-def drain(spark: SparkSession, topics: str, table_path: str, watermark_ms: int | None,
+def drain(spark: SparkSession, topics: str, table_path: str, progress: str,
           rule: alerts.AlertRule = alerts.DEFAULT_RULE) -> None:
-    """Decide, once input has ended, the windows the stream still holds open.
-
-    Windows ending before the watermark were already emitted and are final.
-    The rest (from the watermark on, so none is missed at the boundary;
-    judging a final window again writes the same alert) are computed in one batch from the topic's events that
-    can fall in them, and upserted like a stream batch.
-    """
-    events, _ = decode_event_records(read_topic(spark, topics, EVENT_TOPIC))
-    if watermark_ms is not None:
-        events = events.where(F.col("ts") >= F.lit(watermark_ms - rule.window_ms))
-    found = alerts.coupon_alerts_by_panes(events, rule)
-    if watermark_ms is not None:
-        found = found.where(F.col("ts") >= F.lit(watermark_ms))
-    alert_table(table_path).write_batch(alert_rows(alerts.alert_per_minute(found)), DRAIN_BATCH_ID)
+    """Judge, once input has ended, the windows that the job still holds open."""
+    mark = read_progress(spark, progress).agg(F.max("watermark_ms")).first()[0] or 0
+    judge(read_topic(spark, topics, EVENT_TOPIC), alert_table(table_path), DRAIN_BATCH_ID, mark, None, rule)
