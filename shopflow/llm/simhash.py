@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -60,12 +59,12 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``(doc_id, fingerprint)`` of every document, the fingerprint as a signed long."""
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            prints = np.array([fingerprint(text, shingle) for text in frame["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": prints.view(np.int64)})
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = np.array([fingerprint(text.as_py(), shingle) for text in batch["text"]], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return texts_of(docs).mapInPandas(batches, "doc_id long, fingerprint long")
+    return texts_of(docs).mapInArrow(printed, "doc_id long, fingerprint long")
 
 
 def _gray_rank(codes: np.ndarray) -> np.ndarray:

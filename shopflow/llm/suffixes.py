@@ -24,6 +24,8 @@ from shopflow.llm.tables import texts_of
 ANCHOR = 10
 # Bytes of text worked on at once in a task; a longer document counts as one.
 BLOCK_BYTES = 8 << 20
+# Bytes whose words are hashed at once, since each takes many times its size then.
+HASHED_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 RUNS = "key long, doc_id long, start long, windows int, hashes binary"
@@ -51,6 +53,17 @@ def range_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.
     return _mixed((total[stop] - total[start]) * _powers(pow(BASE, -1, 1 << 64), len(values))[start])
 
 
+def _word_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of the words of a text, a stretch of it at a time."""
+    parts, at = [], 0
+    while at < len(start):
+        first = start[at]
+        to = max(at + 1, int(np.searchsorted(stop, first + HASHED_BYTES, "right")))
+        parts.append(range_hashes(data[first:stop[to - 1]], start[at:to] - first, stop[at:to] - first))
+        at = to
+    return np.concatenate(parts)
+
+
 def _least(x: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbours."""
     span = 1
@@ -81,7 +94,7 @@ def _runs(ids: np.ndarray, texts: list[bytes], words: int) -> pa.RecordBatch | N
         return None
     ends = np.cumsum([len(text) + 1 for text in texts])
     owner = np.searchsorted(ends, start, "right")
-    word = range_hashes(data, start, stop)
+    word = _word_hashes(data, start, stop)
     at = np.arange(len(word) - ANCHOR + 1)
     anchor = _least(range_hashes(word, at, at + ANCHOR), words - ANCHOR + 1)
     at = np.arange(count)

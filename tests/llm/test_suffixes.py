@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from shopflow.llm import suffixes
@@ -56,3 +57,11 @@ def test_odd_rows(spark):
     assert out.columns == ["doc_id", "text", "spans", "start"]
     assert sorted(map(tuple, out.collect()), key=str) == sorted(rows[:-1] + [(4, "", "b", 2)], key=str)
     assert without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_hash_alike_in_any_stretch(monkeypatch):
+    data = np.frombuffer(b" a bb  a a-word-longer-than-a-stretch bb a\nbb", np.uint8)
+    bounds = suffixes.word_bounds(data)
+    whole = suffixes.range_hashes(data, *bounds)
+    monkeypatch.setattr(suffixes, "HASHED_BYTES", 5)
+    assert suffixes._word_hashes(data, *bounds).tolist() == whole.tolist()
