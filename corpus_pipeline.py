@@ -14,6 +14,9 @@ from shopflow.llm import packing, quality, simhash, suffixes, surrogates
 from shopflow.llm.queries import surrogate_key, tokenizer_file
 from shopflow.llm.tables import stored, table
 
+# Bytes of text encoded at once when packing; executors still hold memory of the stages before.
+PACKED_BYTES = 4 << 20
+
 
 def _measured(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` as long as the text is now."""
@@ -44,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens of the documents into sequences of at most 4096."""
-    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"), end=1, capacity=4096)
+    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"), end=1, capacity=4096, block_bytes=PACKED_BYTES)
 
 
 STAGES = [

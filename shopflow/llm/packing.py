@@ -53,11 +53,11 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pieces_of(tokenizer: str, end: int, capacity: int):
+def pieces_of(tokenizer: str, end: int, capacity: int, block_bytes: int = BLOCK_BYTES):
     """Task side: the pieces of each document's ids, ``end`` added."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, BLOCK_BYTES):
+            for block in text_blocks(batch, block_bytes):
                 ids, ends = encode(block["text"], tokenizer)
                 rows, last = [], 0
                 for doc, stop in zip(block["doc_id"].to_pylist(), ends.tolist(), strict=True):
@@ -119,11 +119,13 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return whole.drop("final")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int = 4096) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int = 4096,
+                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Tokenize ``docs``, close each with the id ``end`` and pack them.
 
     Only documents over ``capacity`` tokens are cut, into pieces of that size
     and a rest.  A piece has its number, the tokens before it, its length and
     the CRC-32 of its ids.  Null and empty texts hold the end id alone.
+    ``block_bytes`` of text are encoded at once: fewer take less memory and more time.
     """
-    return pack(texts_of(docs).mapInArrow(pieces_of(tokenizer, end, capacity), PIECE), capacity)
+    return pack(texts_of(docs).mapInArrow(pieces_of(tokenizer, end, capacity, block_bytes), PIECE), capacity)

@@ -31,7 +31,7 @@ from shopflow.llm.tables import stored, texts_of
 FAN_OUT = 16
 SEED = 42
 # Shingles whose bits are counted at once, and node pairs compared at once.
-SHINGLES_AT_ONCE = 1 << 18
+SHINGLES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 21
 # Fingerprints of one pattern searched in one task; more are split into blocks.
 BLOCK = 20_000
@@ -46,15 +46,15 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     words = text.encode().lower().split()
     if not words:
         return 0
-    form = b" ".join([b"%b"] * shingle)
-    runs = zip(*(words[i:] for i in range(shingle)), strict=False) if len(words) >= shingle else None
-    hashes = [xxhash.xxh64_intdigest(form % run, SEED) for run in runs] if runs else [
-        xxhash.xxh64_intdigest(b" ".join(words), SEED)]
+    form = b" ".join([b"%b"] * min(shingle, len(words)))
+    count = max(1, len(words) - shingle + 1)
     ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), SHINGLES_AT_ONCE):
-        part = np.array(hashes[at:at + SHINGLES_AT_ONCE], ">u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
+    for at in range(0, count, SHINGLES_AT_ONCE):
+        part = words[at:min(at + SHINGLES_AT_ONCE, count) + shingle - 1]
+        runs = zip(*(part[i:] for i in range(min(shingle, len(words)))), strict=False)
+        hashes = np.array([xxhash.xxh64_intdigest(form % run, SEED) for run in runs], ">u8")
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:

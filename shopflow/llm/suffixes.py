@@ -23,9 +23,9 @@ from shopflow.llm.tables import texts_of
 # Words hashed to choose a suffix position.
 ANCHOR = 10
 # Bytes of text worked on at once in a task; a longer document counts as one.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 # Bytes whose words are hashed at once, since each takes many times its size then.
-HASHED_BYTES = 1 << 20
+HASHED_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 RUNS = "key long, doc_id long, start long, windows int, hashes binary"
