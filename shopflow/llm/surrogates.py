@@ -45,10 +45,10 @@ NAME = rf"(?=[A-ZÀ-ÞА-Я]){WORD}+(?:-{WORD}+)?"
 ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))",
-    r"(?P<number>(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)[ .-]?)?\d{2,}(?:[ .-]\d{2,})*(?!\w))",
+    r"(?P<number>(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)[ .-]?)?(?:\d[ .-])?\d{2,}(?:[ .-](?:\d[ .-])?\d{2,})*(?!\w))",
     r"(?P<credential>(?:AKIA|ASIA)[A-Z0-9]{16}\b)",
     r"(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)",
-    r"(?i:api[_-]?key|secret|token|password|passwd)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/.-]{8,})",
+    r"(?:[\w.-]*[_.-])?(?i:api[_-]?key|secret|token|password|passwd)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/.-]{8,})",
     rf"(?P<title>{'|'.join(sorted(GENDER, key=len, reverse=True))})\b\.? (?P<name>{NAME}(?: {NAME}){{0,2}})",
 ]) + ")")
 # Digits that make a plain number a phone, card or account number.

@@ -46,3 +46,17 @@ def test_odd_rows_stay(spark):
     assert [r for r in got if r[0]] == sorted(rows[:-1], key=str)
     assert re.fullmatch(r"[a-z]@[a-z]\.org", next(r[1] for r in got if r[0] is None))
     assert rewritten(spark, []) == []
+
+
+def test_prefixed_names_and_short_groups():
+    # Made-up secrets and phone numbers.
+    for text, kind, value in [
+        ("client_secret=abcd1234efgh", "secret", "abcd1234efgh"),
+        ('"access_token": "zyxw9876vuts"', "secret", "zyxw9876vuts"),
+        ("export DB_PASSWORD=hunter2hunter2", "secret", "hunter2hunter2"),
+        ("my-app.client-secret: qwer5678tyui", "secret", "qwer5678tyui"),
+        ("call +33 1 23 45 67 89 now", "number", "33123456789"),
+        ("call 1-800-555-0199.", "number", "18005550199"),
+    ]:
+        assert [m[2:] for m in surrogates.mentions(text)] == [(kind, value)], text
+    assert not list(surrogates.mentions("broken_tokens: many, 1 2 3 4 5 6 7 8 9 10, 3.5 and 2.0"))
