@@ -1,7 +1,8 @@
 """Nearest neighbours by balanced posting lists.
 
 Vectors are kept in lists, one for each centroid, and those near a boundary in
-several.  A query walks a graph of the centroids in memory and searches the
+several.  Vectors of another number of components have lists of their own.  A
+query walks a graph of the centroids in memory and searches the
 lists whose centroids are not much farther than the nearest one.  Lists that
 grow too long are split, so no task holds more than a bounded part of one.
 """
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,23 +86,31 @@ def walk(points: np.ndarray, centres: np.ndarray, links: np.ndarray, ratio: floa
     return np.nonzero(chosen & (place < most) if most else chosen)
 
 
-def _placed(length: float, centres: np.ndarray, links: np.ndarray):
-    """Task side: the lists each vector is kept in and, for queries, searched in."""
+def _placed(groups: dict[int, tuple[int, float, np.ndarray, np.ndarray]]):
+    """Task side: the lists each vector is kept in and, for queries, searched in.
+
+    ``groups`` has, by number of components, the first list, the greatest norm,
+    the centroids and their graph.
+    """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
-                vectors, asks = matrix(rows["embedding"]), rows["asks"].to_numpy(zero_copy_only=False)
-                # One more component gives all vectors the same length, so that
-                # the nearest is the one with the largest inner product.
-                rest = np.sqrt(np.maximum(0, length ** 2 - (vectors ** 2).sum(1)))
-                queries = np.flatnonzero(asks)
-                kept = walk(np.c_[vectors, rest], centres, links, KEEP_RATIO, 1, COPIES)
-                asked = walk(np.c_[vectors, 0 * rest][queries], centres, links, SEARCH_RATIO, LEAST_LISTS)
-                for (row, centre), query in ((kept, False), ((queries[asked[0]], asked[1]), True)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(centre), pa.array(np.full(len(row), query)), rows["vec_id"].take(pa.array(row)), rows["embedding"].take(pa.array(row))],
-                        ["list", "query", "vec_id", "embedding"])
+            sizes = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                first, length, centres, links = groups[size]
+                alike = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                for at in range(0, alike.num_rows, ROWS_AT_ONCE):
+                    rows = alike.slice(at, ROWS_AT_ONCE)
+                    vectors, asks = matrix(rows["embedding"]), rows["asks"].to_numpy(zero_copy_only=False)
+                    # One more component gives all vectors the same length, so that
+                    # the nearest is the one with the largest inner product.
+                    rest = np.sqrt(np.maximum(0, length ** 2 - (vectors ** 2).sum(1)))
+                    queries = np.flatnonzero(asks)
+                    kept = walk(np.c_[vectors, rest], centres, links, KEEP_RATIO, 1, COPIES)
+                    asked = walk(np.c_[vectors, 0 * rest][queries], centres, links, SEARCH_RATIO, LEAST_LISTS)
+                    for (row, centre), query in ((kept, False), ((queries[asked[0]], asked[1]), True)):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(first + centre), pa.array(np.full(len(row), query)), rows["vec_id"].take(pa.array(row)), rows["embedding"].take(pa.array(row))],
+                            ["list", "query", "vec_id", "embedding"])
 
     return place
 
@@ -147,20 +157,23 @@ def nearest(rows: DataFrame, every: int = 20, count: int = 20) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``count`` vectors of largest inner product found for each query.
 
     Queries are the rows whose ``vec_id`` is divisible by ``every``; all other
-    rows of the same length are searched.  Ranks start at 1, ties go to the
+    rows with as many components are searched.  Ranks start at 1, ties go to the
     smaller ``vec_id``.  Null and zero vectors, and those with null or
     non-finite components, take no part.  Only the centroids come from a sample.
     """
     good = stored(sound(rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding"), "embedding").where("vec_id is not null"), "vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    total, length, size = good.agg(F.count("*"), F.max(norm), F.max(F.size("embedding"))).first()
-    good = good.where(F.size("embedding") == F.lit(size))
-    picked = good.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    sample = np.array(picked.tolist(), np.float64).reshape(len(picked), size or 0)
-    sample = np.c_[sample, np.sqrt(np.maximum(0, (length or 0) ** 2 - (sample ** 2).sum(1)))]
-    centres = fit(sample, min(max(1, total // LIST_SIZE), CENTROIDS, len(sample))) if total else np.zeros((1, 1))
+    groups, lists = {}, 0
+    for size, total, length in good.groupBy(F.size("embedding")).agg(F.count("*"), F.max(norm)).collect():
+        held, centres = min(max(1, total // LIST_SIZE), CENTROIDS), np.zeros((1, size + 1))
+        if held > 1:
+            picked = good.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
+            sample = np.array(picked.tolist(), np.float64)
+            centres = fit(np.c_[sample, np.sqrt(np.maximum(0, length ** 2 - (sample ** 2).sum(1)))], held)
+        groups[size] = lists, length, centres, graph(centres)
+        lists += held
     placed = stored(good.withColumn("asks", F.col("vec_id") % every == 0).mapInArrow(
-        _placed(length or 0, centres, graph(centres)), f"list long, query boolean, vec_id long, embedding {good.schema['embedding'].dataType.simpleString()}"), "postings")
+        _placed(groups), f"list long, query boolean, vec_id long, embedding {good.schema['embedding'].dataType.simpleString()}"), "postings")
     parts = placed.where("not query").groupBy("list").agg(F.ceil(F.count("*") / LONGEST).alias("parts"))
     part = F.when(F.col("query"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("vec_id"), F.col("parts"))))
     dealt = placed.join(F.broadcast(parts), "list").select("list", F.explode(part).alias("part"), "query", "vec_id", "embedding")

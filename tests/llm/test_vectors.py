@@ -67,3 +67,12 @@ def test_few_and_equal_vectors(spark):
     few = postings.nearest(spark.createDataFrame(rows[:3], SCHEMA)).orderBy("rank").collect()
     assert [r.vec_id for r in few] == [1, 2]
     assert postings.nearest(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_of_other_lengths_are_searched_apart(spark):
+    rows = [(i, [1.0, float(i)], 0, "", 0, 0) for i in range(1, 42)] + [(i, [1.0, 0.0, float(i)], 0, "", 0, 0) for i in (100, 101)]
+    rows.append((200, [1.0] * 9, 0, "", 0, 0))
+    got = {}
+    for r in postings.nearest(spark.createDataFrame(rows, SCHEMA)).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {20: [i for i in range(41, 20, -1)][:20], 40: [41, *range(39, 20, -1)], 100: [101]}
