@@ -4,7 +4,8 @@ Only suffixes at content-selected positions are kept: the word run whose hash
 is smallest within each window of ``words`` words.  Equal passages select equal
 positions, so their suffixes meet.  Suffixes that start alike are sorted next
 to each other and compared, and each match is extended to the left and right,
-window by window, as far as the texts agree.
+window by window, as far as the texts agree.  Where very many suffixes start
+alike, their windows are dealt out one by one, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shopflow.llm.tables import texts_of
+from shopflow.llm.tables import stored, texts_of
 
 # Words hashed to choose a suffix position.
 ANCHOR = 10
@@ -26,9 +27,12 @@ ANCHOR = 10
 BLOCK_BYTES = 2 << 20
 # Bytes whose words are hashed at once, since each takes many times its size then.
 HASHED_BYTES = 1 << 18
+# Runs at one suffix position that a single task compares; the windows of more are compared by Spark.
+MOST_RUNS = 10_000
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 RUNS = "key long, doc_id long, start long, windows int, hashes binary"
+FOUND = ["doc_id", "start", "stop", "kind"]
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +142,11 @@ def _cut_runs(words: int):
 
 
 def _matched(words: int):
-    """Task side: compare the windows of suffixes that start alike."""
+    """Task side: compare the windows of suffixes that start alike.
+
+    Repeats have a null ``kind``.  Windows of ``common`` runs are passed on
+    with theirs, to be compared with those of other tasks.
+    """
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [batch for batch in batches if batch.num_rows]
         if not parts:
@@ -147,21 +155,29 @@ def _matched(words: int):
         known = runs["hashes"].is_null().to_numpy()
         key, doc, start, windows = (runs[c].to_numpy() for c in ("key", "doc_id", "start", "windows"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc[known], start[known], start[known] + windows[known] + words - 1)], ["doc_id", "start", "stop"])
+            [pa.array(x) for x in (doc[known], start[known], start[known] + windows[known] + words - 1)] + [pa.nulls(int(known.sum()), pa.int64())], FOUND)
         window = np.frombuffer(b"".join(runs["hashes"].drop_null().to_pylist()), "<u4")
+        common = runs["common"].to_numpy()[~known]
         key, doc, start, windows = key[~known], doc[~known], start[~known], windows[~known]
         if not len(key):
             return
         run = np.repeat(np.arange(len(key)), windows)
         at = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows) + start[run]
         kind = _mixed(key.view(np.uint64))[run] ^ window
+        if common.any():
+            passed = common[run]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (doc[run[passed]], at[passed], at[passed] + words, kind[passed].view(np.int64))], FOUND)
+            run, at, kind = run[~passed], at[~passed], kind[~passed]
+            if not len(run):
+                return
         order = np.argsort(kind, kind="stable")
         found = np.flatnonzero(_repeats(order, kind[order][1:] == kind[order][:-1], doc[run], at, words))
         if len(found):
             first = np.r_[True, (np.diff(found) != 1) | (np.diff(run[found]) != 0)]
             last = np.r_[first[1:], True]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (doc[run[found[first]]], at[found[first]], at[found[last]] + words)], ["doc_id", "start", "stop"])
+                [pa.array(x) for x in (doc[run[found[first]]], at[found[first]], at[found[last]] + words)] + [pa.nulls(int(first.sum()), pa.int64())], FOUND)
 
     return match
 
@@ -176,7 +192,18 @@ def repeated_spans(docs: DataFrame, words: int = 50) -> DataFrame:
     if words < 2 * ANCHOR:
         raise ValueError(f"words must be at least {2 * ANCHOR}")
     runs = texts_of(docs).where("doc_id is not null").mapInArrow(_cut_runs(words), RUNS)
-    return runs.repartition("key").mapInArrow(_matched(words), "doc_id long, start long, stop long")
+    common = stored(runs.where("hashes is not null").groupBy(F.col("key").alias("common_key")).agg(F.count("*").alias("n")).where(
+        F.col("n") > MOST_RUNS).select("common_key"), "common-suffixes")
+    marked = runs.join(F.broadcast(common), F.col("key") == F.col("common_key"), "left").withColumn("common", F.col("common_key").isNotNull()).drop("common_key")
+    place = F.when(F.col("common"), F.xxhash64("key", "doc_id", "start")).otherwise(F.col("key"))
+    found = stored(marked.withColumn("place", place).repartition("place").drop("place").mapInArrow(
+        _matched(words), "doc_id long, start long, stop long, kind long"), "repeats")
+    windows = found.where("kind is not null")
+    first = stored(windows.groupBy(F.col("kind").alias("first_kind")).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where(
+        "n > 1").select("first_kind", "first"), "first-windows")
+    again = windows.join(first, F.col("kind") == F.col("first_kind")).where(
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + words))
+    return found.where("kind is null").select("doc_id", "start", "stop").union(again.select("doc_id", "start", "stop"))
 
 
 def cut_words(text: str, spans: np.ndarray) -> str:

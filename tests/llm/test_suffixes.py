@@ -65,3 +65,14 @@ def test_words_hash_alike_in_any_stretch(monkeypatch):
     whole = suffixes.range_hashes(data, *bounds)
     monkeypatch.setattr(suffixes, "HASHED_BYTES", 5)
     assert suffixes._word_hashes(data, *bounds).tolist() == whole.tolist()
+
+
+def test_common_suffixes_are_compared_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "MOST_RUNS", 5)
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 1)
+    passage = " ".join(f"p{i}" for i in range(70))
+    docs = {i: f"{' '.join(f'a{i}x{k}' for k in range(i))} {passage} {passage if i % 7 == 0 else ''} b{i}" for i in range(40)}
+    got = {}
+    for r in repeated_spans(spark.createDataFrame([(i, t, "", 0) for i, t in docs.items()], SCHEMA), 25).collect():
+        got.setdefault(r.doc_id, set()).update(range(r.start, r.stop))
+    assert got == slow_spans(docs, 25)
