@@ -8,13 +8,42 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import codes, context_tree, merges, packing, postings, quality, simhash, suffixes, surrogates, token_files
+from shopflow.llm import codes, context_tree, divergence, merges, packing, postings, quality, simhash, suffixes, surrogates, token_files, url_rules
 from shopflow.llm.tables import table
 from shopflow.session import job_folder
 
 # Names the setting that holds the key of the surrogates; without it each run draws its own.
 SURROGATE_KEY = "spark.shopflow.surrogateKey"
 
+# Sites and sections to crawl or to leave out; the longest rule that fits decides.
+URL_RULES = [
+    url_rules.Rule("com", "/", url_rules.ALLOW),
+    url_rules.Rule("example.com", "/en/", url_rules.BLOCK),
+    url_rules.Rule("www.example.com", "/en/", url_rules.ALLOW),
+    url_rules.Rule("net", "/es/", url_rules.BLOCK),
+    url_rules.Rule("net", "/fr/", url_rules.BLOCK),
+]
+
+# DuckDB SQL of ``judged_pages``.
+JUDGED_PAGES_SQL = r"""
+WITH rules(host, path, verdict) AS (VALUES
+  ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+  ('net', '/es/', 'block'), ('net', '/fr/', 'block')),
+parts AS (
+  SELECT page_id,
+         coalesce(translate(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 1, 's'),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+         coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 2, 's'), '') AS path
+  FROM pages),
+best AS (
+  SELECT p.page_id, max_by(struct_pack(name := r.host || r.path, verdict := r.verdict), length(r.host || r.path)) AS rule
+  FROM parts p JOIN rules r
+    ON (p.host = r.host OR ends_with(p.host, '.' || r.host)) AND starts_with(p.path, r.path)
+  GROUP BY p.page_id)
+SELECT p.page_id, p.host, p.path, b.rule.name AS rule, coalesce(b.rule.verdict, 'allow') AS verdict
+FROM parts p LEFT JOIN best b ON p.page_id = b.page_id
+"""
+
 
 def tokenizer_file(name: str) -> str:
     """A file in the folder of public tokenizers that ``TOKENIZER_DIR`` names."""
@@ -76,3 +105,13 @@ def round_trip_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, bits=3)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each favours."""
+    return divergence.audit(table(spark, folder, "documents"), least_docs=3, top=200)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule its URL fits and whether it is allowed."""
+    return url_rules.judge(table(spark, folder, "pages"), URL_RULES)
