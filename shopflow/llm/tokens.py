@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 
 MARK = "\0"
 WHITE = r"\s\v\x1c-\x1f\x85\pZ"
+# A word of its own, set behind others to find where their ids end.
+BEHIND = " \x02"
 # Words encoded at once, and words remembered by a process.
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 2_000
 REMEMBERED = 300_000
 
 
@@ -51,11 +53,45 @@ def _memory(coder: object) -> dict[str, bytes]:
     return {}
 
 
+def _apart(path: str, texts: list[str]) -> Iterator[bytes]:
+    for text in tokenizer(path).encode_batch_fast(texts, add_special_tokens=False):
+        yield array("I", text.ids).tobytes()
+
+
+def _in_one(path: str, texts: list[str]) -> Iterator[bytes]:
+    """As ``_apart``, for words as ``words_of`` cuts them: all in one text, a mark behind each."""
+    one = tokenizer(path).encode_batch_fast([BEHIND, "".join(text + BEHIND for text in texts)], add_special_tokens=False)
+    mark, ids = (np.array(text.ids, np.uint32) for text in one)
+    stop = np.flatnonzero(ids == mark[-1]) + 1 if len(mark) else mark
+    if len(stop) != len(texts):  # this tokenizer does not tell the mark from the words
+        yield from _apart(path, texts)
+        return
+    raw, start = ids.tobytes(), 0
+    for end in (4 * stop).tolist():
+        yield raw[start:end - 4 * len(mark)]
+        start = end
+
+
+def forget() -> None:
+    """Free what this process remembers of tokenizers: workers outlive the query that they served."""
+    _memory.cache_clear()
+    tokenizer.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def library_ids(path: str, texts: list[str]) -> Iterator[bytes]:
-    """The ids that the tokenizer in a file gives to each text."""
+    """The ids that the tokenizer in a file gives to each text.
+
+    Calls for single words cost more than their encoding, so words that a mark
+    can't change are encoded many at once.
+    """
     for at in range(0, len(texts), WORDS_AT_ONCE):
-        for word in tokenizer(path).encode_batch_fast(texts[at:at + WORDS_AT_ONCE], add_special_tokens=False):
-            yield array("I", word.ids).tobytes()
+        some = texts[at:at + WORDS_AT_ONCE]
+        plain = [text[:1] in (" ", "\n") and not text[-1].isspace() and BEHIND[-1] not in text for text in some]
+        joined = _in_one(path, [text for text, fits in zip(some, plain, strict=True) if fits])
+        single = _apart(path, [text for text, fits in zip(some, plain, strict=True) if not fits])
+        for fits in plain:
+            yield next(joined if fits else single)
 
 
 def _encoded(words: pa.DictionaryArray, coder: Callable, path: str) -> list[bytes]:
