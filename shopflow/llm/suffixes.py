@@ -106,7 +106,7 @@ def _runs(ids: np.ndarray, texts: list[bytes], words: int) -> pa.RecordBatch | N
     at = np.flatnonzero(owner[:count] == owner[words - 1:])
     if not len(at):
         return None
-    owner, anchor, window = owner[at], anchor[at], (window[at] >> np.uint64(32)).astype("<u4")
+    owner, anchor, window = owner[at], anchor[at], window[at]
     run = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(anchor) != 0)])
     end = np.r_[run[1:], len(at)]
     doc = ids[owner[run]]
@@ -156,7 +156,7 @@ def _matched(words: int):
         key, doc, start, windows = (runs[c].to_numpy() for c in ("key", "doc_id", "start", "windows"))
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (doc[known], start[known], start[known] + windows[known] + words - 1)] + [pa.nulls(int(known.sum()), pa.int64())], FOUND)
-        window = np.frombuffer(b"".join(runs["hashes"].drop_null().to_pylist()), "<u4")
+        window = np.frombuffer(b"".join(runs["hashes"].drop_null().to_pylist()), np.uint64)
         common = runs["common"].to_numpy()[~known]
         key, doc, start, windows = key[~known], doc[~known], start[~known], windows[~known]
         if not len(key):

@@ -76,3 +76,13 @@ def test_common_suffixes_are_compared_across_tasks(spark, monkeypatch):
     for r in repeated_spans(spark.createDataFrame([(i, t, "", 0) for i, t in docs.items()], SCHEMA), 25).collect():
         got.setdefault(r.doc_id, set()).update(range(r.start, r.stop))
     assert got == slow_spans(docs, 25)
+
+
+def test_documents_that_share_one_phrase_keep_their_text(spark):
+    rng = random.Random(8)
+    phrase = "this phrase of ten words is in each made up document".split()[:10]
+    rows = []
+    for doc in range(60_000):
+        own = [f"{rng.getrandbits(40):x}" for _ in range(60)]
+        rows.append((doc, " ".join(own[:30] + phrase + own[30:]), "x", 1))
+    assert repeated_spans(spark.createDataFrame(rows, SCHEMA), 50).count() == 0
