@@ -85,11 +85,20 @@ def replay(pieces: list[bytes], vocabulary: Ranks) -> tuple[np.ndarray, np.ndarr
         at = at[rank[at] == merge]
         if not len(at):
             continue
-        # A piece's first pair goes first: its merge may make a pair of lower rank.
         again = np.r_[False, piece[at[1:]] == piece[at[:-1]]]
         if again.any():
-            enter(at[again])
-            at = at[~again]
+            # Pairs of one piece merge together, every second one where they overlap ...
+            overlap = np.r_[False, after[at[:-1]] == at[1:]]
+            place = np.arange(len(at))
+            second = (place - np.maximum.accumulate(np.where(overlap, 0, place))) % 2 == 1
+            # ... unless the first merge may make a pair of lower rank, which would come before the others.
+            before_at, beyond = before[at], after[after[at]]
+            made = np.full(len(at), merge)
+            lowest = np.minimum(vocabulary.of_pairs(token[before_at], made), vocabulary.of_pairs(made, token[np.minimum(beyond, count - 1)]))
+            risky = np.minimum(lowest, vocabulary.of_pairs(made, made)) < merge
+            later = again & np.isin(piece[at], piece[at[risky]]) if risky.any() else np.zeros(len(at), bool)
+            enter(at[later])
+            at = at[~later & ~(second & ~later)]
         gone = after[at]
         token[at] = merge
         rank[gone] = NEVER

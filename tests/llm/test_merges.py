@@ -39,6 +39,14 @@ def test_vocabulary_where_a_merge_makes_a_pair_of_lower_rank(tmp_path):
     assert [np.frombuffer(i, "<u4").tolist() for i in merged_ids(str(path), words)] == [want.encode_ordinary(w) for w in words]
 
 
+def test_words_of_a_million_letters():
+    rng = random.Random(2)
+    words = ["the" * 330_000, "".join(rng.choices("etaoinsh", k=1_000_000))]
+    want = library(RANKS)
+    for word, ids in zip(words, merged_ids(RANKS, words), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == want.encode_ordinary(word)
+
+
 def test_documents(spark):
     texts = [None, "", *random_texts(400), "long" * 5000]
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(0, None, "x", 1), (None, "nul\0", None, None)]
