@@ -36,11 +36,17 @@ NAMES = {
     ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Максим", "Олег"],
     ("cyrillic", "f"): ["Алина", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
     ("cyrillic", "x"): ["Валя", "Женя", "Саша", "Шура"],
+    ("greek", "m"): ["Αλέξης", "Γιώργος", "Κώστας", "Νίκος", "Πέτρος", "Σπύρος"],
+    ("greek", "f"): ["Άννα", "Ελένη", "Ζωή", "Κατερίνα", "Μαρία", "Σοφία"],
+    ("greek", "x"): ["Αλέξ", "Κυριακή", "Φώτη"],
+    ("greek", "surname"): ["Αγγέλου", "Βασιλείου", "Γεωργίου", "Δήμου", "Ιωάννου", "Λάμπρου", "Νικολάου", "Παύλου"],
     ("cyrillic", "surname"): ["Белых", "Гончар", "Живаго", "Короленко", "Мельник", "Седых", "Ткач", "Черных"],
 }
 
 WORD = r"[^\W\d_]"
-NAME = rf"(?=[A-ZÀ-ÞА-Я]){WORD}+(?:-{WORD}+)?"
+CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
+NAME = rf"(?=[{CAPITALS}]){WORD}+(?:-{WORD}+)?"
+NAME_ALONE = re.compile(rf"(?<!\w){NAME}(?!\w)")
 # Each part starts where a word does, so that most of a text is passed over quickly.
 ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
@@ -53,29 +59,49 @@ ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
 ]) + ")")
 # Digits that make a plain number a phone, card or account number.
 LEAST_DIGITS = 9
+# Surrogates drawn in the length of the original before longer ones are tried.
+SAME_LENGTH = 8
+
+
+def _lower(text: str) -> str:
+    """``text`` in lower case, letter by letter; those that would become two stay."""
+    return "".join(low if len(low := char.lower()) == 1 else char for char in text)
+
+
+def _script(letter: str) -> str:
+    return "cyrillic" if "Ѐ" <= letter <= "ӿ" else "greek" if "Ͱ" <= letter <= "Ͽ" or "ἀ" <= letter <= "῿" else "latin"
 
 
 def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and normal form of each entity in ``text``.
 
     Names are taken word by word, so that a full name and its surname alone
-    stay recognisable as one person.
+    stay recognisable as one person.  A name once met behind a title is found
+    anywhere else in the text too.
     """
+    found, names = [], {}
     for match in ENTITY.finditer(text):
         kind = match.lastgroup
         if kind == "name":
             words = list(re.finditer(r"\S+", match["name"]))
             for i, word in enumerate(words):
                 role = GENDER[match["title"]] if i == 0 and len(words) > 1 else "surname"
-                script = "cyrillic" if "Ѐ" <= word[0][0] <= "ӿ" else "latin"
-                yield match.start("name") + word.start(), match.start("name") + word.end(), f"{script} {role}", word[0].lower()
+                value = _lower(word[0])
+                kind = names.setdefault(value, f"{_script(value[0])} {role}")
+                found.append((match.start("name") + word.start(), match.start("name") + word.end(), kind, value))
             continue
-        value = match[kind].lower()
+        value = _lower(match[kind])
         if kind in ("number", "iban"):
             value = re.sub(r"[\W_]", "", value)
             if len(value) < LEAST_DIGITS:
                 continue
-        yield match.start(kind), match.end(kind), kind, value
+        found.append((match.start(kind), match.end(kind), kind, value))
+    if names:
+        ends = [0, *(end for _, end, *_ in found)]
+        starts = [*(start for start, *_ in found), len(text)]
+        for start, end in zip(ends, starts, strict=True):
+            found += [(*word.span(), names[value], value) for word in NAME_ALONE.finditer(text, start, end) if (value := _lower(word[0])) in names]
+    yield from sorted(found)
 
 
 def _luhn(digits: str) -> int:
@@ -85,7 +111,10 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """A replacement for a normal form: same length and character classes, or a name of the same script and gender."""
+    """A replacement for a normal form: same length and character classes, or a name of the same script and gender.
+
+    When many attempts found no free one, the following are longer.
+    """
     seed = int.from_bytes(b"".join(
         hmac.digest(key, f"{kind}\0{value}\0{attempt}\0{i}".encode(), hashlib.sha256) for i in range(1 + len(value) // 32)), "big")
 
@@ -99,7 +128,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         # Later attempts have more parts, so there is always another name.
         return "-".join(NAMES[script, role if i == 0 else "surname"][draw(len(NAMES[script, role if i == 0 else "surname"]))].lower() for i in range(attempt + 1))
     if kind == "ip":
+        if attempt >= SAME_LENGTH:
+            return ".".join(str(1 + draw(254)) for _ in range(4))
         return ".".join(str({1: 1 + draw(9), 2: 10 + draw(90), 3: 100 + draw(155)}[len(part)]) for part in value.split("."))
+    if kind != "credential":
+        value = value[:1] * max(0, attempt - SAME_LENGTH + 1) + value
     fixed = len(value) - value.rfind(".") if kind == "email" else 0
     letters = "abcdef" if re.fullmatch(r"[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
     out = [c if i >= len(value) - fixed else str(draw(10)) if c.isdigit() else letters[draw(len(letters))] if c.isalpha() else c
@@ -120,7 +153,9 @@ def restored(mention: str, kind: str, replacement: str) -> str:
         return replacement.upper() if len(mention) > 1 and mention.isupper() else replacement.title()
     if kind in ("number", "iban"):
         rest = iter(replacement)
-        replacement = "".join(next(rest) if c.isalnum() else c for c in mention)
+        replacement = "".join([*(next(rest) if c.isalnum() else c for c in mention), *rest])
+    if len(mention) != len(replacement):
+        return replacement.upper() if mention.isupper() else replacement
     return "".join(r.upper() if m.isupper() else r for m, r in zip(mention, replacement, strict=True))
 
 

@@ -60,3 +60,23 @@ def test_prefixed_names_and_short_groups():
     ]:
         assert [m[2:] for m in surrogates.mentions(text)] == [(kind, value)], text
     assert not list(surrogates.mentions("broken_tokens: many, 1 2 3 4 5 6 7 8 9 10, 3.5 and 2.0"))
+
+
+def test_letters_that_grow_and_names_of_other_scripts(spark):
+    # Made-up people and secrets.
+    text = "İletisim@firma.com password=İstanbul34x Herr Šimunek, Mr. Łukasz, Mr Παπαδόπουλος. Later Šimunek and ŁUKASZ left, Simunek stayed."
+    (row,) = rewritten(spark, [(1, text, "", 0)])
+    mail, secret, rest = row.text.split(" ", 2)
+    assert re.fullmatch(r"\w{8}@[a-z]{5}\.com", mail) and mail[0].isupper() and re.fullmatch(r"password=\w{11}", secret) and "stanbul" not in secret
+    first, second, third, *again = re.fullmatch(
+        r"Herr (\w+), Mr\. (\w+), Mr (\w+)\. Later (\w+) and (\w+) left, Simunek stayed\.", rest).groups()
+    assert again == [first, second.upper()] and "Ͱ" <= third[0] <= "Ͽ"
+    assert not {"Šimunek", "Łukasz", "Παπαδόπουλος"} & {first, second, third}
+
+
+def test_formats_without_enough_surrogates(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.org" for a in letters for b in letters]  # all there are of this form
+    got = rewritten(spark, [(i, f"{mail} and 1.2.3.{i % 250}", "", 0) for i, mail in enumerate(mails)])
+    new = {r.text.split()[0] for r in got}
+    assert len(new) == len(mails) and not new & set(mails)
