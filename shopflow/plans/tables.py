@@ -32,7 +32,7 @@ def alert_table(path: str) -> KeyedTable:
     types = {"uids": arr, "item_ids": arr, "events": arr, "ts": _L}
     fields = [T.StructField(c, types.get(c, _S)) for c in ALERT_COLUMNS]
     fields.append(T.StructField("alert_date", _S))
-    return KeyedTable(path, T.StructType(fields), ("alert_id",), "alert_date",
+    return KeyedTable(path, T.StructType(fields), ("alert_date", "alert_id"), "alert_date",
                       ("ts",), keep_last=True, visible=tuple(ALERT_COLUMNS))
 
 
@@ -58,5 +58,5 @@ def user_table(path: str) -> KeyedTable:
     fields = [T.StructField(c, _S) for c in USER_FIELDS]
     fields += [T.StructField("entry_id", _L), T.StructField("row_index", T.IntegerType()),
                T.StructField("is_deleted", T.BooleanType()), T.StructField("id_bucket", T.IntegerType())]
-    return KeyedTable(path, T.StructType(fields), ("id",), "id_bucket", ("entry_id", "row_index"),
+    return KeyedTable(path, T.StructType(fields), ("id_bucket", "id"), "id_bucket", ("entry_id", "row_index"),
                       keep_last=True, visible=tuple(USER_FIELDS), deleted="is_deleted")

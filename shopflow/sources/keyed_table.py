@@ -1,32 +1,34 @@
-"""Keyed tables on plain Parquet folders: upsert by key, resolve on read.
-
-Plain Parquet has no MERGE, so a keyed write is expressed as data: every
-write lands in its own ``batch=<label>`` folder below the date partition,
-replacing only that folder (dynamic partition overwrite), and readers keep
-one row per key, chosen by the table's order columns.  This makes writes
-
-* idempotent: writing a batch again replaces the same folders with the
-  same rows, so a replay after a failure changes nothing;
-* order-free: the winner per key depends on row content, never on which
-  batch arrived first;
-* prunable: the date partition stays the top folder, so a one-day read
-  only lists and scans that day.
-
-A full rebuild starts a new generation of the table: its label and those of
-later batches begin with the generation's number, and readers ignore the
-rows of earlier generations.
+"""Keyed tables on plain Parquet folders: upsert by key, compact, rebuild, read one date.
+
+Plain Parquet has no MERGE, so a keyed write is expressed as data.  Each write
+adds a ``batch=<label>`` folder below its date, and readers keep one row per
+key, chosen by the table's order columns.  So a repeated batch changes nothing,
+and the order in which batches arrive doesn't matter.
+
+Rebuilds and compactions write a folder of their own, a *part*, and readers
+follow the newest row of the small ``versions`` table, which names the parts and
+the dates replaced in each.  That row is written last, so readers see a rebuild
+whole or not at all.  Before reading anything, a rebuild names a new part for
+the batches to come; a writer that finds its part outdated after writing writes its
+batch again, so no batch gets lost meanwhile.  One rebuild or compaction of a
+table runs at a time; streams need not stop for it.  Old parts stay on disk.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch"
+PART_COLUMN = "part"
+# Batch label of rows that a rebuild or compaction wrote: one for each key.
+SETTLED = "settled"
+VERSIONS = "number long, parts array<struct<name: string, replaced: array<string>>>"
 
 
 def batch_label(batch_id: int) -> str:
@@ -34,13 +36,25 @@ def batch_label(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
 
 
+@dataclass(frozen=True)
+class Version:
+    """The parts that make up a table, each with the dates that others replaced; the last takes new batches."""
+
+    number: int = 0
+    parts: tuple[tuple[str, tuple[str, ...]], ...] = (("0", ()),)
+
+    @property
+    def open_part(self) -> str:
+        return self.parts[-1][0]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with one live row per key.
 
     path:       table folder
     schema:     stored columns, including the partition and order columns
-    key:        key columns
+    key:        key columns; a key without the partition column may change date
     partition:  the date column folders are split on
     order:      columns ranking the rows of one key
     keep_last:  True keeps the largest ``order`` (latest wins), False the
@@ -59,95 +73,137 @@ class KeyedTable:
     visible: tuple[str, ...]
     deleted: str | None = None
 
-    # -- generations -------------------------------------------------------
-    def _generation(self, spark: SparkSession) -> int:
-        """How many full rebuilds the table has had."""
+    # -- versions ------------------------------------------------------------
+    def _version(self, spark: SparkSession) -> Version:
         try:
-            label = self._all(spark).agg(F.max(BATCH_COLUMN)).first()[0]
-        except AnalysisException:  # nothing written yet
-            return 0
-        return int(label.split("-")[0]) if label else 0
-
-    def label(self, spark: SparkSession, batch_id: int) -> str:
-        """Folder label of a micro-batch in the table's present generation."""
-        return f"{self._generation(spark):06d}-{batch_label(batch_id)}"
+            row = spark.read.schema(VERSIONS).parquet(f"{self.path}/versions").orderBy(F.desc("number")).first()
+        except AnalysisException:  # never rebuilt
+            return Version()
+        return Version(row.number, tuple((part.name, tuple(part.replaced)) for part in row.parts))
+
+    def _publish(self, spark: SparkSession, number: int, parts: list[tuple]) -> Version:
+        """Make ``parts`` what readers see from now on: one small file, written whole."""
+        (spark.createDataFrame([(number, [(name, list(gone)) for name, gone in parts])], VERSIONS)
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/versions"))
+        return Version(number, tuple(parts))
+
+    def _reopen(self, spark: SparkSession) -> Version:
+        """Send new batches to a new part, so that those written so far are complete."""
+        version, name = self._version(spark), uuid.uuid4().hex[:12]
+        self._write(spark.createDataFrame([], self.schema), name, SETTLED)
+        return self._publish(spark, version.number + 1, [*version.parts, (name, ())])
+
+    def _replace(self, spark: SparkSession, version: Version, rows: DataFrame, dates: list[str] | None) -> None:
+        """Put ``rows`` in place of all that the closed parts hold, or hold of ``dates``."""
+        name, (*closed, open_part) = uuid.uuid4().hex[:12], version.parts
+        self._write(rows.hint("rebalance", self.partition), name, SETTLED)
+        kept = [] if dates is None else [(part, tuple(sorted({*gone, *dates}))) for part, gone in closed]
+        self._publish(spark, version.number + 1, [*kept, (name, ()), open_part])
 
     # -- writing -----------------------------------------------------------
-    def _stored(self, rows: DataFrame, label: str) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields
-                if f.name not in (BATCH_COLUMN,)]
-        return rows.select(*cols).withColumn(BATCH_COLUMN, F.lit(label))
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        (self._stored(rows, label).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition, BATCH_COLUMN)
-         .parquet(self.path))
+    def _write(self, rows: DataFrame, part: str, label: str) -> None:
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        (rows.select(*cols).withColumn(BATCH_COLUMN, F.lit(label)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition, BATCH_COLUMN)
+         .parquet(f"{self.path}/{PART_COLUMN}={part}"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Upsert one micro-batch; returns False when the batch was empty."""
-        if rows.isEmpty():
-            return False
-        self._write(rows, self.label(rows.sparkSession, batch_id))
-        return True
-
-    def write_backfill(self, rows: DataFrame) -> None:
-        """Replace what readers see by the rows of a full rebuild."""
-        self._write(rows, f"{self._generation(rows.sparkSession) + 1:06d}-{batch_label(0)}")
-
-    # -- reading -----------------------------------------------------------
-    def _all(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
-        return spark.read.schema(full).parquet(self.path)
-
-    def _raw(self, spark: SparkSession) -> DataFrame:
-        return self._all(spark).where(F.col(BATCH_COLUMN) >= F.lit(f"{self._generation(spark):06d}"))
+        rows = rows.persist()
+        try:
+            if rows.isEmpty():
+                return False
+            written = None
+            while written != (part := self._version(rows.sparkSession).open_part):
+                self._write(rows, part, batch_label(batch_id))
+                written = part
+            return True
+        finally:
+            rows.unpersist()
+
+    def write_backfill(self, rows: DataFrame, dates: list[str] | None = None) -> None:
+        """Replace the table, or ``dates`` of it, by the rows of a rebuild.
+
+        ``rows`` hold one row for each key, and those of ``dates`` alone where
+        given.  Batches written meanwhile count on top of them.
+        """
+        spark = rows.sparkSession
+        self._replace(spark, self._reopen(spark), rows, dates)
 
-    def _rank(self) -> list[Column]:
-        return [F.col(c).desc() if self.keep_last else F.col(c).asc() for c in self.order]
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Leave one row for each key and few files in the dates that batches touched; returns these dates.
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*self.key).orderBy(*self._rank())
-        live = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-        if self.deleted:
-            live = live.where(~F.coalesce(F.col(self.deleted), F.lit(False)))
-        return live
+        Dates without new batches keep their files.
+        """
+        if self._batches(self._all(spark, self._version(spark))).isEmpty():
+            return []
+        version = self._reopen(spark)
+        stored = self._all(spark, Version(version.number, version.parts[:-1]))
+        touched = self._batches(stored).select(self.partition)
+        if self.partition not in self.key:  # a key may have left another date
+            keys = self._batches(stored).select(*self.key).distinct()
+            touched = touched.union(stored.join(keys, list(self.key), "left_semi").select(self.partition))
+        dates = sorted(str(row[0]) for row in touched.distinct().collect())
+        self._replace(spark, version, self._winners(stored.where(F.col(self.partition).isin(dates))), dates)
+        return dates
 
-    def stored_rows(self, spark: SparkSession) -> DataFrame | None:
-        """Every stored row with its batch label, or None before the first write."""
+    # -- reading -----------------------------------------------------------
+    def _all(self, spark: SparkSession, version: Version) -> DataFrame:
+        """Every stored row that counts, with the part and batch that it came with."""
+        labels = [T.StructField(PART_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.StringType())]
+        full = T.StructType([*self.schema.fields, *labels])
         try:
-            return self._raw(spark)
+            rows = (spark.read.schema(full).option("basePath", self.path)
+                    .parquet(*(f"{self.path}/{PART_COLUMN}={name}" for name, _ in version.parts)))
         except AnalysisException:
-            return None
+            if version.number:
+                if len(version.parts) > 1 and version.parts[0][0] == "0":  # rebuilt before any batch came
+                    return self._all(spark, Version(version.number, version.parts[1:]))
+                raise
+            return spark.createDataFrame([], full)
+        for name, replaced in version.parts:
+            if replaced:
+                rows = rows.where((F.col(PART_COLUMN) != name) | ~F.col(self.partition).isin(list(replaced)))
+        return rows
+
+    def _batches(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(BATCH_COLUMN) != SETTLED)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        rank = [F.col(c).desc() if self.keep_last else F.col(c).asc() for c in self.order]
+        first = F.row_number().over(Window.partitionBy(*self.key).orderBy(*rank))
+        return rows.withColumn("_rank", first).where(F.col("_rank") == 1).drop("_rank")
+
+    def _live(self, winners: DataFrame) -> DataFrame:
+        if self.deleted:
+            winners = winners.where(~F.coalesce(F.col(self.deleted), F.lit(False)))
+        return winners.select(*self.visible)
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """Every stored row, winners or not, with its batch label; none before the first write."""
+        return self._all(spark, self._version(spark))
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """``(date, file, rows)``: the data files that hold each date."""
+        return (self.stored_rows(spark).groupBy(F.col(self.partition).alias("date"), F.col("_metadata.file_path").alias("file"))
+                .agg(F.count("*").alias("rows")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All live rows, one per key."""
-        return self._resolve(self._raw(spark)).select(*self.visible)
+        return self._live(self._winners(self.stored_rows(spark)))
 
     def read_partition(self, spark: SparkSession, value: str) -> DataFrame:
-        """Live rows of one date partition; only that folder's rows are ranked.
+        """Live rows of one date; only its files are opened.
 
-        When the key includes the partition column, no other folder can hold
-        a competing row.  Otherwise a key's newer row may sit in another
-        date, so only the key and order columns of the other folders are
-        scanned to drop rows they supersede.
+        Where a key may change date, batches written since the last compaction
+        may hold newer rows of it elsewhere.  Only then are the key and order
+        columns of other dates read too.
         """
-        raw = self._raw(spark)
-        here = self._resolve(raw.where(F.col(self.partition) == F.lit(value)))
-        if self.partition in self.key:
-            return here.select(*self.visible)
-        others = (raw.where(F.col(self.partition) != F.lit(value))
-                  .select(*self.key, *[F.col(c).alias(f"_o_{c}") for c in self.order]))
-        cond = [here[k] == others[k] for k in self.key]
-        cond.append(_beats(others, here, self.order, self.keep_last))
-        return here.join(others, cond, "left_anti").select(*self.visible)
-
-
-def _beats(a: DataFrame, b: DataFrame, order: tuple[str, ...], keep_last: bool) -> Column:
-    """True when ``a``'s order columns rank before ``b``'s (lexicographic)."""
-    result = F.lit(False)
-    for i in reversed(range(len(order))):
-        ca, cb = a[f"_o_{order[i]}"], b[order[i]]
-        better = (ca > cb) if keep_last else (ca < cb)
-        result = better | ((ca == cb) & result) if i < len(order) - 1 else better
-    return result
+        stored = self.stored_rows(spark)
+        here = stored.where(F.col(self.partition) == F.lit(value))
+        if self.partition in self.key or self._batches(stored).isEmpty():
+            return self._live(self._winners(here))
+        rank = F.struct(*self.order)
+        best = (F.max if self.keep_last else F.min)(rank).alias("_best")
+        winner = stored.join(here.select(*self.key).distinct(), list(self.key), "left_semi").groupBy(*self.key).agg(best)
+        return self._live(self._winners(here.join(winner, list(self.key)).where(rank == F.col("_best"))))
