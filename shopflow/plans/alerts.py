@@ -91,10 +91,10 @@ def alert_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alert_per_minute(alerts.coupon_alerts_by_panes(_events(spark, folder, dedup=False)))
 
 
-def alert_rows(alert: DataFrame) -> DataFrame:
-    """Alerts as the alert table stores them: with their UTC day."""
+def alert_rows(alert: DataFrame, revision: int = 0) -> DataFrame:
+    """Alerts as the alert table stores them: with their UTC day and the revision that found them."""
     day, _ = local_date_hour(F.col("ts"))
-    return alert.withColumn("alert_date", day)
+    return alert.select("*", day.alias("alert_date"), F.lit(revision).alias("revision"), F.lit(False).alias("is_deleted"))
 
 
 def alert_backfill(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:

@@ -27,13 +27,17 @@ def order_table(path: str) -> KeyedTable:
 
 
 def alert_table(path: str) -> KeyedTable:
-    """Alert table: key alert_id, largest ts wins, by alert day."""
+    """Alert table: key alert_id, by alert day; a later revision wins, then the largest ts.
+
+    The streaming job revises alerts of windows that late events belong to,
+    and marks those deleted that no longer hold.
+    """
     arr = T.ArrayType(_S)
     types = {"uids": arr, "item_ids": arr, "events": arr, "ts": _L}
     fields = [T.StructField(c, types.get(c, _S)) for c in ALERT_COLUMNS]
-    fields.append(T.StructField("alert_date", _S))
+    fields += [T.StructField("alert_date", _S), T.StructField("revision", _L), T.StructField("is_deleted", T.BooleanType())]
     return KeyedTable(path, T.StructType(fields), ("alert_date", "alert_id"), "alert_date",
-                      ("ts",), keep_last=True, visible=tuple(ALERT_COLUMNS))
+                      ("revision", "ts"), keep_last=True, visible=tuple(ALERT_COLUMNS), deleted="is_deleted")
 
 
 # Change positions of the line, order and user a sale-detail row was matched

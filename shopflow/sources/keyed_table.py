@@ -193,14 +193,18 @@ class KeyedTable:
         return self._live(self._winners(self.stored_rows(spark)))
 
     def read_partition(self, spark: SparkSession, value: str) -> DataFrame:
-        """Live rows of one date; only its files are opened.
+        """Live rows of one date; only its files are opened (see ``read_partitions``)."""
+        return self.read_partitions(spark, [value])
+
+    def read_partitions(self, spark: SparkSession, values: list[str]) -> DataFrame:
+        """Live rows of some dates; only their files are opened.
 
         Where a key may change date, batches written since the last compaction
         may hold newer rows of it elsewhere.  Only then are the key and order
         columns of other dates read too.
         """
         stored = self.stored_rows(spark)
-        here = stored.where(F.col(self.partition) == F.lit(value))
+        here = stored.where(F.col(self.partition).isin(list(values)))
         if self.partition in self.key or self._batches(stored).isEmpty():
             return self._live(self._winners(here))
         rank = F.struct(*self.order)

@@ -1,20 +1,16 @@
 """Alert job: coupon-abuse alerts over sliding windows of the event topic.
 
-The job reads the event topic as a stream.  Each micro-batch moves the
-watermark to its latest event time less ``delay``, and the windows the
-watermark has passed are judged from the topic's own events.  The collector
-publishes each of its batches whole, so all that arrived with or before the
-micro-batch counts, however the topic's files are split into micro-batches,
-and a click arriving late still vetoes an alert.  ``delay`` must exceed the
-latest an event can arrive (three hours here).  Judged windows are final;
-events that came after that are counted, one row per micro-batch, in a small
-progress table.  It also keeps the watermark, so the job holds no other state.
-
-Per device and minute the last alerting window is kept, profiled and
-upserted by ``alert_id``; the latest window end wins, across batches too.
-
-The last ``delay`` of windows stays open until newer events move the
-watermark.  When a bounded replay has ended, ``drain`` judges them.
+Each micro-batch of events is added to the job's own store, by hour, and moves the
+watermark to its latest event time less ``delay``.  The windows that the
+watermark has passed are judged from the store, so a click that arrives late still vetoes
+an alert; ``delay`` should exceed the latest an event usually arrives (three hours
+here).  Events that come later still, or out of order in a replay, are counted in a
+small progress table, and the minutes they bear on are judged again: alerts that
+no longer hold are taken back.  So the alerts in the end don't depend on the order of events.
+
+Per device and minute the last alerting window is kept, profiled and upserted by
+``alert_id``.  The last ``delay`` of windows stays open until newer events move
+the watermark.  When a bounded replay has ended, ``drain`` judges them.
 """
 
 from __future__ import annotations
@@ -27,32 +23,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions import json_text_field
 from shopflow.operators import alerts
-from shopflow.operators.logs import EVENT_TOPIC, keep_where, with_parsed
+from shopflow.operators.logs import keep_where, with_parsed
 from shopflow.plans.alerts import alert_rows
 from shopflow.plans.tables import alert_table
 from shopflow.schemas import EVENT_FIELDS
 from shopflow.sources.keyed_table import KeyedTable, batch_label
-from shopflow.sources.topics import read_topic, subscribe
 from shopflow.streaming.common import Trigger, write_quarantine
 
 DEFAULT_DELAY_MS = 210 * 60_000
 DRAIN_BATCH_ID = 10**11
-PROGRESS = "batch_id long, watermark_ms long, last_offset long, late_events long"
+HOUR_MS, MINUTE_MS = 3_600_000, 60_000
+PROGRESS = "batch_id long, watermark_ms long, late_events long"
+STORED_EVENTS = "seq long, mid string, uid string, itemid string, evid string, ts long, hour long, batch string"
 
 
 @dataclass(frozen=True)
 class Progress:
-    """What a micro-batch left: windows judged up to where, last event seen, events too late."""
+    """What a micro-batch left: windows judged up to where, events that came after their windows were judged."""
 
     batch_id: int = -1
     watermark_ms: int = 0
-    last_offset: int = -1
     late_events: int = 0
 
 
 def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(events, rejects) from event-topic records."""
-    msgs = records.select(F.col("offset").alias("upload_id"), F.col("timestamp_ms").alias("received_ms"),
+    msgs = records.select(F.col("seq").alias("upload_id"), F.col("timestamp_ms").alias("received_ms"),
                           F.col("value").alias("log_string"))
     parsed = with_parsed(msgs)
     rejects = parsed.where(F.col("obj").isNull()).select("upload_id", "received_ms", "log_string")
@@ -65,14 +61,14 @@ def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_progress(spark: SparkSession, folder: str, progress: Progress) -> None:
     """Record a micro-batch's progress; a replay rewrites it."""
-    row = (progress.batch_id, progress.watermark_ms, progress.last_offset, progress.late_events)
+    row = (progress.batch_id, progress.watermark_ms, progress.late_events)
     (spark.createDataFrame([row], PROGRESS).coalesce(1).write.mode("overwrite")
      .parquet(f"{folder}/batch={batch_label(progress.batch_id)}"))
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Progress per micro-batch, with the number of events that came too late."""
-    return spark.read.schema(PROGRESS).parquet(folder).select("batch_id", "watermark_ms", "last_offset", "late_events")
+    return spark.read.schema(PROGRESS).parquet(folder).select("batch_id", "watermark_ms", "late_events")
 
 
 def progress_after(spark: SparkSession, folder: str, batch_id: int) -> Progress:
@@ -82,63 +78,83 @@ def progress_after(spark: SparkSession, folder: str, batch_id: int) -> Progress:
     return Progress(*spark.read.schema(PROGRESS).parquet(f"{folder}/batch={batch_label(batch_id)}").first())
 
 
-def judge(records: DataFrame, table: KeyedTable, batch_id: int, after_ms: int, until_ms: int | None,
-          rule: alerts.AlertRule) -> None:
-    """Upsert the alerts of windows ending after ``after_ms`` and up to ``until_ms``.
+def store_events(events: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a micro-batch's events to the store, by hour; a replay rewrites them."""
+    hour = F.floor(F.col("ts") / HOUR_MS)
+    (events.where("mid is not null").select("seq", "mid", "uid", "itemid", "evid", "ts", hour.alias("hour"), F.lit(batch_label(batch_id)).alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(folder))
+
+
+def stored_events(spark: SparkSession, folder: str, start_ms: int, end_ms: int | None) -> DataFrame:
+    """Events from ``start_ms`` up to ``end_ms``; only their hours' files are opened."""
+    events = spark.read.schema(STORED_EVENTS).parquet(folder).where((F.col("hour") >= start_ms // HOUR_MS) & (F.col("ts") >= start_ms))
+    return events if end_ms is None else events.where((F.col("hour") <= end_ms // HOUR_MS) & (F.col("ts") < end_ms))
+
+
+def judged(spark: SparkSession, folder: str, revision: int, after_ms: int, until_ms: int | None, rule: alerts.AlertRule) -> DataFrame:
+    """The alerts of windows ending from the minute of ``after_ms`` up to ``until_ms``."""
+    start = after_ms // MINUTE_MS * MINUTE_MS
+    events = stored_events(spark, folder, start - rule.window_ms, until_ms)
+    return alert_rows(alerts.alert_backfill(events, rule, start - 1, until_ms), revision)
 
-    The range of events is a plain predicate on the records' timestamp, which
-    the Parquet reader checks against row-group statistics.
-    """
-    records = records.where(F.col("timestamp_ms") >= F.lit(after_ms - rule.window_ms))
-    if until_ms is not None:
-        records = records.where(F.col("timestamp_ms") < F.lit(until_ms))
-    events = decode_event_records(records)[0].persist()
-    found = alert_rows(alerts.alert_backfill(events, rule, after_ms, until_ms)).persist()
-    try:
-        table.write_batch(found, batch_id)
-    finally:
-        found.unpersist()
-        events.unpersist()
 
+def revised(spark: SparkSession, folder: str, revision: int, late: DataFrame, until_ms: int, rule: alerts.AlertRule) -> DataFrame:
+    """The alerts of all minutes that ``late`` events bear on; those without one are marked deleted."""
+    first, last = F.floor(F.col("ts") / MINUTE_MS), F.floor((F.col("ts") + rule.window_ms) / MINUTE_MS)
+    minutes = late.select("mid", F.explode(F.sequence(first, last)).alias("minute")).where(F.col("minute") <= until_ms // MINUTE_MS).distinct()
+    span = late.agg(F.min("ts"), F.max("ts")).first()
+    start, end = span[0] - rule.window_ms - MINUTE_MS, min(until_ms, span[1] + rule.window_ms + MINUTE_MS)
+    events = stored_events(spark, folder, start, end).join(late.select("mid").distinct(), "mid", "left_semi")
+    found = alerts.alert_backfill(events, rule, None, end)
+    key = alerts.alert_id(F.col("mid"), F.col("minute") * MINUTE_MS)
+    asked = minutes.select(key.alias("alert_id"), F.col("mid").alias("asked_mid"), (F.col("minute") * MINUTE_MS).alias("asked_ms"))
+    rows = asked.join(found, "alert_id", "left").select(
+        "alert_id", F.col("asked_mid").alias("mid"), "uids", "item_ids", "events", F.coalesce("ts", "asked_ms").alias("ts"), F.col("ts").isNull().alias("gone"))
+    return alert_rows(rows, revision).withColumn("is_deleted", F.col("gone")).drop("gone")
 
-def alert_batch_writer(table: KeyedTable, topics: str, progress: str, delay_ms: int, rule: alerts.AlertRule):
-    """The ``foreachBatch`` function: move the watermark, judge what it passed."""
+
+def alert_batch_writer(table: KeyedTable, events: str, quarantine: str, progress: str, delay_ms: int, rule: alerts.AlertRule):
+    """The ``foreachBatch`` function: store the events, move the watermark, judge what it passed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = progress_after(spark, progress, batch_id - 1)
-        latest = batch.agg(F.max("timestamp_ms")).first()[0] or 0
-        mark = max(before.watermark_ms, (latest - delay_ms) // rule.slide_ms * rule.slide_ms)
-        records = read_topic(spark, topics, EVENT_TOPIC)
-        new = records.where(F.col("offset") > F.lit(before.last_offset)).agg(
-            F.max("offset").alias("last"), F.count_if(F.col("timestamp_ms") < F.lit(before.watermark_ms)).alias("late")).first()
-        if mark > before.watermark_ms:
-            judge(records, table, batch_id, before.watermark_ms, mark, rule)
-        last = before.last_offset if new.last is None else new.last
-        write_progress(spark, progress, Progress(batch_id, mark, last, new.late))
+        spark, batch = batch.sparkSession, batch.persist()
+        try:
+            before = progress_after(spark, progress, batch_id - 1)
+            decoded, rejects = decode_event_records(batch)
+            write_quarantine(rejects, quarantine, batch_id)
+            store_events(decoded, events, batch_id)
+            late = batch.where(F.col("timestamp_ms") < before.watermark_ms)
+            latest, late_count = batch.agg(F.max("timestamp_ms"), F.count_if(F.col("timestamp_ms") < before.watermark_ms)).first()
+            mark = max(before.watermark_ms, ((latest or 0) - delay_ms) // rule.slide_ms * rule.slide_ms)
+            found = judged(spark, events, batch_id + 1, before.watermark_ms, mark, rule) if mark > before.watermark_ms else None
+            if late_count:
+                late = decode_event_records(late)[0].where("mid is not null")
+                if not late.isEmpty():
+                    again = revised(spark, events, batch_id + 1, late, mark, rule)
+                    found = again if found is None else found.join(again, "alert_id", "left_anti").unionByName(again)
+            if found is not None:
+                table.write_batch(found, batch_id)
+            write_progress(spark, progress, Progress(batch_id, mark, late_count))
+        finally:
+            batch.unpersist()
 
     return write
 
 
-def start_alert_stream(spark: SparkSession, topics: str, table_path: str, quarantine: str, progress: str,
-                       checkpoint: str, trigger: Trigger = Trigger(), delay_ms: int = DEFAULT_DELAY_MS,
-                       rule: alerts.AlertRule = alerts.DEFAULT_RULE,
-                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the alert job and its quarantine over the event topic."""
-    records = subscribe(spark, topics, EVENT_TOPIC, max_files_per_trigger)
-    main = trigger.apply(
-        records.writeStream
-        .foreachBatch(alert_batch_writer(alert_table(table_path), topics, progress, delay_ms, rule))
-        .option("checkpointLocation", f"{checkpoint}/alerts")).start()
-    bad = trigger.apply(
-        decode_event_records(records)[1].writeStream
-        .foreachBatch(lambda df, i: write_quarantine(df, quarantine, i))
-        .option("checkpointLocation", f"{checkpoint}/quarantine")).start()
-    return [main, bad]
-
-
-def drain(spark: SparkSession, topics: str, table_path: str, progress: str,
-          rule: alerts.AlertRule = alerts.DEFAULT_RULE) -> None:
+def start_alert_stream(records: DataFrame, table_path: str, events: str, quarantine: str, progress: str, checkpoint: str,
+                       trigger: Trigger = Trigger(), delay_ms: int = DEFAULT_DELAY_MS,
+                       rule: alerts.AlertRule = alerts.DEFAULT_RULE) -> StreamingQuery:
+    """Start the alert job over a stream of the event topic's records.
+
+    ``events``, ``quarantine`` and ``progress`` are folders of the job's own;
+    keep them together with the table and the checkpoint.
+    """
+    writer = alert_batch_writer(alert_table(table_path), events, quarantine, progress, delay_ms, rule)
+    return trigger.apply(records.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)).start()
+
+
+def drain(spark: SparkSession, table_path: str, events: str, progress: str, rule: alerts.AlertRule = alerts.DEFAULT_RULE) -> None:
     """Judge, once input has ended, the windows that the job still holds open."""
-    mark = read_progress(spark, progress).agg(F.max("watermark_ms")).first()[0] or 0
-    judge(read_topic(spark, topics, EVENT_TOPIC), alert_table(table_path), DRAIN_BATCH_ID, mark, None, rule)
+    last = read_progress(spark, progress).agg(F.max("batch_id").alias("batch"), F.max("watermark_ms").alias("mark")).first()
+    if last.batch is not None:
+        alert_table(table_path).write_batch(judged(spark, events, last.batch + 1, last.mark, None, rule), DRAIN_BATCH_ID)

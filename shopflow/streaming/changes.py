@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions import image_to_json
 from shopflow.operators.changes import ROW_DATA
-from shopflow.sources.topics import publish, topic_records
+from shopflow.sources.topics import Topics, topic_records
 from shopflow.streaming.common import Trigger
 
 ORDER_TOPIC = "order"
@@ -45,11 +45,11 @@ def relay_records(entries: DataFrame, database: str = "shop") -> DataFrame:
                          F.col("execute_ms"), F.col("pos") + 1, F.col("event_type"))
 
 
-def start_change_relay(entries: DataFrame, topics: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+def start_change_relay(entries: DataFrame, topics: Topics, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Start the relay over a stream of binlog entries.
 
     The ids of relayed entries are remembered for good, on disk in the state
     store, so that a late entry is never lost and a late copy never repeated.
     """
-    relayed = relay_records(entries).dropDuplicates(["offset", "row_index"])
-    return trigger.apply(publish(relayed, topics, checkpoint)).start()
+    relayed = relay_records(entries).dropDuplicates(["seq", "row_index"])
+    return trigger.apply(topics.publish(relayed, checkpoint)).start()

@@ -17,14 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators.orders import order_decode_messages, order_rejects, stored_orders
 from shopflow.plans.tables import order_table
 from shopflow.sources.keyed_table import KeyedTable
-from shopflow.sources.topics import subscribe
-from shopflow.streaming.changes import ORDER_TOPIC
 from shopflow.streaming.common import Trigger, write_quarantine
 
 
 def decode_order_records(records: DataFrame) -> DataFrame:
     """Typed orders from order-topic records."""
-    msgs = records.select(F.col("offset").alias("entry_id"), F.col("row_index"), F.col("value").alias("message"))
+    msgs = records.select(F.col("seq").alias("entry_id"), F.col("row_index"), F.col("value").alias("message"))
     return order_decode_messages(msgs)
 
 
@@ -43,10 +41,9 @@ def order_batch_writer(table: KeyedTable, quarantine: str):
     return write
 
 
-def start_order_stream(spark, topics: str, table_path: str, quarantine: str, checkpoint: str,
-                       trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the order job over the order topic."""
-    records = subscribe(spark, topics, ORDER_TOPIC, max_files_per_trigger)
+def start_order_stream(records: DataFrame, table_path: str, quarantine: str, checkpoint: str,
+                       trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Start the order job over a stream of the order topic's records."""
     writer = (records.writeStream.foreachBatch(order_batch_writer(order_table(table_path), quarantine))
               .option("checkpointLocation", checkpoint))
     return trigger.apply(writer).start()

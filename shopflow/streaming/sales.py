@@ -26,7 +26,7 @@ from shopflow.operators.sales import full_years
 from shopflow.plans.tables import SALE_DETAIL_VERSION, sale_detail_table
 from shopflow.schemas import SALE_DETAIL_COLUMNS
 from shopflow.sources.keyed_table import KeyedTable
-from shopflow.sources.topics import subscribe
+from shopflow.sources.topics import Topics
 from shopflow.streaming.changes import ORDER_DETAIL_TOPIC, ORDER_TOPIC, USER_TOPIC
 from shopflow.streaming.common import Trigger
 
@@ -36,25 +36,25 @@ _TEXT = T.StringType()
 def _fields(records: DataFrame, names: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(n, _TEXT) for n in names])
     parsed = records.withColumn("_m", F.from_json("value", schema))
-    return parsed.select("offset", "row_index", *[F.col("_m")[n].alias(n) for n in names])
+    return parsed.select("seq", "row_index", *[F.col("_m")[n].alias(n) for n in names])
 
 
 def line_stream(records: DataFrame) -> DataFrame:
     lines = _fields(records, ["id", "order_id", "sku_id"])
     return lines.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id",
-                        F.col("offset").alias("line_entry"), F.col("row_index").cast("long").alias("line_row"))
+                        F.col("seq").alias("line_entry"), F.col("row_index").cast("long").alias("line_row"))
 
 
 def order_stream(records: DataFrame) -> DataFrame:
     orders = _fields(records, ["id", "user_id", "create_time"]).where(has_date_and_hour(F.col("create_time")))
     return orders.select(F.col("id").alias("o_id"), F.col("user_id"), text_date(F.col("create_time")).alias("dt"),
-                         F.col("offset").alias("order_entry"), F.col("row_index").cast("long").alias("order_row"))
+                         F.col("seq").alias("order_entry"), F.col("row_index").cast("long").alias("order_row"))
 
 
 def user_stream(records: DataFrame) -> DataFrame:
     users = _fields(records, ["id", "gender", "user_level", "birthday"])
     return users.select(F.col("id").alias("u_id"), F.col("gender").alias("user_gender"), "user_level", "birthday",
-                        F.col("offset").alias("user_entry"), F.col("row_index").cast("long").alias("user_row"))
+                        F.col("seq").alias("user_entry"), F.col("row_index").cast("long").alias("user_row"))
 
 
 def matched_details(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
@@ -86,12 +86,12 @@ def sale_detail_writer(table: KeyedTable):
     return write
 
 
-def start_sale_detail_stream(spark: SparkSession, topics: str, skus: DataFrame, table_path: str,
+def start_sale_detail_stream(spark: SparkSession, topics: Topics, skus: DataFrame, table_path: str,
                              checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Start the sale-detail job over the relay's topics."""
-    lines = line_stream(subscribe(spark, topics, ORDER_DETAIL_TOPIC))
-    orders = order_stream(subscribe(spark, topics, ORDER_TOPIC))
-    users = user_stream(subscribe(spark, topics, USER_TOPIC))
+    lines = line_stream(topics.subscribe(spark, ORDER_DETAIL_TOPIC))
+    orders = order_stream(topics.subscribe(spark, ORDER_TOPIC))
+    users = user_stream(topics.subscribe(spark, USER_TOPIC))
     details = matched_details(lines, orders, users, skus)
     writer = (details.writeStream.outputMode("append").foreachBatch(sale_detail_writer(sale_detail_table(table_path)))
               .option("checkpointLocation", checkpoint))
