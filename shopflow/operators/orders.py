@@ -126,3 +126,23 @@ def order_status_flow(entries: DataFrame, database: str = "shop", tz: str = "UTC
     ).where(F.col("id").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return (moves.groupBy("change_date", "from_status", "to_status")
             .agg(F.countDistinct("id").alias("orders")))
+
+
+def order_settlement(stored: DataFrame, entries: DataFrame, database: str = "shop") -> DataFrame:
+    """Per creation date, latest status and whether deleted: orders, amount ordered and amount paid.
+
+    The latest change of an order decides its status; a delete tells it by the
+    image before.  Each inserted payment row counts once.
+    """
+    rows = change_rows(select_entries(entries, database, "order_info", ["INSERT", "UPDATE", "DELETE"], dedup=False))
+    deleted = F.col("event_type") == F.lit("DELETE")
+    image = F.when(deleted, F.col("before")).otherwise(F.col("after"))
+    states = rows.select("entry_id", "row_index", after_image_value(image, "id").alias("id"),
+                         after_image_value(image, "order_status").alias("order_status"), deleted.alias("deleted"))
+    latest = one_per_key(states.where("id is not null"), ["id"], ["entry_id", "row_index"], keep_last=True)
+    paid = change_rows(select_entries(entries, database, "payment_info", ["INSERT"])).select(
+        after_image_value(F.col("after"), "order_id").alias("id"), after_image_value(F.col("after"), "total_amount").try_cast(AMOUNT_TYPE).alias("paid"))
+    paid = paid.groupBy("id").agg(F.sum("paid").alias("paid"))
+    orders = stored.select("id", "create_date", "total_amount").join(latest.select("id", "order_status", "deleted"), "id").join(paid, "id", "left")
+    return orders.groupBy("create_date", "order_status", "deleted").agg(
+        F.count("*").alias("order_count"), F.sum("total_amount").cast("double").alias("order_amount"), F.sum("paid").cast("double").alias("paid_amount"))

@@ -126,19 +126,20 @@ def dau_day_scan(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
     return table.read_partition(spark, day)
 
 
-def _dau_of_day(spark: SparkSession, folder: str, day: str) -> DataFrame:
+def dau_of_day(spark: SparkSession, folder: str, day: str) -> DataFrame:
+    """The DAU rows of ``day``, computed from that day's messages."""
     start, end = day_bounds_ms(day)
     return activity.dau_rows(_startups_in(spark, folder, start, end))
 
 
 def dau_total(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Daily active devices on ``day``."""
-    return activity.dau_total(_dau_of_day(spark, folder, day), day)
+    return activity.dau_total(dau_of_day(spark, folder, day), day)
 
 
 def dau_by_hour(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Devices per hour of their first startup on ``day``."""
-    return activity.dau_by_hour(_dau_of_day(spark, folder, day), day)
+    return activity.dau_by_hour(dau_of_day(spark, folder, day), day)
 
 
 def new_devices(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
 PART_COLUMN = "part"
+FILE_COLUMN = "file"
 # Batch label of rows that a rebuild or compaction wrote: one for each key.
 SETTLED = "settled"
 VERSIONS = "number long, parts array<struct<name: string, replaced: array<string>>>"
@@ -149,18 +150,19 @@ class KeyedTable:
 
     # -- reading -----------------------------------------------------------
     def _all(self, spark: SparkSession, version: Version) -> DataFrame:
-        """Every stored row that counts, with the part and batch that it came with."""
-        labels = [T.StructField(PART_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.StringType())]
+        """Every stored row that counts, with the part, batch and file that it came with."""
+        labels = [T.StructField(name, T.StringType()) for name in (PART_COLUMN, BATCH_COLUMN)]
         full = T.StructType([*self.schema.fields, *labels])
         try:
             rows = (spark.read.schema(full).option("basePath", self.path)
                     .parquet(*(f"{self.path}/{PART_COLUMN}={name}" for name, _ in version.parts)))
+            rows = rows.select("*", F.col("_metadata.file_path").alias(FILE_COLUMN))
         except AnalysisException:
             if version.number:
                 if len(version.parts) > 1 and version.parts[0][0] == "0":  # rebuilt before any batch came
                     return self._all(spark, Version(version.number, version.parts[1:]))
                 raise
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], full.add(FILE_COLUMN, T.StringType()))
         for name, replaced in version.parts:
             if replaced:
                 rows = rows.where((F.col(PART_COLUMN) != name) | ~F.col(self.partition).isin(list(replaced)))
@@ -174,10 +176,10 @@ class KeyedTable:
         first = F.row_number().over(Window.partitionBy(*self.key).orderBy(*rank))
         return rows.withColumn("_rank", first).where(F.col("_rank") == 1).drop("_rank")
 
-    def _live(self, winners: DataFrame) -> DataFrame:
+    def _live(self, winners: DataFrame, *more: str) -> DataFrame:
         if self.deleted:
             winners = winners.where(~F.coalesce(F.col(self.deleted), F.lit(False)))
-        return winners.select(*self.visible)
+        return winners.select(*self.visible, *more)
 
     def stored_rows(self, spark: SparkSession) -> DataFrame:
         """Every stored row, winners or not, with its batch label; none before the first write."""
@@ -185,13 +187,18 @@ class KeyedTable:
 
     def files(self, spark: SparkSession) -> DataFrame:
         """``(date, file, rows)``: the data files that hold each date."""
-        return (self.stored_rows(spark).groupBy(F.col(self.partition).alias("date"), F.col("_metadata.file_path").alias("file"))
+        return (self.stored_rows(spark).groupBy(F.col(self.partition).alias("date"), FILE_COLUMN)
                 .agg(F.count("*").alias("rows")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All live rows, one per key."""
         return self._live(self._winners(self.stored_rows(spark)))
 
+    def read_dated(self, spark: SparkSession) -> DataFrame:
+        """All live rows with the date they are stored under, also where readers don't see it otherwise."""
+        more = () if self.partition in self.visible else (self.partition,)
+        return self._live(self._winners(self.stored_rows(spark)), *more)
+
     def read_partition(self, spark: SparkSession, value: str) -> DataFrame:
         """Live rows of one date; only its files are opened (see ``read_partitions``)."""
         return self.read_partitions(spark, [value])

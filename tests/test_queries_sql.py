@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopflow.plans import activity, alerts, changes, orders, reports, sales
+from shopflow.plans import activity, alerts, changes, insights, metrics, orders, reports, sales
 from tests.sql_check import assert_same
 
 CASES = [
@@ -58,6 +58,12 @@ CASES = [
     (sales.sale_age_share, sales.SALE_AGE_SHARE_SQL, ()),
     (sales.sale_gender_share, sales.SALE_GENDER_SHARE_SQL, ()),
     (sales.sales_by_province, sales.SALES_BY_PROVINCE_SQL, ()),
+    (metrics.hourly_metrics, metrics.HOURLY_METRICS_SQL, ()),
+    (insights.order_attribution, insights.ORDER_ATTRIBUTION_SQL, ()),
+    (insights.app_sessions, insights.APP_SESSIONS_SQL, ()),
+    (insights.product_performance, insights.PRODUCT_PERFORMANCE_SQL, ()),
+    (insights.dau_by_area, insights.DAU_BY_AREA_SQL, ()),
+    (insights.order_settlement, insights.ORDER_SETTLEMENT_SQL, ()),
 ]
 
 IDS = [f"{q.__module__.rsplit('.', 1)[-1]}.{q.__name__}" for q, _, _ in CASES]
