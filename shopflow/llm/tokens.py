@@ -53,6 +53,12 @@ def _memory(coder: object) -> dict[str, bytes]:
     return {}
 
 
+@cache
+def ignores_case(path: str) -> bool:
+    """Whether a tokenizer lower-cases texts itself."""
+    return "Lowercase()" in str(tokenizer(path).normalizer)
+
+
 def _apart(path: str, texts: list[str]) -> Iterator[bytes]:
     for text in tokenizer(path).encode_batch_fast(texts, add_special_tokens=False):
         yield array("I", text.ids).tobytes()
@@ -113,6 +119,8 @@ def encode(texts: pa.Array, path: str, coder: Callable = library_ids) -> tuple[n
 
     ``coder`` gives the ids of a list of words by the tokenizer file ``path``.
     """
+    if coder is library_ids and ignores_case(path):
+        texts = pc.ascii_lower(texts)  # fewer different words
     words = words_of(texts)
     parts = words.flatten().dictionary_encode()
     coded = _encoded(parts, coder, path)
