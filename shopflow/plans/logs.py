@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,20 +122,35 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = 10_000)
     return logs.late_arrivals(read_log_uploads(spark, folder), threshold_ms)
 
 
-def write_archive(rows: DataFrame, archive: str) -> None:
-    """Write stamped lines as text, one folder per ``log_date`` with one per batch in it.
+def write_archive(rows: DataFrame, archive: str, seen: str) -> None:
+    """Add stamped lines to the daily text archive, each message once.
 
-    The batch folder is named for the messages in it, so another batch of the
-    same day adds to the archive, and the same one again changes nothing.
+    ``seen`` is a folder with the ids archived so far, by date.  A message that came
+    in an earlier batch is left out.  The batch's folder is named for the messages
+    in it, so writing the same batch again changes nothing.
     """
+    spark = rows.sparkSession
     count, ids = rows.agg(F.count("*"), F.sum(F.xxhash64("upload_id").cast("decimal(38,0)"))).first()
-    (rows.select(F.col("line").alias("value"), "log_date", F.lit(f"{count}-{ids}").alias("batch")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch").text(archive))
+    if not count:
+        return
+    label = f"{count}-{ids}"
+    new = rows.withColumn("batch", F.lit(label))
+    try:
+        known = spark.read.schema("upload_id long, log_date string, batch string").parquet(seen)
+        new = new.join(known.where(F.col("batch") != label), ["log_date", "upload_id"], "left_anti")
+    except AnalysisException:  # the first batch
+        pass
+    new = new.persist()
+    for writer, folder in ((new.select(F.col("line").alias("value"), "log_date", "batch").write.format("text"), archive),
+                           (new.select("upload_id", "log_date", "batch").write.format("parquet"), seen)):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch").save(folder)
+    new.unpersist()
 
 
 def log_archive(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Archive every stamped log as a JSON line in daily folders; return the rows written."""
+    """Archive every stamped log as a JSON line in daily folders under ``lines``; return all rows of the input."""
     rows = logs.collected_logs(read_log_uploads(spark, folder)).select(
         "log_date", "upload_id", F.col("log_json").alias("line"))
-    write_archive(rows, archive or job_folder(spark, "log_archive"))
+    folder = archive or job_folder(spark, "log_archive")
+    write_archive(rows, f"{folder}/lines", f"{folder}/seen")
     return rows

@@ -56,8 +56,8 @@ def test_age_needs_two_dates(spark):
 
 def test_exactly_one_object(spark):
     # Messages made up for the test.
-    good = ['{}', ' {"a":1}\n', '{"a":1,"a":2}', '{"a":"}]"}']
-    bad = ['{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', '[1]', '1', '"{}"', '', '{"a":1', '{"a":1}]', 'null', None]
+    good = ['{}', ' {"a":1}\n', '{"a":1,"a":2}', '{"a":"}]"}', '{"a":"end of message"}']
+    bad = ['{"a":1},"end of message"', '{"a":1} , "end of message",null', '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', '[1]', '1', '"{}"', '', '{"a":1', '{"a":1}]', 'null', None]
     allow_repeated_keys(spark)
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     assert [r[0] for r in df.where(is_json_object(F.col("t"))).collect()] == good

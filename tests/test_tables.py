@@ -33,14 +33,15 @@ def test_rebuild_replaces_stream_batches_and_later_ones_count(spark, tmp_path):
     assert [r.mid for r in table.read(spark).collect()] == ["d"]
 
 
-def test_archive_batches_of_one_day_add_up(spark, tmp_path):
-    folder = str(tmp_path / "archive")
-    schema = "upload_id long, log_date string, line string"
-    first = spark.createDataFrame([(1, "2024-03-01", "one"), (2, "2024-03-01", "two")], schema)
-    second = spark.createDataFrame([(3, "2024-03-01", "three")], schema)
-    for batch in (first, second, first):
-        write_archive(batch, folder)
-    assert sorted(r.value for r in spark.read.text(folder).collect()) == ["one", "three", "two"]
+def test_archive_holds_each_message_once(spark, tmp_path):
+    lines, seen = str(tmp_path / "lines"), str(tmp_path / "seen")
+    def batch(*ids):
+        return spark.createDataFrame([(i, "2024-03-01", f"line {i}") for i in ids], "upload_id long, log_date string, line string")
+
+    for rows_of_batch in (batch(1, 2), batch(2, 3), batch(1, 2), batch(2, 3), batch(3).limit(0)):
+        write_archive(rows_of_batch, lines, seen)
+        assert spark.read.text(lines).count() >= 2
+    assert sorted(r.value for r in spark.read.text(lines).collect()) == ["line 1", "line 2", "line 3"]
 
 
 ORDER = "id string, create_date string, order_status string, entry_id long, row_index int"
