@@ -27,7 +27,7 @@ SAMPLES = 2_000
 SAMPLE_CHARACTERS = 4_000
 DICTIONARY_BYTES = 64 << 10
 # Text in one row of blocks; a longer document has a row of its own.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 14 << 20
 BLOCKS = ("part int, number int, dictionary string, width int, doc_ids array<long>, counts array<long>, "
           "ends array<long>, data binary")
 
