@@ -82,7 +82,7 @@ def store_events(events: DataFrame, folder: str, batch_id: int) -> None:
     """Add a micro-batch's events to the store, by hour; a replay rewrites them."""
     hour = F.floor(F.col("ts") / HOUR_MS)
     (events.where("mid is not null").select("seq", "mid", "uid", "itemid", "evid", "ts", hour.alias("hour"), F.lit(batch_label(batch_id)).alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(folder))
+     .hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(folder))
 
 
 def stored_events(spark: SparkSession, folder: str, start_ms: int, end_ms: int | None) -> DataFrame:
