@@ -42,12 +42,12 @@ def cdc_filter(entries: DataFrame, database: str = "shop", table: str = "order_i
 
 
 def change_rows(selected: DataFrame) -> DataFrame:
-    """One row per changed row: ``entry_id``, 1-based ``row_index``, images."""
+    """One row per changed row: its entry, 1-based ``row_index``, images."""
     return selected.select(
-        "entry_id", "event_type", "execute_ms",
+        "entry_id", "table_name", "event_type", "execute_ms",
         F.posexplode("row_changes").alias("pos", "change"),
     ).select(
-        "entry_id", "event_type", "execute_ms",
+        "entry_id", "table_name", "event_type", "execute_ms",
         (F.col("pos") + 1).cast("int").alias("row_index"),
         F.col("change.before").alias("before"), F.col("change.after").alias("after"))
 
@@ -88,12 +88,12 @@ def cdc_user_relay(entries: DataFrame) -> DataFrame:
         "entry_id", "row_index", "user_id", "event_type", "message")
 
 
-def order_detail_flatten(entries: DataFrame) -> DataFrame:
-    """Typed order lines; the latest change row wins per line id."""
+def order_lines(entries: DataFrame) -> DataFrame:
+    """Typed order lines with the change they come from; the latest change row wins per line id."""
     rows = change_rows(select_entries(entries, "shop", "order_detail", ["INSERT"], dedup=False))
     a = F.col("after")
     lines = rows.select(
-        "entry_id", "row_index",
+        "entry_id", "row_index", "execute_ms",
         after_image_value(a, "id").alias("order_detail_id"),
         after_image_value(a, "order_id").alias("order_id"),
         after_image_value(a, "sku_id").alias("sku_id"),
@@ -102,9 +102,13 @@ def order_detail_flatten(entries: DataFrame) -> DataFrame:
         after_image_value(a, "sku_num").try_cast("int").alias("sku_num"),
         after_image_value(a, "create_time").alias("create_time"),
     ).where(F.col("order_detail_id").isNotNull())
-    latest = one_per_key(lines, ["order_detail_id"], ["entry_id", "row_index"], keep_last=True)
-    return latest.select("order_detail_id", "order_id", "sku_id", "sku_name", "order_price",
-                         "sku_num", "create_time")
+    return one_per_key(lines, ["order_detail_id"], ["entry_id", "row_index"], keep_last=True)
+
+
+def order_detail_flatten(entries: DataFrame) -> DataFrame:
+    """Typed order lines; the latest change row wins per line id."""
+    return order_lines(entries).select("order_detail_id", "order_id", "sku_id", "sku_name", "order_price",
+                                       "sku_num", "create_time")
 
 
 def user_changes(entries: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ and shares then work on one date's rows, which the date predicate prunes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import contains_all_tokens
@@ -19,6 +21,8 @@ from shopflow.schemas import SALE_DETAIL_COLUMNS
 AGE_BANDS = [("<20", None, 19), ("20-29", 20, 29), (">=30", 30, None)]
 # Genders of the sale-detail screen, compared exactly.
 GENDERS = ["M", "F"]
+# What sales are sliced by.
+CUBE = ["dt", "region_id", "sku_tm_id", "user_gender", "age_band"]
 
 
 def full_years(birthday: Column, on: Column) -> Column:
@@ -29,20 +33,23 @@ def full_years(birthday: Column, on: Column) -> Column:
     return (F.year(d) - F.year(b) - F.when(before_anniversary, 1).otherwise(0)).cast("int")
 
 
-def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
-    """One row per order line whose order, buyer and product all exist."""
-    o = orders.select(F.col("id").alias("order_id"), "user_id", F.col("create_date").alias("dt"))
+def sold_lines(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
+    """One row per order line whose order, buyer and product all exist.
+
+    Holds the columns of sale details, the order's province, and the line's price and units.
+    """
+    o = orders.select(F.col("id").alias("order_id"), "user_id", "province_id", F.col("create_date").alias("dt"))
     u = users.select(F.col("id").alias("user_id"), F.col("gender").alias("user_gender"),
                      "user_level", "birthday")
     p = skus.select(F.col("id").cast("string").alias("sku_id"), F.col("price").alias("sku_price"),
                     F.col("sku_name").alias("p_sku_name"), F.col("tm_id").cast("string").alias("sku_tm_id"))
-    joined = (lines.select("order_detail_id", "order_id", "sku_id")
+    joined = (lines.select("order_detail_id", "order_id", "sku_id", "order_price", "sku_num")
               .join(o, "order_id").join(u, "user_id").join(p, "sku_id"))
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
         full_years(F.col("birthday"), F.col("dt")).alias("user_age"), "user_level",
         F.col("sku_price").cast("decimal(16,2)").alias("sku_price"),
-        F.col("p_sku_name").alias("sku_name"), "sku_tm_id", "dt")
+        F.col("p_sku_name").alias("sku_name"), "sku_tm_id", "dt", "province_id", "order_price", "sku_num")
 
 
 def sale_detail_search(details: DataFrame, day: str, keyword: str) -> DataFrame:
@@ -85,6 +92,38 @@ def sale_gender_share(found: DataFrame) -> DataFrame:
     return _bands_to_rows(found.agg(*aggs), GENDERS)
 
 
+def age_band(age: Column) -> Column:
+    """Name of the band an age belongs to; NULL without an age."""
+    lowest, highest = -2**31, 2**31 - 1
+    return F.coalesce(*(F.when(age.between(lowest if lo is None else lo, highest if hi is None else hi), name)
+                        for name, lo, hi in AGE_BANDS))
+
+
+def sales_cube(sold: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Units, amount, orders and buyers for every combination of the ``CUBE`` columns, with all subtotals.
+
+    ``grouped_by`` names the columns a row is grouped by; the others are null.
+    Lines are summed for each order and brand first, then for each buyer, so
+    that distinct orders and buyers are plain sums and counts: an order has one
+    buyer and differs in its brands only.
+    """
+    regions = provinces.select(F.col("id").cast("string").alias("province_id"), "region_id")  # a short, fixed list
+    lines = sold.join(F.broadcast(regions), "province_id", "left").withColumn("age_band", age_band(F.col("user_age")))
+    brands = lines.groupBy("order_id", "user_id", *CUBE).agg(
+        F.sum("sku_num").alias("units"), F.sum(F.col("order_price") * F.col("sku_num")).alias("amount"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("sku_tm_id")) == 1
+    brands = brands.withColumn("leads", first.cast("int"))
+
+    subsets = [list(names) for size in range(len(CUBE) + 1) for names in combinations(CUBE, size)]
+    buyers = brands.groupingSets([["user_id", *names] for names in subsets], "user_id", *CUBE).agg(
+        F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE)).alias("grouped_by"),
+        F.when(F.grouping("sku_tm_id") == 0, F.count("*")).otherwise(F.sum("leads")).alias("orders"),
+        F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    return buyers.groupBy("grouped_by", *CUBE).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("sku_num"), F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("order_amount"),
+        F.sum("orders").alias("order_count"), F.count("*").alias("buyer_count"), F.count_if(F.col("orders") > 1).alias("repeat_buyer_count"))
+
+
 def _bands_to_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     """Unpivot a one-row count per band into ``(name, value, share)`` rows."""
     total = sum((F.col(f"`{n}`") for n in names[1:]), F.col(f"`{names[0]}`"))

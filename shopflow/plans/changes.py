@@ -59,7 +59,7 @@ SELECT entry_id, CAST(row_index AS INTEGER) AS row_index, {image_value('ch.after
 ORDER_DETAIL_CTE = rows_cte("order_detail", "'INSERT'") + f""",
 lines AS (
   SELECT * FROM (
-    SELECT {image_value('ch.after', 'id')} AS order_detail_id,
+    SELECT entry_id, {image_value('ch.after', 'id')} AS order_detail_id,
            {image_value('ch.after', 'order_id')} AS order_id,
            {image_value('ch.after', 'sku_id')} AS sku_id,
            {image_value('ch.after', 'sku_name')} AS sku_name,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import attribution, changes, logs, rings, sessions
+from shopflow.operators import attribution, carts, changes, logs, rings, sessions
 from shopflow.operators import orders as order_operators
 from shopflow.plans import activity, alerts
 from shopflow.plans.activity import DAU_CTE, DEFAULT_DAY
@@ -91,6 +91,17 @@ FROM base_province p LEFT JOIN dau d ON lower(d.area) = lower(p.name) AND d.log_
 GROUP BY p.id, p.name
 """
 
+CART_OUTCOMES_SQL = EVENTS_CTE + ORDER_DETAIL_CTE.replace("\nWITH ", ",\n", 1) + orders_cte(",") + """,
+bought AS (
+  SELECT DISTINCT o.user_id, l.sku_id, e.execute_ms AS order_ms
+  FROM lines l JOIN stored o ON o.id = l.order_id JOIN e ON e.entry_id = l.entry_id),
+adds AS (SELECT seq, uid, itemid, ts FROM events WHERE evid = 'addCart' AND uid IS NOT NULL AND itemid IS NOT NULL)
+SELECT first(a.seq ORDER BY a.ts, a.seq) AS first_seq, a.uid, a.itemid, min(a.ts) AS first_ms, max(a.ts) AS last_ms,
+       count(*) AS add_count, b.order_ms
+FROM adds a ASOF LEFT JOIN bought b ON b.user_id = a.uid AND b.sku_id = a.itemid AND b.order_ms >= a.ts
+GROUP BY a.uid, a.itemid, b.order_ms
+"""
+
 
 def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored order with the channel, version and device its buyer last started the app with.
@@ -134,6 +145,17 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
         0, [*actions, "order_count", "units", "sales_amount"])
 
 
+def cart_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of products put in a cart: the order they led to, or none, so that reminders can be sent."""
+    entries = read_binlog_entries(spark, folder)
+    added = logs.event_decode(read_log_uploads(spark, folder), dedup=False).where("evid = 'addCart' and uid is not null and itemid is not null")
+    path = job_folder(spark, "cart_adds")  # read twice, and far smaller than the logs
+    added.select("seq", "uid", "itemid", "ts").dropDuplicates(["seq"]).write.parquet(path)
+    buyers = stored_orders(spark, folder).select(F.col("id").alias("order_id"), F.col("user_id").alias("uid"))
+    bought = changes.order_lines(entries).join(buyers, "order_id").select("uid", F.col("sku_id").alias("itemid"), F.col("execute_ms").alias("order_ms"))
+    return carts.cart_outcomes(spark.read.schema("seq long, uid string, itemid string, ts long").parquet(path), bought.where("uid is not null and itemid is not null"))
+
+
 def dau_by_area(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Daily active devices per province on ``day``, with zeros; names match apart from case."""
     areas = activity.dau_of_day(spark, folder, day).where(F.col("log_date") == day).groupBy(F.lower("area").alias("area")).agg(F.count("*").alias("dau"))

@@ -9,6 +9,7 @@ from shopflow.operators import changes, sales
 from shopflow.plans.changes import ORDER_DETAIL_CTE, users_cte
 from shopflow.plans.orders import orders_cte, stored_orders
 from shopflow.plans.tables import SALE_DETAIL_VERSION, sale_detail_table
+from shopflow.schemas import SALE_DETAIL_COLUMNS
 from shopflow.session import job_folder
 from shopflow.sources.tables import read_base_province, read_binlog_entries, read_sku_info
 
@@ -68,12 +69,38 @@ LEFT JOIN stored o ON o.province_id = CAST(p.id AS VARCHAR) AND o.create_date =
 GROUP BY p.id, p.name
 """
 
+_CUBE = ["dt", "region_id", "sku_tm_id", "user_gender", "age_band"]
+
+SALES_CUBE_SQL = SALE_DETAIL_CTE + f""",
+facts AS (
+  SELECT d.dt, p.region_id, d.sku_tm_id, d.user_gender, d.order_id, d.user_id, l.sku_num, l.order_price * l.sku_num AS amount,
+         CASE WHEN d.user_age < 20 THEN '<20' WHEN d.user_age < 30 THEN '20-29' WHEN d.user_age >= 30 THEN '>=30' END AS age_band
+  FROM details d JOIN lines l ON l.order_detail_id = d.order_detail_id JOIN stored o ON o.id = d.order_id
+  LEFT JOIN base_province p ON CAST(p.id AS VARCHAR) = o.province_id),
+cells AS (
+  SELECT concat_ws(',', {', '.join(f"CASE WHEN m & {1 << i} > 0 THEN '{c}' END" for i, c in enumerate(_CUBE))}) AS grouped_by,
+         {', '.join(f"CASE WHEN m & {1 << i} > 0 THEN {c} END AS {c}" for i, c in enumerate(_CUBE))},
+         order_id, user_id, sku_num, amount
+  FROM facts, range(32) AS subsets(m)),
+buyers AS (
+  SELECT grouped_by, {', '.join(_CUBE)}, user_id, count(DISTINCT order_id) AS orders, sum(sku_num) AS units, sum(amount) AS amount
+  FROM cells GROUP BY ALL)
+SELECT grouped_by, {', '.join(_CUBE)}, CAST(coalesce(sum(units), 0) AS BIGINT) AS sku_num,
+       coalesce(CAST(sum(amount) AS DOUBLE), 0) AS order_amount, CAST(sum(orders) AS BIGINT) AS order_count,
+       count(*) AS buyer_count, count(*) FILTER (WHERE orders > 1) AS repeat_buyer_count
+FROM buyers GROUP BY ALL
+"""
+
+
+def _sold_lines(spark: SparkSession, folder: str) -> DataFrame:
+    entries = read_binlog_entries(spark, folder)
+    return sales.sold_lines(changes.order_detail_flatten(entries), stored_orders(spark, folder),
+                            changes.user_dim_merge(entries), read_sku_info(spark, folder))
+
 
 def details(spark: SparkSession, folder: str) -> DataFrame:
     """Sale-detail rows computed from the change history and products."""
-    entries = read_binlog_entries(spark, folder)
-    return sales.sale_detail(changes.order_detail_flatten(entries), stored_orders(spark, folder),
-                             changes.user_dim_merge(entries), read_sku_info(spark, folder))
+    return _sold_lines(spark, folder).select(*SALE_DETAIL_COLUMNS)
 
 
 def sale_detail(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
@@ -123,3 +150,8 @@ def sale_detail_report(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
 def sales_by_province(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Orders and amount per province on ``day``."""
     return sales.sales_by_province(stored_orders(spark, folder), read_base_province(spark, folder), day)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by day, region, brand, gender and age band, in every combination."""
+    return sales.sales_cube(_sold_lines(spark, folder), read_base_province(spark, folder))

@@ -64,3 +64,16 @@ def user_table(path: str) -> KeyedTable:
                T.StructField("is_deleted", T.BooleanType()), T.StructField("id_bucket", T.IntegerType())]
     return KeyedTable(path, T.StructType(fields), ("id_bucket", "id"), "id_bucket", ("entry_id", "row_index"),
                       keep_last=True, visible=tuple(USER_FIELDS), deleted="is_deleted")
+
+
+def history_table(path: str) -> KeyedTable:
+    """Row versions: key (table_name, entry_id, row_index), by table; the earliest end wins.
+
+    Changes that come late can only end a version earlier.  Deletes are stored
+    too, as readers don't see them but later batches need them.
+    """
+    visible = {"entry_id": _L, "row_index": T.IntegerType(), "table_name": _S, "row_id": _S, "from_ms": _L, "to_ms": _L, "row_json": _S}
+    hidden = {"is_deleted": T.BooleanType(), "end_entry": _L, "end_row": T.IntegerType()}
+    return KeyedTable(path, T.StructType([T.StructField(c, kind) for c, kind in (visible | hidden).items()]),
+                      ("table_name", "entry_id", "row_index"), "table_name", ("end_entry", "end_row"),
+                      keep_last=False, visible=tuple(visible), deleted="is_deleted")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopflow.plans import activity, alerts, changes, insights, metrics, orders, reports, sales
+from shopflow.plans import activity, alerts, changes, history, insights, metrics, orders, reports, sales
 from tests.sql_check import assert_same
 
 CASES = [
@@ -64,6 +64,9 @@ CASES = [
     (insights.product_performance, insights.PRODUCT_PERFORMANCE_SQL, ()),
     (insights.dau_by_area, insights.DAU_BY_AREA_SQL, ()),
     (insights.order_settlement, insights.ORDER_SETTLEMENT_SQL, ()),
+    (insights.cart_outcomes, insights.CART_OUTCOMES_SQL, ()),
+    (sales.sales_cube, sales.SALES_CUBE_SQL, ()),
+    (history.shop_history, history.SHOP_HISTORY_SQL, ("row_json",)),
 ]
 
 IDS = [f"{q.__module__.rsplit('.', 1)[-1]}.{q.__name__}" for q, _, _ in CASES]
