@@ -106,7 +106,7 @@ def details(spark: SparkSession, folder: str) -> DataFrame:
 def sale_detail(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Write the sale-detail table (partitioned by dt) and read it back."""
     table = sale_detail_table(table_path or job_folder(spark, "sale_detail"))
-    rows = details(spark, folder)
+    rows = details(spark, folder).withColumn("is_deleted", F.lit(False))
     for c in SALE_DETAIL_VERSION:
         rows = rows.withColumn(c, F.lit(0).cast("long"))
     table.write_backfill(rows)

@@ -46,12 +46,12 @@ SALE_DETAIL_VERSION = ("line_entry", "line_row", "order_entry", "order_row", "us
 
 
 def sale_detail_table(path: str) -> KeyedTable:
-    """Sale-detail table: key order_detail_id, by dt; the newest match wins."""
+    """Sale-detail table: key order_detail_id, by dt; the newest match wins, and lines of deleted users are gone."""
     types = {"user_age": T.IntegerType(), "sku_price": T.DecimalType(16, 2)}
     fields = [T.StructField(c, types.get(c, _S)) for c in SALE_DETAIL_COLUMNS]
-    fields += [T.StructField(c, _L) for c in SALE_DETAIL_VERSION]
+    fields += [T.StructField(c, _L) for c in SALE_DETAIL_VERSION] + [T.StructField("is_deleted", T.BooleanType())]
     return KeyedTable(path, T.StructType(fields), ("order_detail_id",), "dt",
-                      SALE_DETAIL_VERSION, keep_last=True, visible=tuple(SALE_DETAIL_COLUMNS))
+                      SALE_DETAIL_VERSION, keep_last=True, visible=tuple(SALE_DETAIL_COLUMNS), deleted="is_deleted")
 
 
 def user_table(path: str) -> KeyedTable:

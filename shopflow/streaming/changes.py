@@ -2,7 +2,7 @@
 
 Reads binlog entries as a stream, drops redelivered entries (same
 ``entry_id``, however late they come), keeps order
-inserts, order-line inserts and user inserts/updates of the shop
+inserts, order-line inserts and user changes of the shop
 database, and publishes one JSON message per changed row through a file
 sink.  The checkpoint records the last committed input files, so a
 restarted relay resumes after the last handled entry.
@@ -22,17 +22,22 @@ from shopflow.streaming.common import Trigger
 ORDER_TOPIC = "order"
 ORDER_DETAIL_TOPIC = "order_detail"
 USER_TOPIC = "user"
+USER_DELETE_TOPIC = "user_delete"
 
 # (topic, change table, operations relayed)
 RELAYS = [
     (ORDER_TOPIC, "order_info", ["INSERT"]),
     (ORDER_DETAIL_TOPIC, "order_detail", ["INSERT"]),
     (USER_TOPIC, "user_info", ["INSERT", "UPDATE"]),
+    (USER_DELETE_TOPIC, "user_info", ["DELETE"]),
 ]
 
 
 def relay_records(entries: DataFrame, database: str = "shop") -> DataFrame:
-    """Topic records for every relayed change row, in one pass over the entries."""
+    """Topic records for every relayed change row, in one pass over the entries.
+
+    They hold the row as it is after the change or, where it was deleted, as it was before.
+    """
     topic = None
     for name, table, ops in RELAYS:
         hit = (F.col("table_name") == F.lit(table)) & F.col("event_type").isin(*ops)
@@ -41,7 +46,8 @@ def relay_records(entries: DataFrame, database: str = "shop") -> DataFrame:
               .withColumn("topic", topic).where(F.col("topic").isNotNull()))
     rows = picked.select("topic", "entry_id", "execute_ms",
                          "event_type", F.posexplode("row_changes").alias("pos", "change"))
-    return topic_records(rows, F.col("topic"), F.col("entry_id"), image_to_json(F.col("change.after")),
+    image = F.when(F.col("event_type") == F.lit("DELETE"), F.col("change.before")).otherwise(F.col("change.after"))
+    return topic_records(rows, F.col("topic"), F.col("entry_id"), image_to_json(image),
                          F.col("execute_ms"), F.col("pos") + 1, F.col("event_type"))
 
 

@@ -1,12 +1,12 @@
 """Sale-detail job: match order lines with their order, buyer and product.
 
-Three change streams (order inserts, order-line inserts, user inserts and
-updates) are joined with stream-stream inner joins: Spark keeps each side's
+Three change streams (order inserts, order-line inserts, user changes) are joined with stream-stream inner joins: Spark keeps each side's
 unmatched rows in the state store and emits a match whenever the partner
 arrives, whichever comes first.  Products are a static table.  Matches are
 upserted by ``order_detail_id``; the row built from the newest line, order
 and user versions wins, so a user's later update re-matches their lines
-with the current level, and replays write the same rows again.
+with the current level, and replays write the same rows again.  A user's
+deletion matches their lines too, and marks them deleted.
 
 The joins carry no event-time bound (a line may wait indefinitely for its
 order), so join state grows with unmatched and matched keys; it lives in
@@ -24,10 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions import has_date_and_hour, text_date
 from shopflow.operators.sales import full_years
 from shopflow.plans.tables import SALE_DETAIL_VERSION, sale_detail_table
-from shopflow.schemas import SALE_DETAIL_COLUMNS
 from shopflow.sources.keyed_table import KeyedTable
 from shopflow.sources.topics import Topics
-from shopflow.streaming.changes import ORDER_DETAIL_TOPIC, ORDER_TOPIC, USER_TOPIC
+from shopflow.streaming.changes import ORDER_DETAIL_TOPIC, ORDER_TOPIC, USER_DELETE_TOPIC, USER_TOPIC
 from shopflow.streaming.common import Trigger
 
 _TEXT = T.StringType()
@@ -36,7 +35,7 @@ _TEXT = T.StringType()
 def _fields(records: DataFrame, names: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(n, _TEXT) for n in names])
     parsed = records.withColumn("_m", F.from_json("value", schema))
-    return parsed.select("seq", "row_index", *[F.col("_m")[n].alias(n) for n in names])
+    return parsed.select("seq", "row_index", "event_type", *[F.col("_m")[n].alias(n) for n in names])
 
 
 def line_stream(records: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def order_stream(records: DataFrame) -> DataFrame:
 def user_stream(records: DataFrame) -> DataFrame:
     users = _fields(records, ["id", "gender", "user_level", "birthday"])
     return users.select(F.col("id").alias("u_id"), F.col("gender").alias("user_gender"), "user_level", "birthday",
-                        F.col("seq").alias("user_entry"), F.col("row_index").cast("long").alias("user_row"))
+                        F.coalesce(F.col("event_type") == F.lit("DELETE"), F.lit(False)).alias("is_deleted"), F.col("seq").alias("user_entry"), F.col("row_index").cast("long").alias("user_row"))
 
 
 def matched_details(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def matched_details(lines: DataFrame, orders: DataFrame, users: DataFrame, skus:
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
         full_years(F.col("birthday"), F.col("dt")).alias("user_age"), "user_level",
-        F.col("sku_price").cast("decimal(16,2)").alias("sku_price"), "sku_name", "sku_tm_id", "dt",
+        F.col("sku_price").cast("decimal(16,2)").alias("sku_price"), "sku_name", "sku_tm_id", "dt", "is_deleted",
         *[F.col(c).cast("long").alias(c) for c in SALE_DETAIL_VERSION])
 
 
@@ -75,12 +74,9 @@ def sale_detail_writer(table: KeyedTable):
     """``foreachBatch``: keep the newest match per line within the batch, then upsert."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = F.struct(*SALE_DETAIL_VERSION)
-        newest = batch.groupBy("order_detail_id").agg(F.max(F.struct(version.alias("v"), *[
-            F.col(c) for c in SALE_DETAIL_COLUMNS if c != "order_detail_id"])).alias("r"))
-        rows = newest.select("order_detail_id", *[F.col("r")[c].alias(c) for c in SALE_DETAIL_COLUMNS
-                                                   if c != "order_detail_id"],
-                             *[F.col("r.v")[c].alias(c) for c in SALE_DETAIL_VERSION])
+        rest = [c for c in batch.columns if c not in ("order_detail_id", *SALE_DETAIL_VERSION)]
+        newest = batch.groupBy("order_detail_id").agg(F.max(F.struct(*SALE_DETAIL_VERSION, *rest)).alias("r"))
+        rows = newest.select("order_detail_id", "r.*")
         table.write_batch(rows, batch_id)
 
     return write
@@ -91,7 +87,7 @@ def start_sale_detail_stream(spark: SparkSession, topics: Topics, skus: DataFram
     """Start the sale-detail job over the relay's topics."""
     lines = line_stream(topics.subscribe(spark, ORDER_DETAIL_TOPIC))
     orders = order_stream(topics.subscribe(spark, ORDER_TOPIC))
-    users = user_stream(topics.subscribe(spark, USER_TOPIC))
+    users = user_stream(topics.subscribe(spark, USER_TOPIC, USER_DELETE_TOPIC))
     details = matched_details(lines, orders, users, skus)
     writer = (details.writeStream.outputMode("append").foreachBatch(sale_detail_writer(sale_detail_table(table_path)))
               .option("checkpointLocation", checkpoint))
