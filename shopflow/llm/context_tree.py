@@ -8,12 +8,14 @@ by the weights that context-tree weighting gives them.
 The counts of a large corpus fit no single machine.  So texts are cut into
 chunks, each chunk asks for its distinct byte runs and words only, and the
 questions are dealt out by their latest two bytes.  Whoever gets these has the
-whole subtree of contexts below, and answers all chunks.
+whole subtree of contexts below, and answers all chunks, one after the other: a
+task holds the distinct runs of one part, however many chunks ask for them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,11 @@ ASKED = "chunk long, shard int, keys binary, counts binary"
 HALF = np.log(0.5)
 # Rows of the statistics that hold no node of the tree.
 TOKENS, WORDS = -1, -2
+# Stands for all chunks together, and comes before each of them.
+ALL = -1
+# Keys gathered before they are merged, and answers sent at once.
+MERGED_KEYS = 1 << 20
+ANSWERS = 64
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -174,24 +181,36 @@ def _levels(runs: np.ndarray, counts: np.ndarray, bit: int) -> list[tuple]:
     return levels
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each shard in this task: its number, distinct keys, their counts, and who asked for which."""
-    parts = [batch for batch in batches if batch.num_rows]
-    if not parts:
-        return
-    rows = pa.Table.from_batches(parts).sort_by([("shard", "ascending"), ("chunk", "ascending")])
-    shard = rows["shard"].to_numpy()
-    cuts = np.r_[0, np.flatnonzero(np.diff(shard)) + 1, len(shard)]
-    for start, stop in zip(cuts, cuts[1:], strict=False):
-        asked = [_unpacked(rows["keys"][i], "<u8") for i in range(start, stop)]
-        counts = np.concatenate([_unpacked(rows["counts"][i], "<u4") for i in range(start, stop)])
-        keys, member = np.unique(np.concatenate(asked), return_inverse=True)
-        yield int(shard[start]), keys, np.bincount(member, counts, len(keys)), rows["chunk"][start:stop], np.split(member, np.cumsum([len(a) for a in asked])[:-1])
+def _rows_by(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int, Iterator[dict[str, pa.Scalar]]]]:
+    """The rows of a sorted partition, one at a time, in groups of equal ``name``."""
+    rows = ({c: batch[c][i] for c in batch.schema.names} for batch in batches for i in range(batch.num_rows))
+    return groupby(rows, lambda row: row[name].as_py())
+
+
+def _totalled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each shard over all chunks, with their counts."""
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, member = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        return keys, np.bincount(member, np.concatenate([c for _, c in parts]), len(keys))
+
+    for shard, rows in _rows_by(batches, "shard"):
+        parts, held = [], 0
+        for row in rows:
+            parts.append((_unpacked(row["keys"], "<u8"), _unpacked(row["counts"], "<u4")))
+            held += len(parts[-1][0])
+            if held > max(MERGED_KEYS, len(parts[0][0])):
+                parts, held = [merged(parts)], 0
+        keys, counts = merged(parts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([ALL]), pa.array([shard], pa.int32()), pa.array([_packed(keys)], pa.binary()), pa.array([_packed(counts)], pa.binary())],
+            ["chunk", "shard", "keys", "counts"])
 
 
 def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What contexts of one byte need to know of longer ones, and how many tokens and words there are."""
-    for shard, keys, counts, *_ in _merged(batches):
+    for shard, rows in _rows_by(batches, "shard"):
+        total = next(rows)
+        keys, counts = _unpacked(total["keys"], "<u8"), _unpacked(total["counts"], "<f8")
         node, zeros, ones, below = [np.array([TOKENS, WORDS])], [np.array([counts.sum(), (counts > 0).sum()])], [np.zeros(2)], [np.zeros(2)]
         if shard < SHARDS:
             node, zeros, ones, below = [], [], [], []
@@ -218,26 +237,44 @@ def _roots(summary) -> np.ndarray:
     return np.stack(np.broadcast_arrays(*spread(tuple(x[None] for x in above), share, zeros, ones)))
 
 
+def _log_chances(keys: np.ndarray, counts: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The log10 probability of the last byte of each run after those before it."""
+    values = np.zeros(len(keys))
+    for bit in range(8):
+        levels = _levels(keys, counts, bit)
+        found = levels[-1][0]
+        above = tuple(x[(found >> np.uint64(8 + bit)).astype(np.int64), (found & np.uint64((1 << bit) - 1)).astype(np.int64) | 1 << bit] for x in roots)
+        for level, (_, zeros, ones, share, _, _) in reversed(list(enumerate(levels))):
+            above = spread(above, share, zeros, ones)
+            above = tuple(x[levels[level][5]] for x in above)
+        one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
+        values += np.log10(np.where(one, above[0], 1 - above[0]))
+    return values
+
+
 def _answered(roots: np.ndarray):
     """Task side: the log10 probability of each byte run asked for, and the count of each word."""
+    def batch(shard: int, answers: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        chunks, data = zip(*answers, strict=True)
+        return pa.RecordBatch.from_arrays([
+            pa.array(chunks), pa.array([shard] * len(chunks), pa.int32()), pa.nulls(len(chunks), pa.list_(pa.int64())),
+            pa.nulls(len(chunks), pa.list_(pa.bool_())), pa.array(data, pa.binary()),
+        ], ["chunk", "shard", "doc_ids", "learned", "data"])
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, counts, chunks, asked in _merged(batches):
-            values = counts
+        for shard, rows in _rows_by(batches, "shard"):
+            total = next(rows)
+            keys, values = _unpacked(total["keys"], "<u8"), _unpacked(total["counts"], "<f8")
             if shard < SHARDS:
-                values = np.zeros(len(keys))
-                for bit in range(8):
-                    levels = _levels(keys, counts, bit)
-                    found = levels[-1][0]
-                    above = tuple(x[(found >> np.uint64(8 + bit)).astype(np.int64), (found & np.uint64((1 << bit) - 1)).astype(np.int64) | 1 << bit] for x in roots)
-                    for level, (_, zeros, ones, share, _, _) in reversed(list(enumerate(levels))):
-                        above = spread(above, share, zeros, ones)
-                        above = tuple(x[levels[level][5]] for x in above)
-                    one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
-                    values += np.log10(np.where(one, above[0], 1 - above[0]))
-            yield pa.RecordBatch.from_arrays([
-                chunks.combine_chunks(), pa.array([shard] * len(asked), pa.int32()), pa.nulls(len(asked), pa.list_(pa.int64())),
-                pa.nulls(len(asked), pa.list_(pa.bool_())), pa.array([_packed(values[a]) for a in asked], pa.binary()),
-            ], ["chunk", "shard", "doc_ids", "learned", "data"])
+                values = _log_chances(keys, values, roots)
+            answers = []
+            for row in rows:
+                answers.append((row["chunk"].as_py(), _packed(values[np.searchsorted(keys, _unpacked(row["keys"], "<u8"))])))
+                if len(answers) == ANSWERS:
+                    yield batch(shard, answers)
+                    answers = []
+            if answers:
+                yield batch(shard, answers)
 
     return answer
 
@@ -245,22 +282,16 @@ def _answered(roots: np.ndarray):
 def _scored(tokens: float, words: float):
     """Task side: add up the answers for each text of a chunk."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        if not parts:
-            return
-        rows = pa.Table.from_batches(parts).sort_by([("chunk", "ascending"), ("shard", "ascending")])
-        chunk, shard = rows["chunk"].to_numpy(), rows["shard"].to_numpy()
-        cuts = np.r_[0, np.flatnonzero(np.diff(chunk)) + 1, len(chunk)]
-        for start, stop in zip(cuts, cuts[1:], strict=False):
-            data = np.frombuffer(zstandard.ZstdDecompressor().decompress(rows["data"][start].as_buffer()), np.uint8)
-            ids, learned = rows["doc_ids"][start].values, rows["learned"][start].values
-            middle = start + int(np.searchsorted(shard[start:stop], SHARDS))
+        for _, group in _rows_by(batches, "chunk"):
+            chunk, *answers = group
+            data = np.frombuffer(zstandard.ZstdDecompressor().decompress(chunk["data"].as_buffer()), np.uint8)
+            ids, learned = chunk["doc_ids"].values, chunk["learned"].values
             sums = []
             for kind, (keys, owner) in enumerate(_questions(data)):
                 known, _ = _distinct(keys)
                 order = np.argsort(_shard(known, bool(kind)), kind="stable")
                 values = np.zeros(len(known))
-                values[order] = np.concatenate([_unpacked(rows["data"][i], "<f8") for i in (range(middle, stop) if kind else range(start + 1, middle))])
+                values[order] = np.concatenate([_unpacked(a["data"], "<f8") for a in answers if (a["shard"].as_py() >= SHARDS) == bool(kind)])
                 found = values[np.searchsorted(known, keys)]
                 if kind:
                     sums += [np.bincount(owner, minlength=len(ids)), np.bincount(owner, found > 0, len(ids)).astype(np.int64)]
@@ -287,11 +318,12 @@ def scores(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
     chunks = stored(texts_of(docs).withColumn("learned", ~held_out).mapInArrow(_chunks, CHUNK), "text-chunks")
     asked = stored(chunks.mapInArrow(_ask, ASKED), "questions")
-    summary = asked.repartition("shard").mapInArrow(_summarised, "node long, zeros double, ones double, below double").groupBy("node").agg(
+    totals = stored(asked.repartition("shard").sortWithinPartitions("shard").mapInArrow(_totalled, ASKED), "totals")
+    summary = totals.mapInArrow(_summarised, "node long, zeros double, ones double, below double").groupBy("node").agg(
         *(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas()  # 65,282 rows at most
     total = summary.set_index("node")["zeros"]
     roots = _roots(summary[summary["node"] >= 0])
-    answers = asked.repartition("shard").mapInArrow(_answered(roots), CHUNK)
-    return chunks.union(answers).repartition("chunk").mapInArrow(
+    answers = asked.union(totals).repartition("shard").sortWithinPartitions("shard", "chunk").mapInArrow(_answered(roots), CHUNK)
+    return chunks.union(answers).repartition("chunk").sortWithinPartitions("chunk", "shard").mapInArrow(
         _scored(total.get(TOKENS, 0.0), total.get(WORDS, 0.0)),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")

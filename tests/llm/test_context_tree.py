@@ -7,6 +7,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from shopflow.llm import context_tree
 from shopflow.llm.context_tree import DEPTH, normal_form, scores
 
@@ -88,3 +91,19 @@ def test_scores_match_a_direct_tree(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert scores(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_questions_of_many_chunks_are_summed_in_parts(monkeypatch):
+    monkeypatch.setattr(context_tree, "MERGED_KEYS", 40)
+    rng, want, batches = random.Random(2), defaultdict(Counter), []
+    for shard in (3, 4):
+        for chunk in range(30):
+            keys = np.array(sorted(rng.sample(range(90), rng.randrange(1, 20))), np.uint64)
+            want[shard].update({int(k): chunk for k in keys})
+            batches.append(pa.RecordBatch.from_arrays([
+                pa.array([chunk]), pa.array([shard], pa.int32()), pa.array([context_tree._packed(keys)]),
+                pa.array([context_tree._packed(np.full(len(keys), chunk, np.uint32))])], ["chunk", "shard", "keys", "counts"]))
+    for batch in context_tree._totalled(iter(batches)):
+        keys, counts = (context_tree._unpacked(batch[name][0], kind) for name, kind in (("keys", "<u8"), ("counts", "<f8")))
+        assert dict(zip(keys.tolist(), counts.tolist(), strict=True)) == want.pop(batch["shard"][0].as_py())
+    assert not want
