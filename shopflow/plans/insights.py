@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import attribution, carts, changes, logs, rings, sessions
+from shopflow.operators import attribution, carts, changes, logs, rings, sessions, similar
 from shopflow.operators import orders as order_operators
 from shopflow.plans import activity, alerts
 from shopflow.plans.activity import DAU_CTE, DEFAULT_DAY
@@ -102,6 +102,23 @@ FROM adds a ASOF LEFT JOIN bought b ON b.user_id = a.uid AND b.sku_id = a.itemid
 GROUP BY a.uid, a.itemid, b.order_ms
 """
 
+SIMILAR_PRODUCTS_SQL = EVENTS_CTE + ORDER_DETAIL_CTE.replace("\nWITH ", ",\n", 1) + orders_cte(",") + """,
+interests AS (
+  SELECT DISTINCT s.id AS sku_id, i.uid
+  FROM (SELECT uid, itemid AS sku FROM events
+        UNION ALL SELECT o.user_id, l.sku_id FROM lines l JOIN stored o ON o.id = l.order_id) i
+  JOIN sku_info s ON CAST(s.id AS VARCHAR) = i.sku WHERE i.uid IS NOT NULL),
+sizes AS (SELECT sku_id, count(*) AS accounts FROM interests GROUP BY sku_id),
+pairs AS (
+  SELECT a.sku_id, b.sku_id AS other_sku_id, count(*) AS shared_accounts
+  FROM interests a JOIN interests b ON b.uid = a.uid AND b.sku_id <> a.sku_id GROUP BY a.sku_id, b.sku_id),
+compared AS (
+  SELECT p.*, shared_accounts / (a.accounts + b.accounts - shared_accounts) AS similarity
+  FROM pairs p JOIN sizes a ON a.sku_id = p.sku_id JOIN sizes b ON b.sku_id = p.other_sku_id)
+SELECT sku_id, row_number() OVER (PARTITION BY sku_id ORDER BY similarity DESC, other_sku_id) AS rank, other_sku_id, shared_accounts, similarity
+FROM compared QUALIFY rank <= 10
+"""
+
 
 def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored order with the channel, version and device its buyer last started the app with.
@@ -156,6 +173,21 @@ def cart_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return carts.cart_outcomes(spark.read.schema("seq long, uid string, itemid string, ts long").parquet(path), bought.where("uid is not null and itemid is not null"))
 
 
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products that share most of each product's accounts, to suggest beside it.
+
+    Accounts are interested in products that their events name or that they ordered.
+    """
+    seen = logs.event_decode(read_log_uploads(spark, folder), dedup=False).select("uid", F.col("itemid").alias("sku"))
+    buyers = stored_orders(spark, folder).select(F.col("id").alias("order_id"), F.col("user_id").alias("uid"))
+    bought = changes.order_detail_flatten(read_binlog_entries(spark, folder)).join(buyers, "order_id").select("uid", F.col("sku_id").alias("sku"))
+    products = read_sku_info(spark, folder).select(F.col("id").alias("sku_id"), F.col("id").cast("string").alias("sku"))
+    interests = seen.union(bought).where("uid is not null").distinct().join(products, "sku").select("sku_id", "uid")
+    path = job_folder(spark, "product_interests")
+    interests.write.parquet(path)
+    return similar.similar_products(spark.read.schema(interests.schema).parquet(path))
+
+
 def dau_by_area(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Daily active devices per province on ``day``, with zeros; names match apart from case."""
     areas = activity.dau_of_day(spark, folder, day).where(F.col("log_date") == day).groupBy(F.lower("area").alias("area")).agg(F.count("*").alias("dau"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from shopflow.operators.attribution import order_attribution
 from shopflow.operators.rings import abuse_rings
 from shopflow.operators.sessions import app_sessions
+from shopflow.operators.similar import similar_products
 from shopflow.plans import alerts, insights
 from shopflow.session import job_folder
 
@@ -81,3 +82,21 @@ def test_sessions_over_many_slices(spark):
             ("m", 4, 91 * minute, 91 * minute, "ch", "v1", 1, 1, 1, "p6", "p6"), ("n", 6, 5 * minute, 5 * minute, "ch", "v1", 0, 0, 0, None, None)]
     for slice_ms in (minute, 40 * minute, 10**9):
         assert sorted(map(tuple, app_sessions(frame, slice_ms=slice_ms).collect()), key=str) == want
+
+
+def test_similar_products_with_accounts_that_see_everything(spark):
+    rng = random.Random(3)
+    rows = {(sku, f"crawler{i}") for i in range(4) for sku in range(60) if rng.random() < 1 - i / 5}  # made up
+    rows |= {(rng.randrange(60), f"u{rng.randrange(40)}") for _ in range(120)}
+    seen_by = defaultdict(set)
+    for sku, uid in rows:
+        seen_by[sku].add(uid)
+    frame = spark.createDataFrame(sorted(rows), "sku_id long, uid string")
+    want = []
+    for sku, mine in seen_by.items():
+        others = sorted((-len(mine & theirs) / len(mine | theirs), other, len(mine & theirs))
+                        for other, theirs in seen_by.items() if other != sku and mine & theirs)
+        want += [(sku, rank, other, shared, -score) for rank, (score, other, shared) in enumerate(others[:5], 1)]
+    for busiest in (1, 3, 8):
+        assert sorted(map(tuple, similar_products(frame, busiest, ranks=5).collect())) == sorted(want)
+    assert similar_products(frame.limit(0)).count() == 0

@@ -65,6 +65,7 @@ CASES = [
     (insights.dau_by_area, insights.DAU_BY_AREA_SQL, ()),
     (insights.order_settlement, insights.ORDER_SETTLEMENT_SQL, ()),
     (insights.cart_outcomes, insights.CART_OUTCOMES_SQL, ()),
+    (insights.similar_products, insights.SIMILAR_PRODUCTS_SQL, ()),
     (sales.sales_cube, sales.SALES_CUBE_SQL, ()),
     (history.shop_history, history.SHOP_HISTORY_SQL, ("row_json",)),
 ]
