@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopflow.llm import token_files
-from shopflow.llm.token_files import read_tokens, write_tokens
+from shopflow.llm.token_files import read_tokens, stretches, write_tokens
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, start string, part int"
@@ -37,3 +37,19 @@ def test_round_trip(spark, monkeypatch, tmp_path, block):
 def test_no_documents(spark, tmp_path):
     write_tokens(spark.createDataFrame([], SCHEMA), str(tmp_path / "tokens"), BYTES, 0)
     assert read_tokens(spark, str(tmp_path / "tokens")).count() == 0
+
+
+def test_single_documents_open_their_own_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 10)
+    folder = str(tmp_path / "tokens")
+    write_tokens(spark.createDataFrame([(i, "ten letters", "x", 1) for i in range(50)], SCHEMA), folder, BYTES, 0)
+    plan = read_tokens(spark, folder, [7])._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(first,7)" in plan and "GreaterThanOrEqual(last,7)" in plan
+    assert [r.doc_id for r in read_tokens(spark, folder, [7]).collect()] == [7]
+    assert read_tokens(spark, folder, []).count() == 0
+
+
+def test_the_dictionary_learns_from_whole_documents():
+    short, long = bytes(range(200)) * 50, b"a" * 5_000_000 + b"z" * 5_000
+    assert b"".join(stretches(short)) == short and stretches(b"") == []
+    assert len(stretches(long)) == token_files.STRETCHES and b"z" in stretches(long)[-1]
