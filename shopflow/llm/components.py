@@ -22,16 +22,25 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
+def _least(links: DataFrame) -> DataFrame:
+    """The smallest ``b`` of each ``a``.
+
+    Stored, so that Spark knows its size: it then joins a small one without
+    moving the links, and splits the links of a busy node for a large one.
+    """
+    return stored(links.groupBy("a").agg(F.min("b").alias("low")), "least-links")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest one."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    low = _least(both).select("a", F.least("a", "low").alias("low"))
     return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    low = _least(edges)
     moved = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(low).distinct()
 
@@ -41,8 +50,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two long columns ``a`` and ``b``; ``component`` is the
     smallest node reachable.  Alternates large-star and small-star steps,
-    which need few rounds even for long chains; each node's minimum is
-    combined before the shuffle, so a node with many links is no hot spot.
+    which need few rounds even for long chains.  Each node's minimum is combined
+    before the shuffle and joined to its links as a table of its own, so the
+    links of a busy node needn't meet in one task.
     Null ends and loops are left out; no edges give no rows.
     """
     edges = edges.toDF("a", "b").where("a <> b")
@@ -53,4 +63,4 @@ def components(edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             return edges.toDF("node", "component")
         seen = state
-        edges = stored(_small_star(_large_star(edges)), "edges")
+        edges = stored(_small_star(stored(_large_star(edges), "edges")), "edges")

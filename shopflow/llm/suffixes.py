@@ -194,7 +194,7 @@ def repeated_spans(docs: DataFrame, words: int = 50) -> DataFrame:
     runs = texts_of(docs).where("doc_id is not null").mapInArrow(_cut_runs(words), RUNS)
     common = stored(runs.where("hashes is not null").groupBy(F.col("key").alias("common_key")).agg(F.count("*").alias("n")).where(
         F.col("n") > MOST_RUNS).select("common_key"), "common-suffixes")
-    marked = runs.join(F.broadcast(common), F.col("key") == F.col("common_key"), "left").withColumn("common", F.col("common_key").isNotNull()).drop("common_key")
+    marked = runs.join(common, F.col("key") == F.col("common_key"), "left").withColumn("common", F.col("common_key").isNotNull()).drop("common_key")
     place = F.when(F.col("common"), F.xxhash64("key", "doc_id", "start")).otherwise(F.col("key"))
     found = stored(marked.withColumn("place", place).repartition("place").drop("place").mapInArrow(
         _matched(words), "doc_id long, start long, stop long, kind long"), "repeats")
