@@ -12,11 +12,10 @@ Two plans compute the alerts:
 
 * ``coupon_alerts``/``alert_per_minute`` follow the rule literally: place
   every event in its 60 windows and build the full profile per window.
-* ``alert_backfill`` first decides which windows alert from 5-second
-  panes holding at most three accounts each, keeps the last alerting
-  window per device and minute, and only then gathers the events of
-  those windows.  Work per window is bounded however busy a device is,
-  and full profiles are built for alerts only.
+* ``alert_backfill`` first decides which windows alert from summaries of
+  5-second panes, keeps the last alerting window per device and minute,
+  and only then gathers the events of those windows.  Events are shuffled
+  once for each step, and full profiles are built for alerts only.
 """
 
 from __future__ import annotations
@@ -117,102 +116,118 @@ def alert_per_minute(alerts: DataFrame) -> DataFrame:
 # -- pane plans ---------------------------------------------------------------
 #
 # A pane is one slide (5 s) of one device.  Every window is the union of 60
-# consecutive panes, so per-pane partial profiles are computed once and then
-# merged per window, instead of copying each event into 60 windows.
+# consecutive panes and is named by its last one.  Events are dealt out by device
+# and hour; a task then reads an hour's windows off its panes in order, so that
+# events are shuffled once and not copied into 60 windows.
+
+BLOCK_MS = 3_600_000
+
 
 def _pane(rule: AlertRule) -> Column:
     return F.floor(F.col("ts") / F.lit(rule.slide_ms)).cast("long")
 
 
-def _ends_of_pane(rule: AlertRule) -> Column:
-    """Ends of the windows holding a pane: pane end, then 59 more slides."""
-    slide, n = rule.slide_ms, rule.windows_per_event
-    first_end = (F.col("pane") + F.lit(1)) * F.lit(slide)
-    return F.explode(F.sequence(first_end, first_end + F.lit((n - 1) * slide), F.lit(slide).cast("long")))
+def _end(pane: Column, rule: AlertRule) -> Column:
+    return (pane + F.lit(1)) * F.lit(rule.slide_ms)
+
+
+def _block_panes(rule: AlertRule) -> int:
+    return max(BLOCK_MS // rule.slide_ms, rule.windows_per_event)
 
 
-def pane_profiles(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """Per device and pane: coupon accounts and items, actions, clicked."""
+def pane_profiles(events: DataFrame, rule: AlertRule = DEFAULT_RULE, *more: Column) -> DataFrame:
+    """Per device, block and pane: coupon accounts and items, actions in order, clicked, and ``more`` aggregates.
+
+    A pane comes in each block that has a window with it: its own, and the next
+    one near the end.
+    """
     coupon = F.col("evid") == F.lit(rule.coupon_action)
     action = F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))
-    return (events.where(F.col("mid").isNotNull()).groupBy("mid", _pane(rule).alias("pane")).agg(
+    size, pane = _block_panes(rule), F.col("pane")
+    blocks = F.array_distinct(F.array(*(F.floor(at / F.lit(size)) for at in (pane, pane + F.lit(rule.windows_per_event - 1)))))
+    dealt = events.where(F.col("mid").isNotNull()).withColumn("pane", _pane(rule)).withColumn("block", F.explode(blocks))
+    return dealt.repartition("mid", "block").groupBy("mid", "block", "pane").agg(
         F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
         # A set of (ts, seq, evid): redelivered copies share seq and collapse.
-        F.collect_set(action).alias("actions"),
-        F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked")))
+        F.transform(F.array_sort(F.collect_set(action)), lambda a: a["evid"]).alias("events"),
+        F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked"), *more)
 
 
-def _merge_panes(panes: DataFrame) -> DataFrame:
-    """Fold the pane profiles of each ``(mid, window_end)`` into a window profile."""
-    return panes.groupBy("mid", "window_end").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.transform(F.array_sort(F.flatten(F.collect_list("actions"))), lambda a: a["evid"]).alias("events"),
-        F.bool_or("clicked").alias("clicked"))
+def _with_recent(panes: DataFrame, rule: AlertRule) -> DataFrame:
+    """Add ``recent``: the panes of the window that ends with this one, in order."""
+    window = Window.partitionBy("mid", "block").orderBy("pane").rangeBetween(1 - rule.windows_per_event, 0)
+    return panes.withColumn("recent", F.collect_list(F.struct("pane", "uids", "item_ids", "events", "clicked")).over(window))
+
+
+def _accounts(panes: str) -> Column:
+    return F.array_distinct(F.flatten(F.col(f"{panes}.uids")))
+
+
+def _windows(panes: DataFrame, rule: AlertRule, alerting: bool) -> DataFrame:
+    """``(mid, window_end, panes)`` of every window with an event, or of the ``alerting`` ones.
+
+    A pane yields the windows in which it is the last one with an event.
+    """
+    size, n, pane = _block_panes(rule), rule.windows_per_event, F.col("pane")
+    following = F.lead("pane").over(Window.partitionBy("mid", "block").orderBy("pane"))
+    until = F.least(pane + F.lit(n - 1), following - F.lit(1), (F.col("block") + F.lit(1)) * F.lit(size) - F.lit(1))
+    rows = _with_recent(panes, rule).withColumn("until", until).withColumn("since", F.greatest(pane, F.col("block") * F.lit(size)))
+    rows = rows.where("since <= until")
+    if alerting:  # its windows have no more accounts than all recent panes
+        rows = rows.where(~F.col("clicked") & (F.size(_accounts("recent")) >= F.lit(rule.min_accounts)))
+    spread = rows.select("mid", "recent", F.explode(F.sequence("since", "until")).alias("last"))
+    inside = F.filter("recent", lambda p: p["pane"] > F.col("last") - F.lit(n))
+    found = spread.select("mid", _end(F.col("last"), rule).alias("window_end"), inside.alias("panes"))
+    if alerting:
+        found = found.where((F.size(_accounts("panes")) >= F.lit(rule.min_accounts)) & ~F.exists("panes", lambda p: p["clicked"]))
+    return found
+
+
+def _profiles(windows: DataFrame) -> DataFrame:
+    """Fold the panes of each window into its profile."""
+    return windows.select(
+        "mid", "window_end", F.array_sort(_accounts("panes")).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.col("panes.item_ids")))).alias("item_ids"),
+        F.flatten(F.col("panes.events")).alias("events"), F.exists("panes", lambda p: p["clicked"]).alias("clicked"))
 
 
 def device_window_profile_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """``device_window_profile`` computed from pane profiles."""
     if rule.window_ms % rule.slide_ms:
         return device_window_profile(events, rule)
-    panes = pane_profiles(events, rule)
-    spread = panes.select("mid", "uids", "item_ids", "actions", "clicked", _ends_of_pane(rule).alias("window_end"))
-    return _merge_panes(spread).select("mid", "window_end", "uids", "item_ids", "events", "clicked")
+    return _profiles(_windows(pane_profiles(events, rule), rule, alerting=False))
 
 
 def alert_windows(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """``(mid, window_end)`` of every alerting window, from 5-second panes.
+    """``(mid, window_end)`` of every alerting window.
 
     Only coupon claims and item clicks can make or veto an alert, so other
-    events are dropped first.  Per pane only the three smallest distinct
-    coupon accounts are kept (a top-3 per pane that Spark limits on the map
-    side before the shuffle): the union over a window's 60 panes has at
-    least three members exactly when the window's full account set does.
-    Each kept account, and one marker row per clicked pane, is then placed
-    in the 60 windows of its pane, and two hash aggregations count distinct
-    accounts and clicks per window.  No window ever sees more than
-    ``60 * 3`` account rows, however many events a device sends.
+    events, and all that the rule doesn't ask for, are dropped first.
     """
-    k = rule.min_accounts
-    coupon = F.col("evid") == F.lit(rule.coupon_action)
-    click = F.col("evid") == F.lit(rule.click_action)
-    base = (events.where(F.col("mid").isNotNull() & (coupon | click))
-            .select("mid", _pane(rule).alias("pane"), F.when(coupon, F.col("uid")).alias("acct"),
-                    click.alias("click")))
-    accts = base.where(F.col("acct").isNotNull()).select("mid", "pane", "acct").distinct()
-    smallest = Window.partitionBy("mid", "pane").orderBy("acct")
-    top = (accts.withColumn("_r", F.row_number().over(smallest)).where(F.col("_r") <= F.lit(k))
-           .select("mid", "pane", "acct", F.lit(False).alias("click")))
-    clicks = (base.where(F.col("click")).select("mid", "pane").distinct()
-              .select("mid", "pane", F.lit(None).cast("string").alias("acct"), F.lit(True).alias("click")))
-    spread = top.unionByName(clicks).select("mid", "acct", "click", _ends_of_pane(rule).alias("window_end"))
-    per_window = (spread.groupBy("mid", "window_end", "acct").agg(F.bool_or("click").alias("click"))
-                  .groupBy("mid", "window_end")
-                  .agg(F.count("acct").alias("n_accts"), F.bool_or("click").alias("clicked")))
-    return per_window.where((F.col("n_accts") >= F.lit(k)) & ~F.col("clicked")).select("mid", "window_end")
+    bare = events.where(F.col("evid").isin(rule.coupon_action, rule.click_action)).select(
+        "mid", "ts", "uid", "evid", F.lit(None).cast("string").alias("itemid"), F.lit(0).alias("seq"))
+    return _windows(pane_profiles(bare, rule), rule, alerting=True).select("mid", "window_end")
 
 
 def _profiles_of(windows: DataFrame, events: DataFrame, rule: AlertRule) -> DataFrame:
     """Full profiles of the given ``(mid, window_end)`` windows only.
 
-    Each window is expanded to its 60 panes and equi-joined with the pane
-    profiles on ``(mid, pane)``; a busy device's work is spread over its
-    many panes rather than one key.
+    Each window joins the events as one without an action in its last pane.
     """
-    slide, n = rule.slide_ms, rule.windows_per_event
-    last_pane = (F.col("window_end") / F.lit(slide)).cast("long") - F.lit(1)
-    wanted = windows.select("mid", "window_end",
-                            F.explode(F.sequence(last_pane - F.lit(n - 1), last_pane)).alias("pane"))
-    joined = wanted.join(pane_profiles(events, rule), ["mid", "pane"])
-    return _merge_panes(joined)
+    names = ["mid", "ts", "seq", "uid", "itemid", "evid"]
+    marks = windows.select("mid", (F.col("window_end") - F.lit(1)).alias("ts"), F.lit(True).alias("wanted"))
+    rows = events.select(*names).unionByName(marks, allowMissingColumns=True)
+    panes = _with_recent(pane_profiles(rows, rule, F.bool_or("wanted").alias("wanted")), rule)
+    own = F.col("block") == F.floor(F.col("pane") / F.lit(_block_panes(rule)))
+    return _profiles(panes.where(F.col("wanted") & own).select("mid", _end(F.col("pane"), rule).alias("window_end"), F.col("recent").alias("panes")))
 
 
 def coupon_alerts_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """``coupon_alerts`` computed by deciding first, then profiling alerts only."""
+    """``coupon_alerts`` computed from pane profiles; only alerting windows get a profile."""
     if rule.window_ms % rule.slide_ms:
         return coupon_alerts(events, rule)
-    prof = _profiles_of(alert_windows(events, rule), events, rule)
+    prof = _profiles(_windows(pane_profiles(events, rule), rule, alerting=True))
     return prof.select("mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
 
 
@@ -220,7 +235,7 @@ def alert_backfill(events: DataFrame, rule: AlertRule = DEFAULT_RULE, after_ms:
                    until_ms: int | None = None) -> DataFrame:
     """All alerts, one per device and minute, equal to ``alert_per_minute``.
 
-    1. alerting windows from bounded pane summaries (``alert_windows``), of
+    1. alerting windows from pane summaries (``alert_windows``), of
        those ending after ``after_ms`` and up to ``until_ms`` where given;
     2. the latest alerting window per device and minute;
     3. full profiles of just those windows.

@@ -74,6 +74,24 @@ def test_every_event_lies_in_sixty_windows(spark):
     assert first == T0 + 5000
 
 
+def test_windows_hold_across_hours_and_for_other_rules(spark):
+    # Claims and clicks made up for the test, dense enough to alert, over the change of an hour.
+    rows = [(i, f"m{i % 2}", str(i % 7) if i % 5 else None, "clickItem" if i % 97 == 0 else "coupon" if i % 3 else None, str(i % 4), T0 + 3_000_000 + i * 7_001)
+            for i in range(200)]
+    ev = spark.createDataFrame(rows, "seq long, mid string, uid string, evid string, itemid string, ts long")
+    for rule in (alerts.DEFAULT_RULE, alerts.AlertRule(window_ms=7_200_000, slide_ms=600_000, min_accounts=5)):
+        for plain, by_panes in ((alerts.device_window_profile, alerts.device_window_profile_by_panes), (alerts.coupon_alerts, alerts.coupon_alerts_by_panes),
+                                (lambda e, r: alerts.alert_per_minute(alerts.coupon_alerts(e, r)), alerts.alert_backfill)):
+            assert sorted(map(str, by_panes(ev, rule).collect())) == sorted(map(str, plain(ev, rule).collect()))
+
+
+@pytest.mark.parametrize("query", [alerts.device_window_profile_by_panes, alerts.coupon_alerts_by_panes])
+def test_events_are_shuffled_before_they_are_placed_in_windows(spark, capsys, query):
+    query(events_of(spark, "fires")).explain()
+    plan = capsys.readouterr().out
+    assert -1 < plan.find("sequence(") < plan.find("Exchange")
+
+
 def test_incidents_merge_consecutive_minutes(spark):
     # Alert minutes made up for the test: 10, 11, 12 then 20 for one device.
     rows = [("m", ["1", "2", "3"], ["7"], (10 * 60 + 55) * 1000),
