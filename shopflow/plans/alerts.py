@@ -109,11 +109,14 @@ def alert_upsert(spark: SparkSession, folder: str, table_path: str | None = None
 
     Each batch is reduced to one alert per id before writing; the table
     keeps the latest ``ts`` per id across batches, so the result is the
-    same as one full write however the batches come.
+    same as one full write however the batches come.  The alerts are stored
+    first, as each batch reads them.
     """
     table = alert_table(table_path or job_folder(spark, "alert_upsert"))
-    found = alerts.coupon_alerts_by_panes(_events(spark, folder, dedup=False))
-    found = found.withColumn("alert_id", alerts.alert_id(F.col("mid"), F.col("ts")))
+    alerting = alerts.coupon_alerts_by_panes(_events(spark, folder, dedup=False))
+    path = job_folder(spark, "coupon_alerts")
+    alerting.withColumn("alert_id", alerts.alert_id(F.col("mid"), F.col("ts"))).write.parquet(path)
+    found = spark.read.parquet(path)
     middle = found.agg(((F.min("ts") + F.max("ts")) / 2).alias("m")).scalar()
     early, late = found.where(F.col("ts") < middle), found.where(F.col("ts") >= middle)
     batches = [late, early, late, found.where(F.lit(False))]

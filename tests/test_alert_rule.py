@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shopflow.operators import alerts
+from shopflow.plans import alerts as plans
+from shopflow.sources.keyed_table import KeyedTable
 
 T0 = 1704067200000  # 2024-01-01 00:00 UTC, a multiple of 300 s
 
@@ -92,6 +94,13 @@ def test_events_are_shuffled_before_they_are_placed_in_windows(spark, capsys, qu
     assert -1 < plan.find("sequence(") < plan.find("Exchange")
 
 
+def test_alert_batches_read_stored_alerts(spark, small, monkeypatch):
+    read, write = [], KeyedTable.write_batch
+    monkeypatch.setattr(KeyedTable, "write_batch", lambda self, rows, batch: read.extend(rows.inputFiles()) or write(self, rows, batch))
+    assert plans.alert_upsert(spark, small).count() == plans.alert_backfill(spark, small).count()
+    assert read and not any("log_uploads" in file for file in read)
+
+
 def test_incidents_merge_consecutive_minutes(spark):
     # Alert minutes made up for the test: 10, 11, 12 then 20 for one device.
     rows = [("m", ["1", "2", "3"], ["7"], (10 * 60 + 55) * 1000),
