@@ -97,14 +97,15 @@ class KeyedTable:
     def _replace(self, spark: SparkSession, version: Version, rows: DataFrame, dates: list[str] | None) -> None:
         """Put ``rows`` in place of all that the closed parts hold, or hold of ``dates``."""
         name, (*closed, open_part) = uuid.uuid4().hex[:12], version.parts
-        self._write(rows.hint("rebalance", self.partition), name, SETTLED)
+        self._write(rows, name, SETTLED)
         kept = [] if dates is None else [(part, tuple(sorted({*gone, *dates}))) for part, gone in closed]
         self._publish(spark, version.number + 1, [*kept, (name, ()), open_part])
 
     # -- writing -----------------------------------------------------------
     def _write(self, rows: DataFrame, part: str, label: str) -> None:
+        """Write ``rows`` to few files a date, however many tasks they come from."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        (rows.select(*cols).withColumn(BATCH_COLUMN, F.lit(label)).write.mode("overwrite")
+        (rows.select(*cols).hint("rebalance", self.partition).withColumn(BATCH_COLUMN, F.lit(label)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition, BATCH_COLUMN)
          .parquet(f"{self.path}/{PART_COLUMN}={part}"))
 

@@ -33,6 +33,13 @@ def test_rebuild_replaces_stream_batches_and_later_ones_count(spark, tmp_path):
     assert [r.mid for r in table.read(spark).collect()] == ["d"]
 
 
+def test_batch_from_many_tasks_leaves_one_file_a_date(spark, tmp_path):
+    table = dau_table(str(tmp_path / "dau"))
+    made = rows(spark, *((f"m{i}", f"2024-03-0{i % 3 + 1}", i) for i in range(60)))
+    table.write_batch(made.repartition(6), 0)
+    assert [(r.rows) for r in table.files(spark).collect()] == [20, 20, 20]
+
+
 def test_archive_holds_each_message_once(spark, tmp_path):
     lines, seen = str(tmp_path / "lines"), str(tmp_path / "seen")
     def batch(*ids):
