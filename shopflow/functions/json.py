@@ -27,13 +27,14 @@ def parse_object(text: Column) -> Column:
     The parser ignores text after the first value, so the message is parsed as
     the first item of an array whose second is a mark: any text after the
     object breaks the array or comes before the mark.  A message that holds the
-    mark itself could bring its own, so there the items are counted.
+    mark itself could bring its own, so there the items are counted.  The first
+    item is an object if the text begins with a brace.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     first = F.try_variant_get(pair, "$[0]", "variant")
     alone = F.try_variant_get(pair, "$[1]", "string") == F.lit(END_MARK)
     alone &= ~F.contains(text, F.lit(END_MARK)) | (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2)
-    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, first)
 
 
 def is_json_object(text: Column) -> Column:

@@ -115,6 +115,13 @@ def event_decode(uploads: DataFrame, dedup: bool = True) -> DataFrame:
     return _decoded(uploads, EVENT_TOPIC, EVENT_FIELDS, dedup)
 
 
+def decoded_logs(uploads: DataFrame, fields: list[str]) -> DataFrame:
+    """Startups and events in one pass: ``startup`` tells which, ``fields`` are text."""
+    return parsed_messages(uploads).select(
+        F.col("upload_id").alias("seq"), (topic_of(F.col("obj")) == STARTUP_TOPIC).alias("startup"),
+        *(json_text_field(F.col("obj"), name).alias(name) for name in fields), F.col("received_ms").alias("ts"))
+
+
 def late_arrivals(uploads: DataFrame, threshold_ms: int = 10_000, chunk_size: int = 1_000_000) -> DataFrame:
     """Messages received more than ``threshold_ms`` before an earlier-id message.
 

@@ -109,10 +109,10 @@ def dau_unseen_devices(spark: SparkSession, folder: str) -> DataFrame:
     return activity.dau_unseen_devices(batch, seen).select("seq", "mid", "uid", "log_date", "log_hour", "ts")
 
 
-def dau_backfill(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Rebuild the DAU table from the whole log history and read it back."""
+def dau_backfill(spark: SparkSession, folder: str, table_path: str | None = None, startups: DataFrame | None = None) -> DataFrame:
+    """Rebuild the DAU table from the whole log history, or from ``startups`` decoded before, and read it back."""
     table = dau_table(table_path or job_folder(spark, "dau_table"))
-    table.write_backfill(activity.dau_rows(_startups_in(spark, folder)))
+    table.write_backfill(activity.dau_rows(_startups_in(spark, folder) if startups is None else activity.startup_day_hour(startups)))
     return table.read(spark)
 
 

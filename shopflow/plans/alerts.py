@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.time import local_date_hour
 from shopflow.operators import alerts, logs
-from shopflow.plans.logs import EVENTS_CTE
+from shopflow.plans.logs import EVENTS_CTE, stored_logs
 from shopflow.plans.tables import alert_table
 from shopflow.session import job_folder
 from shopflow.sources.tables import read_log_uploads
@@ -63,6 +63,11 @@ FROM numbered GROUP BY mid, incident
 """
 
 
+def _stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """What the alert rule needs of all events, decoded once, as a backfill reads them twice."""
+    return stored_logs(spark, read_log_uploads(spark, folder), ["mid", "uid", "itemid", "evid"])[1]
+
+
 def _events(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
     return logs.event_decode(read_log_uploads(spark, folder), dedup=dedup)
 
@@ -97,10 +102,10 @@ def alert_rows(alert: DataFrame, revision: int = 0) -> DataFrame:
     return alert.select("*", day.alias("alert_date"), F.lit(revision).alias("revision"), F.lit(False).alias("is_deleted"))
 
 
-def alert_backfill(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Recompute all alerts with the bounded plan, write the table, read it back."""
+def alert_backfill(spark: SparkSession, folder: str, table_path: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """Recompute all alerts with the bounded plan, from ``events`` if decoded before, write the table, read it back."""
     table = alert_table(table_path or job_folder(spark, "alert_table"))
-    table.write_backfill(alert_rows(alerts.alert_backfill(_events(spark, folder, dedup=False))))
+    table.write_backfill(alert_rows(alerts.alert_backfill(_stored_events(spark, folder) if events is None else events)))
     return table.read(spark)
 
 
@@ -127,5 +132,5 @@ def alert_upsert(spark: SparkSession, folder: str, table_path: str | None = None
 
 def alert_incidents(spark: SparkSession, folder: str, gap_minutes: int = 1) -> DataFrame:
     """Coupon-abuse incidents: runs of a device's alert minutes."""
-    found = alerts.alert_backfill(_events(spark, folder, dedup=False))
+    found = alerts.alert_backfill(_stored_events(spark, folder))
     return alerts.alert_incidents(found, gap_minutes)

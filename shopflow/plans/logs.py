@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import activity, logs
+from shopflow.schemas import EVENT_FIELDS, STARTUP_FIELDS
 from shopflow.session import job_folder
 from shopflow.sources.tables import read_log_uploads
 
+ALL_FIELDS = [*STARTUP_FIELDS, *(name for name in EVENT_FIELDS if name not in STARTUP_FIELDS)]
+
 # Distinct messages and those that are exactly one JSON object.
 MESSAGES_CTE = """
 WITH u AS (SELECT DISTINCT upload_id, received_ms, log_string FROM log_uploads),
@@ -84,6 +87,17 @@ FROM r WHERE greatest(coalesce(prior - received_ms, 0), 0) > 10000
 """
 
 
+def stored_logs(spark: SparkSession, uploads: DataFrame, fields: list[str] = ALL_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Startups and events of ``uploads``, decoded in one pass and stored, for jobs that read them more than once.
+
+    Redelivered copies are kept.
+    """
+    decoded, path = logs.decoded_logs(uploads, fields), job_folder(spark, "decoded_logs")
+    decoded.write.parquet(path)
+    rows = spark.read.schema(decoded.schema).parquet(path)
+    return rows.where("startup").drop("startup"), rows.where("not startup").drop("startup")
+
+
 def startup_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Typed startup rows, one per distinct upload id."""
     return logs.startup_decode(read_log_uploads(spark, folder))

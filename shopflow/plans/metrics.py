@@ -12,10 +12,12 @@ from shopflow.operators.reports import HOURLY_METRICS, TOTAL_ROWS, parse_day, pr
 from shopflow.plans import activity, alerts, orders
 from shopflow.plans.activity import DAU_CTE
 from shopflow.plans.alerts import WINDOWS_CTE
+from shopflow.plans.logs import stored_logs
 from shopflow.plans.orders import orders_cte
 from shopflow.plans.tables import alert_table, dau_table, order_table
 from shopflow.session import job_folder
 from shopflow.sources.keyed_table import KeyedTable
+from shopflow.sources.tables import read_log_uploads
 
 FIGURES = ["dau", "new_mid", "order_count", "order_amount", "alert_count"]
 
@@ -82,9 +84,10 @@ def refresh(spark: SparkSession, metrics: KeyedTable, dau: KeyedTable, order: Ke
 def hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Build the stored tables from all input, then the hourly figures from these alone."""
     root = job_folder(spark, "hourly_metrics")
-    activity.dau_backfill(spark, folder, f"{root}/dau")
+    startups, events = stored_logs(spark, read_log_uploads(spark, folder))
+    activity.dau_backfill(spark, folder, f"{root}/dau", startups)
     orders.order_backfill(spark, folder, f"{root}/orders")
-    alerts.alert_backfill(spark, folder, f"{root}/alerts")
+    alerts.alert_backfill(spark, folder, f"{root}/alerts", events)
     metrics = metrics_table(f"{root}/metrics")
     refresh(spark, metrics, dau_table(f"{root}/dau"), order_table(f"{root}/orders"), alert_table(f"{root}/alerts"))
     return metrics.read(spark)

@@ -101,6 +101,11 @@ def test_alert_batches_read_stored_alerts(spark, small, monkeypatch):
     assert read and not any("log_uploads" in file for file in read)
 
 
+def test_incidents_are_found_in_events_decoded_once(spark, small):
+    files = plans.alert_incidents(spark, small).inputFiles()
+    assert files and not any("log_uploads" in file for file in files)
+
+
 def test_incidents_merge_consecutive_minutes(spark):
     # Alert minutes made up for the test: 10, 11, 12 then 20 for one device.
     rows = [("m", ["1", "2", "3"], ["7"], (10 * 60 + 55) * 1000),

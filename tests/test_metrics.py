@@ -7,6 +7,7 @@ from shopflow.plans import activity, metrics
 from shopflow.plans import orders as order_plans
 from shopflow.plans.alerts import alert_backfill
 from shopflow.plans.tables import alert_table, dau_table, order_table
+from shopflow.sources.keyed_table import KeyedTable
 from tests.test_tables import orders, rows
 
 
@@ -43,3 +44,10 @@ def test_dashboard_answers_come_from_the_figures(spark, odd, tmp_path):
         series = metrics.realtime_hour(spark, kept, metric, day)
         assert sorted(map(tuple, series.collect())) == sorted(map(tuple, reports.realtime_hour(dau, bought, metric, day).collect()))
     assert totals.inputFiles() and all("/metrics/" in file for file in totals.inputFiles())
+
+
+def test_stored_tables_are_built_from_logs_decoded_once(spark, small, monkeypatch):
+    read, write = [], KeyedTable.write_backfill
+    monkeypatch.setattr(KeyedTable, "write_backfill", lambda self, rows, dates=None: read.extend(rows.inputFiles()) or write(self, rows, dates))
+    assert metrics.hourly_metrics(spark, small).count()
+    assert read and not any("log_uploads" in file for file in read)
