@@ -135,23 +135,28 @@ def _block_panes(rule: AlertRule) -> int:
     return max(BLOCK_MS // rule.slide_ms, rule.windows_per_event)
 
 
-def pane_profiles(events: DataFrame, rule: AlertRule = DEFAULT_RULE, *more: Column) -> DataFrame:
-    """Per device, block and pane: coupon accounts and items, actions in order, clicked, and ``more`` aggregates.
+def _dealt(events: DataFrame, rule: AlertRule) -> DataFrame:
+    """Events with their ``pane`` and ``block``, one block a task.
 
-    A pane comes in each block that has a window with it: its own, and the next
+    An event comes in each block that has a window with it: its own, and the next
     one near the end.
     """
-    coupon = F.col("evid") == F.lit(rule.coupon_action)
-    action = F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))
     size, pane = _block_panes(rule), F.col("pane")
     blocks = F.array_distinct(F.array(*(F.floor(at / F.lit(size)) for at in (pane, pane + F.lit(rule.windows_per_event - 1)))))
-    dealt = events.where(F.col("mid").isNotNull()).withColumn("pane", _pane(rule)).withColumn("block", F.explode(blocks))
-    return dealt.repartition("mid", "block").groupBy("mid", "block", "pane").agg(
+    return (events.where(F.col("mid").isNotNull()).withColumn("pane", _pane(rule)).withColumn("block", F.explode(blocks))
+            .repartition("mid", "block"))
+
+
+def pane_profiles(dealt: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Per device, block and pane: coupon accounts and items, actions in order, and clicked."""
+    coupon = F.col("evid") == F.lit(rule.coupon_action)
+    action = F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))
+    return dealt.groupBy("mid", "block", "pane").agg(
         F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
         # A set of (ts, seq, evid): redelivered copies share seq and collapse.
         F.transform(F.array_sort(F.collect_set(action)), lambda a: a["evid"]).alias("events"),
-        F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked"), *more)
+        F.coalesce(F.bool_or(F.col("evid") == F.lit(rule.click_action)), F.lit(False)).alias("clicked"))
 
 
 def _with_recent(panes: DataFrame, rule: AlertRule) -> DataFrame:
@@ -196,38 +201,64 @@ def device_window_profile_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_
     """``device_window_profile`` computed from pane profiles."""
     if rule.window_ms % rule.slide_ms:
         return device_window_profile(events, rule)
-    return _profiles(_windows(pane_profiles(events, rule), rule, alerting=False))
+    return _profiles(_windows(pane_profiles(_dealt(events, rule), rule), rule, alerting=False))
+
+
+def _suspect_blocks(dealt: DataFrame, rule: AlertRule) -> DataFrame:
+    """Claims and clicks of the blocks that may have an alerting window.
+
+    In such a window two claims in a row come from different accounts, and the
+    clicks before and after them leave room for a whole window.  Most
+    devices have one account, and very busy ones click all the time, so this
+    leaves few blocks.
+    """
+    if rule.min_accounts < 2:
+        return dealt
+    click = F.when(F.col("evid") == F.lit(rule.click_action), F.col("pane"))
+    in_order, n = Window.partitionBy("mid", "block").orderBy("ts"), F.lit(rule.windows_per_event)
+    rows = dealt.withColumn("click", click).select(
+        "*", F.lag(F.struct("pane", "uid", "click")).over(in_order).alias("before"),
+        F.max("click").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("last_click"),
+        F.expr("lead(click) ignore nulls over (partition by mid, block order by ts)").alias("next_click"))
+    changed = F.col("click").isNull() & F.col("before.click").isNull() & (F.col("uid") != F.col("before.uid"))
+    room = F.coalesce(F.col("next_click") - F.col("last_click") > n, F.lit(True))
+    suspect = changed & (F.col("pane") - F.col("before.pane") < n) & room
+    return (rows.withColumn("suspect", F.bool_or(suspect).over(Window.partitionBy("mid", "block")))
+            .where("suspect").select(*dealt.columns))
 
 
 def alert_windows(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """``(mid, window_end)`` of every alerting window.
 
-    Only coupon claims and item clicks can make or veto an alert, so other
-    events, and all that the rule doesn't ask for, are dropped first.
+    Only coupon claims under an account and item clicks can make or veto an alert,
+    so other events, and all that the rule doesn't ask for, are dropped first.
     """
-    bare = events.where(F.col("evid").isin(rule.coupon_action, rule.click_action)).select(
-        "mid", "ts", "uid", "evid", F.lit(None).cast("string").alias("itemid"), F.lit(0).alias("seq"))
-    return _windows(pane_profiles(bare, rule), rule, alerting=True).select("mid", "window_end")
+    click = F.col("evid") == F.lit(rule.click_action)
+    claim = (F.col("evid") == F.lit(rule.coupon_action)) & F.col("uid").isNotNull()
+    bare = events.where(click | claim).select("mid", "ts", "uid", "evid", F.lit(None).cast("string").alias("itemid"), F.lit(0).alias("seq"))
+    return _windows(pane_profiles(_suspect_blocks(_dealt(bare, rule), rule), rule), rule, alerting=True).select("mid", "window_end")
 
 
 def _profiles_of(windows: DataFrame, events: DataFrame, rule: AlertRule) -> DataFrame:
     """Full profiles of the given ``(mid, window_end)`` windows only.
 
-    Each window joins the events as one without an action in its last pane.
+    A window meets the events of the one or two spans of its own length that it lies in.
     """
-    names = ["mid", "ts", "seq", "uid", "itemid", "evid"]
-    marks = windows.select("mid", (F.col("window_end") - F.lit(1)).alias("ts"), F.lit(True).alias("wanted"))
-    rows = events.select(*names).unionByName(marks, allowMissingColumns=True)
-    panes = _with_recent(pane_profiles(rows, rule, F.bool_or("wanted").alias("wanted")), rule)
-    own = F.col("block") == F.floor(F.col("pane") / F.lit(_block_panes(rule)))
-    return _profiles(panes.where(F.col("wanted") & own).select("mid", _end(F.col("pane"), rule).alias("window_end"), F.col("recent").alias("panes")))
+    def span(ts: Column) -> Column:
+        return F.floor(ts / F.lit(rule.window_ms))
+
+    start, end = F.col("window_end") - F.lit(rule.window_ms), F.col("window_end")
+    wanted = windows.select("mid", "window_end", F.explode(F.array_distinct(F.array(span(start), span(end - F.lit(1))))).alias("span"))
+    rows = events.select("mid", "ts", "seq", "uid", "itemid", "evid", span(F.col("ts")).alias("span"))
+    inside = rows.join(wanted, ["mid", "span"]).where((F.col("ts") >= start) & (F.col("ts") < end))
+    return inside.groupBy("mid", "window_end").agg(*_profile_aggs(rule))
 
 
 def coupon_alerts_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """``coupon_alerts`` computed from pane profiles; only alerting windows get a profile."""
     if rule.window_ms % rule.slide_ms:
         return coupon_alerts(events, rule)
-    prof = _profiles(_windows(pane_profiles(events, rule), rule, alerting=True))
+    prof = _profiles(_windows(pane_profiles(_dealt(events, rule), rule), rule, alerting=True))
     return prof.select("mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
 
 

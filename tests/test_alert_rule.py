@@ -118,3 +118,20 @@ def test_incidents_merge_consecutive_minutes(spark):
     assert got == [("m_10", "m", 10, 12, 3, ["1", "2", "3", "4", "5"], ["7", "8"]),
                    ("m_20", "m", 20, 20, 1, ["6", "7", "8"], []),
                    ("n_10", "n", 10, 10, 1, ["1", "2", "3"], [])]
+
+
+def test_only_blocks_that_may_alert_are_profiled(spark):
+    # Devices made up for the test: one account only, accounts far apart, clicks all the time, and one that alerts.
+    claims = [("one", "1", sec, "coupon") for sec in range(0, 600, 20)]
+    claims += [("apart", str(i), 400 * i, "coupon") for i in range(5)]
+    claims += [("clicks", str(i), 10 * i, "clickItem" if i % 20 == 0 else "coupon") for i in range(281)]
+    claims += [("alerts", uid, sec, evid) for uid, sec, evid in FIRES + [("9", 400, "clickItem")]]
+    ev = spark.createDataFrame([(i, mid, uid, evid, None, T0 + sec * 1000) for i, (mid, uid, sec, evid) in enumerate(claims)],
+                               "seq long, mid string, uid string, evid string, itemid string, ts long")
+    kept = alerts._suspect_blocks(alerts._dealt(ev, alerts.DEFAULT_RULE), alerts.DEFAULT_RULE)
+    assert {row.mid for row in kept.select("mid").collect()} == {"alerts"}
+    assert kept.count() == 4
+    for accounts in (1, 2, 3):
+        rule = alerts.AlertRule(min_accounts=accounts)
+        literal = alerts.alert_per_minute(alerts.coupon_alerts(ev, rule))
+        assert sorted(map(tuple, literal.collect())) == sorted(map(tuple, alerts.alert_backfill(ev, rule).collect()))
