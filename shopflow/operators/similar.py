@@ -33,8 +33,7 @@ def similar_products(interests: DataFrame, busiest: int = BUSIEST, ranks: int =
 
     rest = marked.where("bit is null").select("uid", "sku_id")
     pairs = (rest.join(rest.withColumnRenamed("sku_id", "other_sku_id"), "uid").where("sku_id < other_sku_id")
-             .groupBy("sku_id", "other_sku_id").agg(F.count("*").alias("shared")))
-    both = pairs.union(pairs.select("other_sku_id", "sku_id", "shared"))
+             .select("sku_id", "other_sku_id", F.lit(1).alias("shared")))
 
     # One more than asked for, as a product may meet itself.
     def smallest(rows: DataFrame, *group: str) -> DataFrame:
@@ -49,11 +48,15 @@ def similar_products(interests: DataFrame, busiest: int = BUSIEST, ranks: int =
     # At most ``busiest * (ranks + 1)`` rows for each of ``2 ** busiest`` combinations.
     added = products.join(F.broadcast(added.select("marks", "other_sku_id")), "marks").where("sku_id <> other_sku_id")
 
-    candidates = both.union(added.select("sku_id", "other_sku_id", F.lit(0).cast("long"))).groupBy("sku_id", "other_sku_id").agg(F.sum("shared").alias("shared"))
+    # Similarity is the same in both directions, so each pair is counted and scored once.
+    added = added.select(F.least("sku_id", "other_sku_id"), F.greatest("sku_id", "other_sku_id"), F.lit(0))
+    candidates = pairs.union(added).groupBy("sku_id", "other_sku_id").agg(F.sum("shared").alias("shared"))
     others = products.select(F.col("sku_id").alias("other_sku_id"), F.col("accounts").alias("other_accounts"), F.col("marks").alias("other_marks"))
     shared = F.col("shared") + F.bit_count(F.col("marks").bitwiseAND(F.col("other_marks")))
     scored = candidates.join(products, "sku_id").join(others, "other_sku_id").withColumn("shared_accounts", shared).withColumn(
         "similarity", F.col("shared_accounts") / (F.col("accounts") + F.col("other_accounts") - F.col("shared_accounts")))
+    ways = F.array(F.struct("sku_id", "other_sku_id"), F.struct(F.col("other_sku_id").alias("sku_id"), F.col("sku_id").alias("other_sku_id")))
+    scored = scored.select("shared_accounts", "similarity", F.inline(ways))
     best = Window.partitionBy("sku_id").orderBy(F.desc("similarity"), "other_sku_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= ranks).select(
         "sku_id", "rank", "other_sku_id", "shared_accounts", "similarity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 from shopflow.operators.attribution import order_attribution
@@ -100,3 +101,8 @@ def test_similar_products_with_accounts_that_see_everything(spark):
     for busiest in (1, 3, 8):
         assert sorted(map(tuple, similar_products(frame, busiest, ranks=5).collect())) == sorted(want)
     assert similar_products(frame.limit(0)).count() == 0
+
+
+def test_pairs_of_products_are_shuffled_once(spark, capsys):
+    similar_products(spark.createDataFrame([(1, "a"), (2, "a")], "sku_id long, uid string")).explain()
+    assert len(re.findall(r"hashpartitioning\(sku_id#\d+L?, other_sku_id#", capsys.readouterr().out)) == 1
