device_window_profile: profile windows that share their events once

Symptom: device_window_profile uses 3390 JVM CPU seconds per GB of input, and the step that builds the profiles takes 101 of its 118.
Evidence: each five-minute window sorted and merged its panes anew, though sliding windows next to each other mostly hold the same events.
Fix: find where an earlier pane drops out of the windows, build one profile for all windows in between, and only then list these windows. The alert queries share this step.
Effect: at 1 GB of input CPU 1880 -> 1213 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 132 -> 77 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11141 -> 6092 s, shuffle 3.03 -> 3.03 GB, spill 0.10 -> 0.09 GB, read 2.10 -> 2.10 GB, longest task 209 -> 117 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1944 -> 1219 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 132 -> 78 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -170,9 +170,11 @@ def _accounts(panes: str) -> Column:
 
 
 def _windows(panes: DataFrame, rule: AlertRule, alerting: bool) -> DataFrame:
-    """``(mid, window_end, panes)`` of every window with an event, or of the ``alerting`` ones.
+    """``(mid, first, last, panes)`` for all windows with an event, or the ``alerting`` ones.
 
-    A pane yields the windows in which it is the last one with an event.
+    A pane yields the windows in which it is the last one with an event.  They
+    differ only where an earlier pane drops out, so windows ``first`` to ``last``
+    with the same panes make one row.
     """
     size, n, pane = _block_panes(rule), rule.windows_per_event, F.col("pane")
     following = F.lead("pane").over(Window.partitionBy("mid", "block").orderBy("pane"))
@@ -181,27 +183,37 @@ def _windows(panes: DataFrame, rule: AlertRule, alerting: bool) -> DataFrame:
     rows = rows.where("since <= until")
     if alerting:  # its windows have no more accounts than all recent panes
         rows = rows.where(~F.col("clicked") & (F.size(_accounts("recent")) >= F.lit(rule.min_accounts)))
-    spread = rows.select("mid", "recent", F.explode(F.sequence("since", "until")).alias("last"))
-    inside = F.filter("recent", lambda p: p["pane"] > F.col("last") - F.lit(n))
-    found = spread.select("mid", _end(F.col("last"), rule).alias("window_end"), inside.alias("panes"))
+    left = F.transform("recent.pane", lambda p: p + F.lit(n))
+    changes = F.filter(left, lambda at: (at > F.col("since")) & (at <= F.col("until")))
+    spread = rows.select("mid", "recent", "until", F.explode(F.concat(F.array("since"), changes)).alias("first"))
+    inside = F.filter("recent", lambda p: p["pane"] > F.col("first") - F.lit(n))
+    found = spread.select("mid", "first", "until", inside.alias("panes"))
     if alerting:
         found = found.where((F.size(_accounts("panes")) >= F.lit(rule.min_accounts)) & ~F.exists("panes", lambda p: p["clicked"]))
-    return found
+    oldest = F.get("panes.pane", F.lit(0))
+    return found.select("mid", "first", F.least("until", oldest + F.lit(n - 1)).alias("last"), "panes")
 
 
-def _profiles(windows: DataFrame) -> DataFrame:
-    """Fold the panes of each window into its profile."""
-    return windows.select(
-        "mid", "window_end", F.array_sort(_accounts("panes")).alias("uids"),
+def _each_window(rows: DataFrame, rule: AlertRule, *columns: str) -> DataFrame:
+    """``(mid, window_end)`` and ``columns`` of every window from ``first`` to ``last``."""
+    each = rows.select("mid", *columns, F.explode(F.sequence("first", "last")).alias("pane"))
+    return each.select("mid", _end(F.col("pane"), rule).alias("window_end"), *columns)
+
+
+def _profiles(windows: DataFrame, rule: AlertRule) -> DataFrame:
+    """Fold the panes of windows into their profile, once for all windows that share them."""
+    folded = windows.select(
+        "mid", "first", "last", F.array_sort(_accounts("panes")).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.col("panes.item_ids")))).alias("item_ids"),
         F.flatten(F.col("panes.events")).alias("events"), F.exists("panes", lambda p: p["clicked"]).alias("clicked"))
+    return _each_window(folded, rule, "uids", "item_ids", "events", "clicked")
 
 
 def device_window_profile_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """``device_window_profile`` computed from pane profiles."""
     if rule.window_ms % rule.slide_ms:
         return device_window_profile(events, rule)
-    return _profiles(_windows(pane_profiles(_dealt(events, rule), rule), rule, alerting=False))
+    return _profiles(_windows(pane_profiles(_dealt(events, rule), rule), rule, alerting=False), rule)
 
 
 def _suspect_blocks(dealt: DataFrame, rule: AlertRule) -> DataFrame:
@@ -236,7 +248,7 @@ def alert_windows(events: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
     click = F.col("evid") == F.lit(rule.click_action)
     claim = (F.col("evid") == F.lit(rule.coupon_action)) & F.col("uid").isNotNull()
     bare = events.where(click | claim).select("mid", "ts", "uid", "evid", F.lit(None).cast("string").alias("itemid"), F.lit(0).alias("seq"))
-    return _windows(pane_profiles(_suspect_blocks(_dealt(bare, rule), rule), rule), rule, alerting=True).select("mid", "window_end")
+    return _each_window(_windows(pane_profiles(_suspect_blocks(_dealt(bare, rule), rule), rule), rule, alerting=True), rule)
 
 
 def _profiles_of(windows: DataFrame, events: DataFrame, rule: AlertRule) -> DataFrame:
@@ -258,7 +270,7 @@ def coupon_alerts_by_panes(events: DataFrame, rule: AlertRule = DEFAULT_RULE) ->
     """``coupon_alerts`` computed from pane profiles; only alerting windows get a profile."""
     if rule.window_ms % rule.slide_ms:
         return coupon_alerts(events, rule)
-    prof = _profiles(_windows(pane_profiles(_dealt(events, rule), rule), rule, alerting=True))
+    prof = _profiles(_windows(pane_profiles(_dealt(events, rule), rule), rule, alerting=True), rule)
     return prof.select("mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
 
 

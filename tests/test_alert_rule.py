@@ -87,6 +87,24 @@ def test_windows_hold_across_hours_and_for_other_rules(spark):
             assert sorted(map(str, by_panes(ev, rule).collect())) == sorted(map(str, plain(ev, rule).collect()))
 
 
+def test_windows_with_the_same_panes_are_profiled_once(spark):
+    panes = alerts.pane_profiles(alerts._dealt(events_of(spark, "fires"), alerts.DEFAULT_RULE))
+    found = alerts._windows(panes, alerts.DEFAULT_RULE, alerting=False).select("first", "last", "panes.pane").collect()
+    p = T0 // 5000  # events in panes p, p + 2 and p + 4
+    assert sorted((r.first - p, r.last - p, [at - p for at in r.pane]) for r in found if r.first >= p) == [
+        (0, 1, [0]), (2, 3, [0, 2]), (4, 59, [0, 2, 4]), (60, 61, [2, 4]), (62, 63, [4])]
+
+
+def test_profiles_of_odd_events(spark):
+    # Made up for the test: no device, account, item or action, events that came twice, and a window's first and last moment.
+    rows = [(1, None, "1", "coupon", "5", T0), (2, "m", None, "coupon", None, T0), (3, "m", "", "coupon", "", T0 + 299_999), (4, "m", "2", None, "5", T0 + 300_000),
+            (5, "", "1", "clickItem", "5", T0 - 1), (6, "m", "1", "Coupon", "5", T0 + 300_000), (7, "m", "3", "coupon", "7", T0 + 300_000)] * 2
+    ev = spark.createDataFrame(rows, "seq long, mid string, uid string, evid string, itemid string, ts long")
+    for some in (ev, ev.limit(0)):
+        want = sorted(map(tuple, alerts.device_window_profile(some).collect()))
+        assert sorted(map(tuple, alerts.device_window_profile_by_panes(some).collect())) == want
+
+
 @pytest.mark.parametrize("query", [alerts.device_window_profile_by_panes, alerts.coupon_alerts_by_panes])
 def test_events_are_shuffled_before_they_are_placed_in_windows(spark, capsys, query):
     query(events_of(spark, "fires")).explain()
