similar_products: cut tasks by the pairs they make, so that none spill

Symptom: similar_products spills 249 MB to disk over 0.06 GB of input, in the tasks that pair products and in those that score the pairs.
Evidence: accounts turn 1.3 million rows into some 54 million pairs, but tasks were cut by the rows they read, so ten tasks made all pairs and one held up to 570 MB.
Fix: count from the accounts' numbers of products how many pairs to expect, and deal pairing and scoring out to one task for every two million.
Effect: at 1 GB of input CPU 2498 -> 2620 s, shuffle 3.72 -> 8.97 GB, spill 2.70 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 118 -> 31 s, peak JVM execution memory of a task 1510 -> 440 MB; at 6 GB of input CPU 11857 -> 9582 s, shuffle 21.21 -> 44.89 GB, spill 23.38 -> 0.18 GB, read 8.60 -> 8.97 GB, longest task 244 -> 65 s, peak JVM execution memory of a task 1946 -> 1007 MB; with hot keys, at 1 GB of input CPU 2760 -> 2158 s, shuffle 3.72 -> 8.96 GB, spill 2.70 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 128 -> 22 s, peak JVM execution memory of a task 1510 -> 440 MB.

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 # Accounts with the most products, which are compared as one bit each.
 BUSIEST = 8
 RANKS = 10
+# Pairs of products that one task makes and counts, about: some 200 MB.
+PAIRS_AT_ONCE = 2_000_000
 
 
-def similar_products(interests: DataFrame, busiest: int = BUSIEST, ranks: int = RANKS) -> DataFrame:
+def similar_products(interests: DataFrame, busiest: int = BUSIEST, ranks: int = RANKS, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """For each product the ``ranks`` others that share most of its accounts.
 
     ``interests`` has distinct ``(sku_id, uid)`` without nulls and is read
@@ -31,7 +33,11 @@ def similar_products(interests: DataFrame, busiest: int = BUSIEST, ranks: int =
     marked = interests.join(F.broadcast(numbered), "uid", "left")
     products = marked.groupBy("sku_id").agg(F.count("*").alias("accounts"), F.coalesce(F.sum("bit"), F.lit(0)).alias("marks"))
 
+    # An account makes far more pairs than it has rows, so tasks are cut by pairs, not by what they read.
     rest = marked.where("bit is null").select("uid", "sku_id")
+    expected = rest.groupBy("uid").agg(F.count("*").alias("n")).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = expected // pairs_at_once + 1
+    rest = rest.repartition(tasks, "uid")
     pairs = (rest.join(rest.withColumnRenamed("sku_id", "other_sku_id"), "uid").where("sku_id < other_sku_id")
              .select("sku_id", "other_sku_id", F.lit(1).alias("shared")))
 
@@ -53,7 +59,8 @@ def similar_products(interests: DataFrame, busiest: int = BUSIEST, ranks: int =
     candidates = pairs.union(added).groupBy("sku_id", "other_sku_id").agg(F.sum("shared").alias("shared"))
     others = products.select(F.col("sku_id").alias("other_sku_id"), F.col("accounts").alias("other_accounts"), F.col("marks").alias("other_marks"))
     shared = F.col("shared") + F.bit_count(F.col("marks").bitwiseAND(F.col("other_marks")))
-    scored = candidates.join(products, "sku_id").join(others, "other_sku_id").withColumn("shared_accounts", shared).withColumn(
+    left, right = (rows.repartition(tasks, "other_sku_id") for rows in (candidates.join(products, "sku_id"), others))
+    scored = left.join(right, "other_sku_id").withColumn("shared_accounts", shared).withColumn(
         "similarity", F.col("shared_accounts") / (F.col("accounts") + F.col("other_accounts") - F.col("shared_accounts")))
     ways = F.array(F.struct("sku_id", "other_sku_id"), F.struct(F.col("other_sku_id").alias("sku_id"), F.col("sku_id").alias("other_sku_id")))
     scored = scored.select("shared_accounts", "similarity", F.inline(ways))

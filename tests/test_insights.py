@@ -106,3 +106,13 @@ def test_similar_products_with_accounts_that_see_everything(spark):
 def test_pairs_of_products_are_shuffled_once(spark, capsys):
     similar_products(spark.createDataFrame([(1, "a"), (2, "a")], "sku_id long, uid string")).explain()
     assert len(re.findall(r"hashpartitioning\(sku_id#\d+L?, other_sku_id#", capsys.readouterr().out)) == 1
+
+
+def test_tasks_are_cut_by_the_pairs_that_accounts_make(spark, capsys):
+    # Made up: ten accounts with ten products each make 450 pairs, 405 without the busiest one's.
+    rows = spark.createDataFrame([(sku * 7, f"u{uid}") for uid in range(10) for sku in range(uid, uid + 10)], "sku_id long, uid string")
+    few = similar_products(rows, busiest=1, pairs_at_once=50)
+    few.explain()
+    plan = capsys.readouterr().out
+    assert all(re.search(rf"hashpartitioning\({key}#\d+L?, 9\), REPARTITION_BY_NUM", plan) for key in ("uid", "other_sku_id"))
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, similar_products(rows, busiest=1).collect()))
