@@ -34,6 +34,7 @@ DEFAULT_DELAY_MS = 210 * 60_000
 DRAIN_BATCH_ID = 10**11
 HOUR_MS, MINUTE_MS = 3_600_000, 60_000
 PROGRESS = "batch_id long, watermark_ms long, late_events long"
+STORED_FIELDS = ["mid", "uid", "itemid", "evid"]
 STORED_EVENTS = "seq long, mid string, uid string, itemid string, evid string, ts long, hour long, batch string"
 
 
@@ -46,17 +47,20 @@ class Progress:
     late_events: int = 0
 
 
-def decode_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(events, rejects) from event-topic records."""
+def parsed_records(records: DataFrame, fields: list[str] = EVENT_FIELDS) -> DataFrame:
+    """Event-topic records with the event's ``fields``; ``rejected`` ones can't be decoded and keep their text instead."""
     msgs = records.select(F.col("seq").alias("upload_id"), F.col("timestamp_ms").alias("received_ms"),
                           F.col("value").alias("log_string"))
-    parsed = with_parsed(msgs)
-    rejects = parsed.where(F.col("obj").isNull()).select("upload_id", "received_ms", "log_string")
-    good = keep_where(parsed, F.col("obj").isNotNull())
-    events = good.select(F.col("upload_id").alias("seq"),
-                         *[json_text_field(F.col("obj"), f).alias(f) for f in EVENT_FIELDS],
-                         F.col("received_ms").alias("ts"))
-    return events, rejects
+    bad = F.col("obj").isNull()
+    return with_parsed(msgs).select("upload_id", "received_ms", bad.alias("rejected"), F.when(bad, F.col("log_string")).alias("log_string"),
+                                    *[json_text_field(F.col("obj"), f).alias(f) for f in fields])
+
+
+def decode_event_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, rejects) from parsed event-topic records."""
+    rejects = parsed.where("rejected").select("upload_id", "received_ms", "log_string")
+    events = keep_where(parsed.drop("log_string"), ~F.col("rejected")).drop("rejected")
+    return events.withColumnsRenamed({"upload_id": "seq", "received_ms": "ts"}), rejects
 
 
 def write_progress(spark: SparkSession, folder: str, progress: Progress) -> None:
@@ -117,18 +121,19 @@ def alert_batch_writer(table: KeyedTable, events: str, quarantine: str, progress
     """The ``foreachBatch`` function: store the events, move the watermark, judge what it passed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, batch = batch.sparkSession, batch.persist()
+        # Each message is parsed once; what is kept meanwhile is smaller than the messages.
+        spark, parsed = batch.sparkSession, parsed_records(batch, STORED_FIELDS).persist()
         try:
             before = progress_after(spark, progress, batch_id - 1)
-            decoded, rejects = decode_event_records(batch)
+            is_late = F.col("received_ms") < before.watermark_ms
+            latest, late_count = parsed.agg(F.max("received_ms"), F.count_if(is_late)).first()
+            decoded, rejects = decode_event_records(parsed)
             write_quarantine(rejects, quarantine, batch_id)
             store_events(decoded, events, batch_id)
-            late = batch.where(F.col("timestamp_ms") < before.watermark_ms)
-            latest, late_count = batch.agg(F.max("timestamp_ms"), F.count_if(F.col("timestamp_ms") < before.watermark_ms)).first()
             mark = max(before.watermark_ms, ((latest or 0) - delay_ms) // rule.slide_ms * rule.slide_ms)
             found = judged(spark, events, batch_id + 1, before.watermark_ms, mark, rule) if mark > before.watermark_ms else None
             if late_count:
-                late = decode_event_records(late)[0].where("mid is not null")
+                late = decode_event_records(parsed.where(is_late))[0].where("mid is not null")
                 if not late.isEmpty():
                     again = revised(spark, events, batch_id + 1, late, mark, rule)
                     found = again if found is None else found.join(again, "alert_id", "left_anti").unionByName(again)
@@ -136,7 +141,7 @@ def alert_batch_writer(table: KeyedTable, events: str, quarantine: str, progress
                 table.write_batch(found, batch_id)
             write_progress(spark, progress, Progress(batch_id, mark, late_count))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return write
 
